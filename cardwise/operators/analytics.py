@@ -233,3 +233,23 @@ def late_arrivals(txns: DataFrame, days: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("delivered_rows"),
         F.count_if(F.col("_delay") > F.lit(int(days))).alias("late_rows"),
         F.max("_delay").cast("int").alias("max_delay_days"))
+
+
+# ----------------------------------------------------------------- history
+
+def customer_versions(customers: DataFrame) -> DataFrame:
+    """Validity history of the customer versions in the extract.
+
+    One row per (SSN, instant of ``LAST_UPDATED``): exact repeats collapse in
+    the grouped aggregation (map-side), and for one instant the greatest
+    ``LAST_UPDATED`` text is kept.  ``valid_to`` is the next version's
+    ``valid_from``; the latest version is current.
+    """
+    from cardwise.functions.columns import instant
+    from cardwise.operators.cleanse import CUSTOMER_RAW_COLUMNS, latest_by_key
+    stamped = customers.withColumn("valid_from", instant("LAST_UPDATED"))
+    versions = latest_by_key(stamped, ["SSN", "valid_from"], F.col("LAST_UPDATED"), CUSTOMER_RAW_COLUMNS)
+    w = Window.partitionBy("SSN").orderBy("valid_from")
+    return (versions.withColumn("valid_to", F.lead("valid_from").over(w))
+                    .select(*CUSTOMER_RAW_COLUMNS, "valid_from", "valid_to",
+                            F.col("valid_to").isNull().alias("is_current")))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.functions import params as P
-from cardwise.operators import analytics, cleanse, loans, quality, reports, updates
-from cardwise.sources import feed, payloads
+from cardwise.operators import analytics, approx, cleanse, households, loans, quality, reports, updates
+from cardwise.sources import feed, http, payloads
 from cardwise.sources.tables import read_table
 
 # Default parameters of the parameterised reports.
@@ -308,3 +308,30 @@ def changed_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def edit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return updates.edit_rejects(customers(spark, folder), _t(spark, folder, "cust_edits"))
+
+
+# ---------------------------------------------------------- graphs, sketches
+
+def shared_card_households(spark: SparkSession, folder: str) -> DataFrame:
+    return households.shared_card_households(customers(spark, folder), credit(spark, folder))
+
+
+def approx_distinct_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_cards(credit(spark, folder))
+
+
+def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_value_quantiles(credit(spark, folder))
+
+
+def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_cards(credit(spark, folder))
+
+
+def sample_txns_by_type(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return approx.sample_txns_by_type(credit(spark, folder), fraction, seed)
+
+
+def ingest_http_json(spark: SparkSession, folder: str, timeout: float = 5.0) -> DataFrame:
+    """Call every API URL recorded in the stored loan responses again, on the executors."""
+    return http.fetch_urls(_t(spark, folder, "loan_payloads"), timeout=timeout)

@@ -7,4 +7,5 @@ def reference_queries() -> dict[str, str]:
     from cardwise.operators.reference_sql import REFERENCE_SQL as reports_sql
     from cardwise.plans.reference_sql import REFERENCE_SQL as plans_sql
     from cardwise.sources.reference_sql import REFERENCE_SQL as sources_sql
-    return {**reports_sql, **sources_sql, **plans_sql}
+    from cardwise.streaming.reference_sql import REFERENCE_SQL as streaming_sql
+    return {**reports_sql, **sources_sql, **plans_sql, **streaming_sql}

@@ -48,27 +48,31 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and models.
 
-    Taken from the session's checkpoint folder.  When that is unset and the
-    session is local, a fresh temporary folder is created and registered;
-    on a cluster an unset folder is an error, since a machine-local folder
-    would not survive the loss of an executor.
+    Taken from the ``spark.checkpoint.dir`` setting of the session (the
+    folder itself, not the per-application subfolder Spark creates below
+    it, so that a later session finds earlier tables).  When it is unset
+    and the session is local, a fresh temporary folder is used for this
+    application; on a cluster an unset folder is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            spark.sparkContext.setCheckpointDir(current)
-            current = spark.sparkContext.getCheckpointDir() or current
-    if current:
-        return current.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="cardwise-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return (spark.sparkContext.getCheckpointDir() or folder).rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        app = sc.applicationId
+        if app not in _LOCAL_ROOTS:
+            if not _is_local(spark):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="cardwise-")
+        root = _LOCAL_ROOTS[app]
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
