@@ -1,7 +1,9 @@
 """Approximate counting, quantiles, heavy hitters and reproducible sampling.
 
-* distinct cards per branch and month: HyperLogLog++ (``approx_count_distinct``),
-  a few kilobytes of state per group whatever the number of cards;
+* distinct cards per branch and month: HyperLogLog sketches
+  (``hll_sketch_agg``), at most a few kilobytes per group whatever the
+  number of cards; small groups stay in the sketch's exact list mode, and
+  the sketches can be merged later (``hll_union_agg``) for longer periods;
 * amount quantiles per type: Greenwald-Khanna summaries
   (``percentile_approx``) with a rank error far below 1% of the group;
 * cards with the most transactions per month: counts from a grouped
@@ -26,12 +28,19 @@ def _ym() -> list[Column]:
     return [F.year("TIMEID").cast("int").alias("year"), F.month("TIMEID").cast("int").alias("month")]
 
 
-def approx_distinct_cards(credit: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct cards per (branch, year, month); relative standard error ``rsd``."""
+def card_sketches(credit: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One HyperLogLog sketch of the cards per (branch, year, month), for estimates and later merges.
+
+    With ``lg_config_k`` 12 the relative standard error is about 1.6%.
+    """
     used = credit.where(F.col("CREDIT_CARD_NO").isNotNull() & F.col("TIMEID").isNotNull())
-    return (used.groupBy("BRANCH_CODE", *_ym())
-                .agg(F.greatest(F.approx_count_distinct("CREDIT_CARD_NO", rsd), F.lit(1)).cast("bigint")
-                     .alias("approx_cards")))
+    return used.groupBy("BRANCH_CODE", *_ym()).agg(F.hll_sketch_agg("CREDIT_CARD_NO", lg_config_k).alias("cards_sketch"))
+
+
+def approx_distinct_cards(credit: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct cards per (branch, year, month)."""
+    estimate = F.greatest(F.round(F.hll_sketch_estimate("cards_sketch")), F.lit(1)).cast("bigint")
+    return card_sketches(credit, lg_config_k).select("BRANCH_CODE", "year", "month", estimate.alias("approx_cards"))
 
 
 def approx_value_quantiles(credit: DataFrame, accuracy: int = 10000) -> DataFrame:
