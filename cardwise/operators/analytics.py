@@ -82,7 +82,8 @@ def branch_share_of_state(branches: DataFrame, credit: DataFrame) -> DataFrame:
 def dormant_customers(customers: DataFrame, credit: DataFrame) -> DataFrame:
     """Customers with no transaction in the twelve months before the data's last date."""
     last = credit.groupBy("CUST_SSN").agg(F.max("TIMEID").alias("last_date"))
-    reference = credit.agg(F.max("TIMEID")).scalar()
+    # The latest date overall is the latest of the per-customer dates (every CUST_SSN is a group).
+    reference = last.agg(F.max("last_date")).scalar()
     cutoff = F.add_months(reference, -12)
     joined = customers.select("SSN").join(last, F.col("SSN") == F.col("CUST_SSN"), "left")
     return (joined.where(F.col("last_date").isNull() | (F.col("last_date") <= cutoff))

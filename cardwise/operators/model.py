@@ -3,8 +3,9 @@
 Features are the applicant answers; a missing answer is a category of its
 own (categorical answers) or an indicator plus a neutral fill (amounts).
 Categorical answers are indexed and one-hot encoded, amounts are
-log-scaled, and a gradient-boosted tree classifier is fitted on the
-labelled applications (status ``Y`` or ``N``) outside a held-out 20%.  The
+log-scaled, and a regularised logistic regression is fitted on the
+labelled applications (status ``Y`` or ``N``) outside a held-out 20%; each
+optimiser step is one distributed pass over the training rows.  The
 held-out split is a hash of the application id and a seed, so it is
 reproducible and does not depend on partitioning.  All fitting and scoring
 runs in Spark ML on the executors.
@@ -13,7 +14,7 @@ runs in Spark ML on the executors.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,14 +42,14 @@ def prepare_features(apps: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return apps.select("Application_ID", *keep, "Application_Status", *cols, label.alias("label"))
 
 
-def build_pipeline(seed: int = 7) -> Pipeline:
+def build_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     inputs = [f"{c}_vec" for c in CATEGORICAL] + [f"{c}_log" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    return Pipeline(stages=[*indexers, encoder, assembler, learner])
 
 
 def holdout_flag(seed: int, fraction: float = 0.2):
@@ -65,7 +66,7 @@ def fit_approval_model(loans: DataFrame, seed: int = 7) -> tuple[PipelineModel,
     """
     prepared = prepare_features(distinct_applications(loans)).withColumn("held_out", holdout_flag(seed))
     labelled = prepared.where(F.col("label").isNotNull())
-    model = build_pipeline(seed).fit(labelled.where(~F.col("held_out")))
+    model = build_pipeline().fit(labelled.where(~F.col("held_out")))
     scored = model.transform(labelled.where(F.col("held_out")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                         metricName="areaUnderROC").evaluate(scored)

@@ -167,18 +167,19 @@ def customer_txns_between(credit: DataFrame, ssn, start, end) -> DataFrame:
 def type_ranking(credit: DataFrame) -> DataFrame:
     """Volume and value per type text, flagging the leader by count and by value.
 
-    Ties go to the type that sorts first; leaders are found by two scalar
-    subqueries over the (small) aggregated rows.
+    Ties go to the type that sorts first.  The leaders are ranked over the
+    aggregated rows (one per distinct type text, a handful), so the fact
+    table is read and aggregated once.
     """
     per_type = (credit.where(F.col("TRANSACTION_TYPE").isNotNull())
                       .groupBy("TRANSACTION_TYPE")
                       .agg(F.count(F.lit(1)).alias("txn_count"), sum_or_zero("TRANSACTION_VALUE").alias("total_value")))
-    by_count = per_type.select(F.min_by("TRANSACTION_TYPE", F.struct(-F.col("txn_count"), F.col("TRANSACTION_TYPE"))))
-    by_value = per_type.select(F.min_by("TRANSACTION_TYPE", F.struct(-F.col("total_value"), F.col("TRANSACTION_TYPE"))))
+    by_count = Window.orderBy(F.col("txn_count").desc(), F.col("TRANSACTION_TYPE").asc())
+    by_value = Window.orderBy(F.col("total_value").desc(), F.col("TRANSACTION_TYPE").asc())
     return per_type.select(
         "TRANSACTION_TYPE", "txn_count", "total_value",
-        (F.col("TRANSACTION_TYPE") == by_count.scalar()).alias("is_top_by_count"),
-        (F.col("TRANSACTION_TYPE") == by_value.scalar()).alias("is_top_by_value"))
+        (F.row_number().over(by_count) == 1).alias("is_top_by_count"),
+        (F.row_number().over(by_value) == 1).alias("is_top_by_value"))
 
 
 def customers_by_state(customers: DataFrame) -> DataFrame:
