@@ -52,7 +52,8 @@ def type_month_growth(credit: DataFrame) -> DataFrame:
     listed = credit.where(F.col("TIMEID").isNotNull() & F.col("TRANSACTION_TYPE").isin(TRANSACTION_TYPES))
     monthly = (listed.groupBy("TRANSACTION_TYPE", F.trunc("TIMEID", "month").alias("m"))
                      .agg(F.sum("TRANSACTION_VALUE").alias("total")))
-    span = listed.agg(F.min(F.trunc("TIMEID", "month")).alias("lo"), F.max(F.trunc("TIMEID", "month")).alias("hi"))
+    # The span comes from the monthly aggregate, so the fact table is read once.
+    span = monthly.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     months = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
     spine = months.select("m", F.explode(F.array(*[F.lit(t) for t in TRANSACTION_TYPES])).alias("TRANSACTION_TYPE"))
@@ -100,17 +101,19 @@ def top_customers_by_state(customers: DataFrame, credit: DataFrame, k: int = 3)
 
 
 def customer_spend_profile(customers: DataFrame, credit: DataFrame) -> DataFrame:
-    """Per customer: count, total, first and last date, and most frequent type."""
-    stats = credit.groupBy("CUST_SSN").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("TRANSACTION_VALUE").alias("v"),
-        F.min("TIMEID").alias("first_date"), F.max("TIMEID").alias("last_date"))
-    per_type = (credit.where(F.col("TRANSACTION_TYPE").isNotNull())
-                      .groupBy("CUST_SSN", "TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("c")))
-    top = per_type.groupBy("CUST_SSN").agg(
-        F.min_by("TRANSACTION_TYPE", F.struct(-F.col("c"), F.col("TRANSACTION_TYPE"))).alias("top_type"))
-    joined = (customers.select("SSN")
-              .join(stats, F.col("SSN") == stats["CUST_SSN"], "left").drop("CUST_SSN")
-              .join(top, F.col("SSN") == top["CUST_SSN"], "left"))
+    """Per customer: count, total, first and last date, and most frequent type.
+
+    One aggregation by (customer, type) feeds everything, so the fact table
+    is read and shuffled once; the per-customer roll-up works on those rows.
+    """
+    per_type = credit.groupBy("CUST_SSN", "TRANSACTION_TYPE").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("TRANSACTION_VALUE").alias("v"),
+        F.min("TIMEID").alias("lo"), F.max("TIMEID").alias("hi"))
+    frequent = F.when(F.col("TRANSACTION_TYPE").isNotNull(), F.struct(-F.col("c"), F.col("TRANSACTION_TYPE")))
+    stats = per_type.groupBy("CUST_SSN").agg(
+        F.sum("c").alias("n"), F.sum("v").alias("v"), F.min("lo").alias("first_date"), F.max("hi").alias("last_date"),
+        F.min_by("TRANSACTION_TYPE", frequent).alias("top_type"))
+    joined = customers.select("SSN").join(stats, F.col("SSN") == stats["CUST_SSN"], "left")
     return joined.select(
         "SSN", F.coalesce("n", F.lit(0)).cast("bigint").alias("txn_count"),
         F.coalesce("v", F.lit(0)).cast(MONEY).alias("total_value"), "first_date", "last_date", "top_type")

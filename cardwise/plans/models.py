@@ -50,7 +50,10 @@ def loan_eligibility_scoring(spark: SparkSession, folder: str, seed: int = 7,
     """
     model, _ = train_approval_model(spark, folder, seed)
     job = StreamJob(spark, folder, "loan_scoring")
-    scores = job.log("scores")
+    schema = "Application_ID string, url string, fetched_at timestamp, pos bigint, probability_y double, predicted_status string"
+    latest = lambda df: latest_by_key(df, "Application_ID", F.struct("fetched_at", "url", "pos"),
+                                      ["url", "fetched_at", "pos", "probability_y", "predicted_status"])
+    scores = job.compacted("scores", schema, latest)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         records = payloads.parse_json_records(batch.where(payloads.is_success()))
@@ -62,7 +65,5 @@ def loan_eligibility_scoring(spark: SparkSession, folder: str, seed: int = 7,
             F.when(p >= 0.5, F.lit("Y")).otherwise(F.lit("N")).alias("predicted_status")))
 
     job.run(stream_table(spark, folder, "loan_payloads", max_files_per_trigger), score_batch)
-    schema = "Application_ID string, url string, fetched_at timestamp, pos bigint, probability_y double, predicted_status string"
-    logged = scores.read(schema)
-    return latest_by_key(logged, "Application_ID", F.struct("fetched_at", "url", "pos"),
-                         ["url", "fetched_at", "probability_y", "predicted_status"])
+    scores.compact(16)
+    return scores.read().select("Application_ID", "url", "fetched_at", "probability_y", "predicted_status")

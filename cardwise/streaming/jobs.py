@@ -10,10 +10,12 @@
 * ``stream_customer_changes``: apply change requests as they arrive.
 
 Every job appends each micro-batch exactly once to its logs (see
-``StreamJob``) and returns the current result computed from the logs, which
-does not depend on how the input was split into batches or how often the
-job was stopped and started.  Per-batch work is proportional to the batch;
-within a batch, repeated ids are already reduced to one row.
+``StreamJob``), already reduced within the batch (one row per id or key),
+and returns the current result computed from the logs; it does not depend
+on how the input was split into batches or how often the job was stopped
+and started.  Every ``compact_every`` batches the log is folded into a
+snapshot, so reading the current result costs the snapshot plus the newer
+batches, not the whole history.
 """
 
 from __future__ import annotations
@@ -27,19 +29,34 @@ from cardwise.functions.columns import MONEY, date_from_parts, exact_sum
 from cardwise.operators import cleanse, updates
 from cardwise.operators.analytics import utc_date
 from cardwise.sources import feed
-from cardwise.sources.tables import FEED_LINE_SCHEMA, TXN_SCHEMA, EDIT_SCHEMA, read_table
+from cardwise.sources.tables import EDIT_SCHEMA, FEED_LINE_SCHEMA, TXN_SCHEMA, read_table
 from cardwise.streaming.runner import StreamJob, stream_table
 
 # Deliveries more than this many days after the transaction date are late.
 LATE_AFTER_DAYS = 3
 
+# Batches appended before a log is folded into a new snapshot.
+COMPACT_EVERY = 16
+
+
+def _distinct_on(*keys: str):
+    return lambda df: df.dropDuplicates(list(keys))
+
 
 # ------------------------------------------------------------------ feed
 
-def stream_txn_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load feed lines as they arrive: typed rows to a staging table, bad lines to quarantine."""
+def _feed_logs(spark: SparkSession, folder: str):
     job = StreamJob(spark, folder, "txn_feed")
-    staging, quarantine = job.log("credit_staging"), job.log("feed_quarantine")
+    row_schema = feed.scan_feed(spark.createDataFrame([], FEED_LINE_SCHEMA)).schema
+    staging = job.compacted("credit_staging", row_schema, _distinct_on("file_name", "line_no"))
+    quarantine = job.compacted("feed_quarantine", FEED_LINE_SCHEMA, _distinct_on("file_name", "line_no"))
+    return job, staging, quarantine
+
+
+def stream_txn_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                    compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Load feed lines as they arrive: typed rows to a staging table, bad lines to quarantine."""
+    job, staging, quarantine = _feed_logs(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows, bad = feed.split_feed(batch)
@@ -47,101 +64,117 @@ def stream_txn_feed(spark: SparkSession, folder: str, max_files_per_trigger: int
         staging.append(batch_id, rows)
 
     job.run(stream_table(spark, folder, "txn_feed_lines", max_files_per_trigger), write_batch)
-    return feed_staging(spark, folder)
+    staging.compact(compact_every)
+    quarantine.compact(compact_every)
+    return staging.read()
 
 
 def feed_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staged feed rows so far, one per (file_name, line_no)."""
-    job = StreamJob(spark, folder, "txn_feed")
-    schema = feed.scan_feed(spark.createDataFrame([], FEED_LINE_SCHEMA)).schema
-    return job.log("credit_staging").read(schema).dropDuplicates(["file_name", "line_no"])
+    return _feed_logs(spark, folder)[1].read()
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    job = StreamJob(spark, folder, "txn_feed")
-    return job.log("feed_quarantine").read(FEED_LINE_SCHEMA).dropDuplicates(["file_name", "line_no"])
+    """The quarantined feed lines so far, one per (file_name, line_no)."""
+    return _feed_logs(spark, folder)[2].read()
 
 
 # --------------------------------------------------------------- upserts
 
-def stream_txn_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the cleaned credit table current from the arriving transaction records."""
+def _latest_delivery(df: DataFrame) -> DataFrame:
+    fields = TXN_SCHEMA.fieldNames()
+    return cleanse.latest_by_key(df, "TRANSACTION_ID", F.col("LOADED_AT"), fields).select(*fields)
+
+
+def _upsert_log(spark: SparkSession, folder: str):
     job = StreamJob(spark, folder, "txn_upsert")
-    changes = job.log("credit_changes")
+    return job, job.compacted("credit_changes", TXN_SCHEMA, _latest_delivery)
+
+
+def stream_txn_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Keep the cleaned credit table current from the arriving transaction records."""
+    job, changes = _upsert_log(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Only the latest delivery of each id in the batch can matter later.
-        latest = cleanse.latest_by_key(batch, "TRANSACTION_ID", F.col("LOADED_AT"), TXN_SCHEMA.fieldNames())
-        changes.append(batch_id, latest.select(*TXN_SCHEMA.fieldNames()))
+        changes.append(batch_id, _latest_delivery(batch))
 
     job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch)
+    changes.compact(compact_every)
     return current_credit(spark, folder)
 
 
 def current_credit(spark: SparkSession, folder: str) -> DataFrame:
     """The credit table as of the records streamed so far (latest delivery per id)."""
-    job = StreamJob(spark, folder, "txn_upsert")
-    return cleanse.clean_transactions(job.log("credit_changes").read(TXN_SCHEMA))
+    return cleanse.clean_transaction_columns(_upsert_log(spark, folder)[1].read())
 
 
 # ---------------------------------------------------------- daily totals
 
-def _first_deliveries(batch: DataFrame) -> DataFrame:
-    """Earliest delivery of each id in a batch, cleaned, with its lateness."""
-    cols = ["TRANSACTION_ID", "BRANCH_CODE", "CREDIT_CARD_NO", "TRANSACTION_VALUE", "YEAR", "MONTH", "DAY"]
-    first = (batch.groupBy("TRANSACTION_ID")
-                  .agg(F.min("LOADED_AT").alias("LOADED_AT"),
-                       *[F.min_by(c, "LOADED_AT").alias(c) for c in cols if c != "TRANSACTION_ID"]))
-    timeid = date_from_parts("YEAR", "MONTH", "DAY")
-    return first.select("TRANSACTION_ID", "LOADED_AT", "BRANCH_CODE", "CREDIT_CARD_NO",
-                        F.col("TRANSACTION_VALUE").cast(MONEY).alias("TRANSACTION_VALUE"), timeid.alias("TIMEID"))
-
-
-def _counted_and_late(log_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Across batches keep each id's earliest delivery; split it into counted and late."""
+FIRST_DELIVERY_SCHEMA = ("TRANSACTION_ID bigint, LOADED_AT timestamp, BRANCH_CODE bigint, CREDIT_CARD_NO string, "
+                         "TRANSACTION_VALUE decimal(18,2), TIMEID date")
+
+
+def _earliest(df: DataFrame) -> DataFrame:
+    """Earliest delivery of each id (ties are copies)."""
     cols = ["BRANCH_CODE", "CREDIT_CARD_NO", "TRANSACTION_VALUE", "TIMEID"]
-    first = (log_rows.groupBy("TRANSACTION_ID")
-                     .agg(F.min("LOADED_AT").alias("LOADED_AT"), *[F.min_by(c, "LOADED_AT").alias(c) for c in cols]))
-    dated = first.where(F.col("TIMEID").isNotNull())
-    late = F.datediff(utc_date("LOADED_AT"), F.col("TIMEID")) > LATE_AFTER_DAYS
-    return dated.where(~late), dated.where(late)
+    return df.groupBy("TRANSACTION_ID").agg(F.min("LOADED_AT").alias("LOADED_AT"),
+                                             *[F.min_by(c, "LOADED_AT").alias(c) for c in cols])
 
 
-def _run_first_deliveries(spark: SparkSession, folder: str, job_name: str, max_files_per_trigger) -> StreamJob:
+def _first_deliveries(batch: DataFrame) -> DataFrame:
+    """A batch's deliveries, cleaned and reduced to the earliest of each id."""
+    cleaned = batch.select("TRANSACTION_ID", "LOADED_AT", "BRANCH_CODE", "CREDIT_CARD_NO",
+                           F.col("TRANSACTION_VALUE").cast(MONEY).alias("TRANSACTION_VALUE"),
+                           date_from_parts("YEAR", "MONTH", "DAY").alias("TIMEID"))
+    return _earliest(cleaned)
+
+
+def _first_delivery_log(spark: SparkSession, folder: str, job_name: str):
     job = StreamJob(spark, folder, job_name)
-    log = job.log("first_deliveries")
+    return job, job.compacted("first_deliveries", FIRST_DELIVERY_SCHEMA, _earliest)
+
+
+def _run_first_deliveries(spark: SparkSession, folder: str, job_name: str, max_files_per_trigger,
+                          compact_every: int) -> DataFrame:
+    job, log = _first_delivery_log(spark, folder, job_name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, _first_deliveries(batch))
 
     job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch)
-    return job
+    log.compact(compact_every)
+    return log.read()
 
 
-def _first_delivery_rows(job: StreamJob) -> DataFrame:
-    schema = _first_deliveries(job.spark.createDataFrame([], TXN_SCHEMA)).schema
-    return job.log("first_deliveries").read(schema)
+def _counted_and_late(first: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the first deliveries with a date into counted and late ones."""
+    dated = first.where(F.col("TIMEID").isNotNull())
+    late = F.datediff(utc_date("LOADED_AT"), F.col("TIMEID")) > LATE_AFTER_DAYS
+    return dated.where(~late), dated.where(late)
 
 
-def stream_branch_daily_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_branch_daily_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Daily transaction count and value per branch; late deliveries are dropped."""
-    job = _run_first_deliveries(spark, folder, "branch_daily_totals", max_files_per_trigger)
-    counted, _ = _counted_and_late(_first_delivery_rows(job))
+    first = _run_first_deliveries(spark, folder, "branch_daily_totals", max_files_per_trigger, compact_every)
+    counted, _ = _counted_and_late(first)
     return counted.groupBy("BRANCH_CODE", "TIMEID").agg(
         F.count(F.lit(1)).alias("txn_count"), exact_sum("TRANSACTION_VALUE").alias("total_value"))
 
 
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The side output of the daily totals: first deliveries that arrived too late."""
-    _, late = _counted_and_late(_first_delivery_rows(StreamJob(spark, folder, "branch_daily_totals")))
+    _, late = _counted_and_late(_first_delivery_log(spark, folder, "branch_daily_totals")[1].read())
     return late
 
 
 def stream_card_daily_alerts(spark: SparkSession, folder: str, limit=Decimal("2000.00"),
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             compact_every: int = COMPACT_EVERY) -> DataFrame:
     """One alert per card and day whose counted spending exceeds ``limit``."""
-    job = _run_first_deliveries(spark, folder, "card_daily_alerts", max_files_per_trigger)
-    counted, _ = _counted_and_late(_first_delivery_rows(job))
+    first = _run_first_deliveries(spark, folder, "card_daily_alerts", max_files_per_trigger, compact_every)
+    counted, _ = _counted_and_late(first)
     per_day = (counted.where(F.col("CREDIT_CARD_NO").isNotNull())
                       .groupBy("CREDIT_CARD_NO", "TIMEID")
                       .agg(exact_sum("TRANSACTION_VALUE").alias("day_total"), F.count(F.lit(1)).alias("txn_count")))
@@ -150,23 +183,28 @@ def stream_card_daily_alerts(spark: SparkSession, folder: str, limit=Decimal("20
 
 # ------------------------------------------------------- customer changes
 
-def stream_customer_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply change requests as they arrive; returns the current customer table."""
+def _request_log(spark: SparkSession, folder: str):
     job = StreamJob(spark, folder, "customer_changes")
-    requests = job.log("change_requests")
+    return job, job.compacted("change_requests", EDIT_SCHEMA, _distinct_on("seq"))
+
+
+def stream_customer_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                            compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Apply change requests as they arrive; returns the current customer table."""
+    job, requests = _request_log(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         requests.append(batch_id, batch.dropDuplicates(["seq"]))
 
     job.run(stream_table(spark, folder, "cust_edits", max_files_per_trigger), write_batch)
+    requests.compact(compact_every)
     return current_customers(spark, folder)
 
 
 def _customers_and_requests(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    job = StreamJob(spark, folder, "customer_changes")
     customers = cleanse.clean_customers(read_table(spark, folder, "card_customers"),
                                         read_table(spark, folder, "bank_branches"))
-    return customers, job.log("change_requests").read(EDIT_SCHEMA)
+    return customers, _request_log(spark, folder)[1].read()
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:

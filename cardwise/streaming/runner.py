@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwise.plans.storage import BatchLog
+from cardwise.plans.storage import BatchLog, CompactedLog
 from cardwise.session import stable_folder
 from cardwise.sources.tables import SCHEMAS
 
@@ -43,6 +43,10 @@ class StreamJob:
     def log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.base}/{name}")
 
+    def compacted(self, name: str, schema, reduce) -> CompactedLog:
+        """A batch log of this job whose reads are bounded by periodic snapshots."""
+        return CompactedLog(self.spark, f"{self.base}/{name}", schema, reduce)
+
     def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None],
             available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start the stream; with ``available_now`` process what has arrived and stop."""

@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from cardwise.plans.storage import BatchLog, TableStore
+from cardwise.plans.storage import BatchLog, CompactedLog, TableStore
 from cardwise.reference_sql import reference_queries
 from cardwise.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
@@ -53,7 +53,8 @@ JOBS = [
 
 
 def test_streams_survive_restarts_and_match_the_batch_result(spark, sf0001, arriving):
-    first_wave = {name: job(spark, arriving, max_files_per_trigger=1).count() for name, job in JOBS}
+    # The first wave folds its batches into snapshots; the second wave reads snapshot plus new batches.
+    first_wave = {name: job(spark, arriving, max_files_per_trigger=1, compact_every=1).count() for name, job in JOBS}
     assert all(n >= 0 for n in first_wave.values())
     _deliver_rest(sf0001, arriving)
     sql = reference_queries()
@@ -91,3 +92,17 @@ def test_table_store_replaces_only_complete_versions(spark):
     assert sorted(r.k for r in store.read("t").collect()) == [2, 3]
     os.makedirs(os.path.join(store.root.replace("file:", ""), "t", "v=9999999999999-unfinished-f3"))
     assert sorted(r.k for r in store.read("t").collect()) == [2, 3]
+
+
+def test_compacted_log_reads_the_same_before_and_after_compaction(spark):
+    schema = "k int, v int"
+    latest = lambda df: df.groupBy("k").agg({"v": "max"}).withColumnRenamed("max(v)", "v")
+    log = CompactedLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), schema, latest)
+    log.append(0, spark.createDataFrame([(1, 1), (2, 5)], schema))
+    log.append(1, spark.createDataFrame([(1, 3)], schema))
+    before = sorted(log.read().collect())
+    log.compact()
+    assert log.pending() == []
+    assert sorted(log.read().collect()) == before == [(1, 3), (2, 5)]
+    log.append(2, spark.createDataFrame([(2, 7), (3, 0)], schema))
+    assert sorted(log.read().collect()) == [(1, 3), (2, 7), (3, 0)]
