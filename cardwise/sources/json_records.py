@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _DIGITS = r"\A[+-]?[0-9]+\z"
@@ -66,8 +66,9 @@ def json_integer_or_digits(v: Column) -> Column:
 def typed_fields(v: Column, schema: StructType, digit_strings: Sequence[str] = ()) -> list[Column]:
     """One column per schema field, read from a JSON object by the kind rules.
 
-    Strings must be JSON strings, longs JSON integers (or, for the fields in
-    ``digit_strings``, all-digit strings), doubles any JSON number.
+    Strings must be JSON strings, integers JSON integers (or, for the fields
+    in ``digit_strings``, all-digit strings), doubles any JSON number, and
+    timestamps JSON strings holding an ISO 8601 instant.
     """
     out = []
     for field in schema.fields:
@@ -76,8 +77,12 @@ def typed_fields(v: Column, schema: StructType, digit_strings: Sequence[str] = (
             col = json_string(value)
         elif isinstance(field.dataType, LongType):
             col = json_integer_or_digits(value) if field.name in digit_strings else json_integer(value)
+        elif isinstance(field.dataType, IntegerType):
+            col = json_integer(value)
         elif isinstance(field.dataType, DoubleType):
             col = json_number(value)
+        elif isinstance(field.dataType, TimestampType):
+            col = json_string(value).try_cast("timestamp")
         else:
             raise TypeError(f"unsupported field type {field.dataType} for {field.name}")
         out.append(col.cast(field.dataType).alias(field.name))

@@ -80,3 +80,23 @@ class Extracts:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+
+def read_json_extract(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Read an extract delivered as JSON-lines files with its declared schema.
+
+    Returns (rows, quarantine).  Each line that is one JSON object becomes a
+    typed row by the same kind rules as the feed (a value of the wrong JSON
+    kind gives NULL in its column); other lines go to the quarantine with
+    the file they came from.  The schema is never inferred, so a file with
+    unexpected fields or types cannot change the table's columns.
+    """
+    from pyspark.sql import functions as F
+
+    from cardwise.sources import json_records as J
+    lines = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    parsed = lines.withColumn("_v", J.parse("line")).withColumn("_ok", J.is_object(F.col("_v")))
+    rows = parsed.where("_ok").select(*J.typed_fields(F.col("_v"), SCHEMAS[name]))
+    quarantine = parsed.where(~F.col("_ok")).select("file_name", "line")
+    return rows, quarantine

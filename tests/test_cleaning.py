@@ -110,3 +110,15 @@ def test_narrowed_cleaning_keeps_superseded_versions_out(spark):
     got = {r.TRANSACTION_ID: r.CUST_SSN for r in narrowed.collect()}
     assert got == {1: 100000002, 2: 100000001}
     assert {r.TRANSACTION_ID for r in narrowed.where(F.col("CUST_SSN") == 100000001).collect()} == {2}
+
+
+def test_json_extract_round_trip_with_a_broken_line(spark, tmp_path):
+    from cardwise.sources.tables import read_json_extract
+    branches = spark.createDataFrame([branch(1, "NY"), branch(2, "MT", phone=None, zip_code=None)], BRANCH_SCHEMA)
+    folder = str(tmp_path / "branches")
+    branches.coalesce(1).write.json(folder)
+    with open(f"{folder}/broken.json", "w", encoding="utf-8") as fh:
+        fh.write('{"BRANCH_CODE": 3, "BRANCH_NAME": "Ba\n')
+    rows, bad = read_json_extract(spark, folder, "bank_branches")
+    assert sorted(rows.collect()) == sorted(branches.collect())
+    assert [r.file_name.rsplit("/", 1)[1] for r in bad.collect()] == ["broken.json"]
