@@ -28,7 +28,10 @@ _SSN_TEXT = r"\A[1-9][0-9]{8}\z"
 def _classified(customers: DataFrame, edits: DataFrame) -> DataFrame:
     """Every distinct request with ``reason`` (NULL when accepted), ``counted`` and ``superseded``."""
     requests = edits.dropDuplicates(["seq"]).select("seq", "SSN", "column_name", "new_value")
-    known = customers.select(F.col("SSN").alias("_known_ssn"))
+    # Only the customers named by a request are looked up: a semi-join with the
+    # (small) set of requested SSNs, so the customer table is filtered, not shuffled.
+    asked = requests.select("SSN").distinct()
+    known = customers.select("SSN").join(asked, "SSN", "left_semi").select(F.col("SSN").alias("_known_ssn"))
     tagged = requests.join(known, requests["SSN"] == known["_known_ssn"], "left")
     first_reason = (F.when(~F.col("column_name").isin(CUSTOMER_COLUMNS), F.lit("unknown_column"))
                      .when(F.col("_known_ssn").isNull(), F.lit("unknown_customer"))
@@ -40,7 +43,8 @@ def _classified(customers: DataFrame, edits: DataFrame) -> DataFrame:
     counted = (ssn_requests.groupBy("SSN")
                            .agg(F.max("seq").alias("seq"), F.max_by("new_value", "seq").alias("new_value"))
                            .withColumn("_new_ssn", F.col("new_value").cast("bigint")))
-    taken_before = customers.select(F.col("SSN").alias("_holder"))
+    wanted = counted.select(F.col("_new_ssn").alias("SSN")).distinct()
+    taken_before = customers.select("SSN").join(wanted, "SSN", "left_semi").select(F.col("SSN").alias("_holder"))
     claims = counted.groupBy("_new_ssn").agg(F.count(F.lit(1)).alias("_claims"))
     collided = (counted.join(claims, "_new_ssn")
                        .join(taken_before, F.col("_new_ssn") == F.col("_holder"), "left")
