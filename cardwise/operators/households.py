@@ -10,7 +10,9 @@ its household.
 Each round is two grouped aggregations and two equi-joins on the edge list,
 so a card shared by very many customers is collapsed by map-side partial
 aggregation and split by adaptive skew handling rather than handled by one
-task.  The labels of every round are checkpointed to the session's
+task.  Each round also lets every customer take the label of its label
+(pointer jumping), so a long chain of shared cards needs a number of rounds
+that grows with the logarithm of its length, not with the length.  The labels of every round are checkpointed to the session's
 checkpoint folder to cut the lineage; the loop stops when a round changes no
 label (one small count per round).
 """
@@ -35,15 +37,20 @@ def card_edges(customers: DataFrame, credit: DataFrame) -> DataFrame:
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(SSN, label): the smallest SSN connected to each node through shared cards."""
     labels = nodes.select("SSN", F.col("SSN").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        card_label = (edges.join(labels, "SSN").groupBy("card").agg(F.min("label").alias("card_label")))
-        via_cards = (edges.join(card_label, "card").groupBy("SSN").agg(F.min("card_label").alias("via")))
-        updated = (labels.join(via_cards, "SSN", "left")
+    for _ in range(max_rounds):
+        card_label = edges.join(labels, "SSN").groupBy("card").agg(F.min("label").alias("card_label"))
+        via_cards = edges.join(card_label, "card").groupBy("SSN").agg(F.min("card_label").alias("via"))
+        stepped = (labels.join(via_cards, "SSN", "left")
                          .select("SSN", F.least("label", F.coalesce("via", "label")).alias("label"),
-                                 (F.coalesce(F.col("via"), F.col("label")) < F.col("label")).alias("_changed")))
+                                 F.col("label").alias("_before")))
+        # Pointer jumping: also take the label of one's label, which halves long chains each round.
+        target = stepped.select(F.col("SSN").alias("_target"), F.col("label").alias("_target_label"))
+        jumped = (stepped.join(target, F.col("label") == F.col("_target"), "left")
+                         .select("SSN", F.least("label", F.coalesce("_target_label", "label")).alias("label"),
+                                 "_before"))
         # Written to the shared checkpoint folder: the next round starts from
         # stored labels, so lineage stays short and lost executors cost one round.
-        updated = updated.checkpoint(eager=True)
+        updated = jumped.withColumn("_changed", F.col("label") < F.col("_before")).drop("_before").checkpoint(eager=True)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.select("SSN", "label")
         if changed == 0:

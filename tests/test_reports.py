@@ -139,3 +139,15 @@ def test_loan_shares_and_segments(spark):
     assert seg[("ALL", None)] == (4, 2, 1)
     assert seg[("Credit_History", None)] == (1, 0, 0)
     assert seg[("Self_Employed", "yes")] == (1, 1, 0)
+
+
+def test_households_follow_long_chains_in_few_rounds(spark):
+    from cardwise.operators.households import connected_labels
+    # Customer i shares card i with customer i + 1: one household of 300 linked in a chain,
+    # plus two customers sharing nothing.
+    chain = [(100000000 + i, f"card{i}") for i in range(300)] + [(100000000 + i + 1, f"card{i}") for i in range(299)]
+    edges = spark.createDataFrame(chain + [(200000001, "solo1"), (200000002, "solo2")], "SSN long, card string")
+    nodes = edges.select("SSN").distinct()
+    labels = {r.SSN: r.label for r in connected_labels(nodes, edges, max_rounds=24).collect()}
+    assert all(labels[100000000 + i] == 100000000 for i in range(300))
+    assert labels[200000001] == 200000001 and labels[200000002] == 200000002
