@@ -77,3 +77,16 @@ def sample_uniform(df: DataFrame, key: str, fraction: float, seed: int) -> DataF
 def sample_txns_by_type(credit: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of the cleaned transactions, each type at the same rate."""
     return sample_uniform(credit, "TRANSACTION_ID", fraction, seed).select(*CREDIT_COLUMNS)
+
+
+def approx_distinct_cards_yearly(credit: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct cards per (branch, year), merged from the monthly sketches.
+
+    The monthly sketches are unioned (``hll_union_agg``) rather than the
+    transactions rescanned, which is how stored monthly sketches roll up to
+    any longer period.
+    """
+    yearly = (card_sketches(credit, lg_config_k).groupBy("BRANCH_CODE", "year")
+                                                .agg(F.hll_union_agg("cards_sketch").alias("_sketch")))
+    estimate = F.greatest(F.round(F.hll_sketch_estimate("_sketch")), F.lit(1)).cast("bigint")
+    return yearly.select("BRANCH_CODE", "year", estimate.alias("approx_cards"))

@@ -335,3 +335,11 @@ def sample_txns_by_type(spark: SparkSession, folder: str, fraction: float = 0.01
 def ingest_http_json(spark: SparkSession, folder: str, timeout: float = 5.0) -> DataFrame:
     """Call every API URL recorded in the stored loan responses again, on the executors."""
     return http.fetch_urls(_t(spark, folder, "loan_payloads"), timeout=timeout)
+
+
+def approx_distinct_cards_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_cards_yearly(credit(spark, folder))
+
+
+def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_file_audit(_t(spark, folder, "txn_feed_lines"))

@@ -37,3 +37,29 @@ def scan_feed(lines: DataFrame) -> DataFrame:
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     return split_feed(lines)[1]
 
+
+
+def feed_file_audit(lines: DataFrame) -> DataFrame:
+    """Per feed file: lines received, parsed, quarantined, without id, applied and superseded.
+
+    A parsed line with an id is applied when it is the last line of its id in
+    (file_name, line_no) order over all files, and superseded otherwise; a
+    line delivered twice counts once.
+    """
+    distinct = lines.dropDuplicates(["file_name", "line_no"])
+    parsed = parse_feed_lines(distinct)
+    typed = parsed.where("_ok").select("file_name", "line_no", J.typed_fields(F.col("_v"), FEED_TXN_SCHEMA)[0])
+    with_id = typed.where(F.col("TRANSACTION_ID").isNotNull())
+    last = (with_id.groupBy("TRANSACTION_ID")
+                   .agg(F.max(F.struct("file_name", "line_no")).alias("_last"))
+                   .select(F.col("_last.file_name").alias("file_name"), F.col("_last.line_no").alias("line_no"),
+                           F.lit(True).alias("_applied")))
+    tagged = (parsed.join(typed.select("file_name", "line_no", "TRANSACTION_ID"), ["file_name", "line_no"], "left")
+                    .join(last, ["file_name", "line_no"], "left"))
+    return tagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("_ok").alias("parsed"),
+        F.count_if(~F.col("_ok")).alias("quarantined"),
+        F.count_if(F.col("_ok") & F.col("TRANSACTION_ID").isNull()).alias("without_id"),
+        F.count_if(F.coalesce("_applied", F.lit(False))).alias("applied"),
+        F.count_if(F.col("TRANSACTION_ID").isNotNull() & F.col("_applied").isNull()).alias("superseded"))

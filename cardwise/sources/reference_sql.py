@@ -82,6 +82,25 @@ WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 299
 
 INGEST_STATUS = "SELECT status_code, CAST(count(*) AS BIGINT) AS calls FROM loan_payloads GROUP BY status_code"
 
+FEED_FILE_AUDIT = """WITH lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM txn_feed_lines),
+p AS (SELECT file_name, line_no, line,
+             CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok FROM lines),
+t AS (SELECT file_name, line_no, ok,
+             CASE WHEN ok THEN (CASE WHEN json_type(line, '$."TRANSACTION_ID"') IN ('BIGINT', 'UBIGINT')
+                                     THEN TRY_CAST(json_extract_string(line, '$."TRANSACTION_ID"') AS BIGINT) END)
+             END AS tid
+      FROM p),
+last AS (SELECT file_name, line_no FROM t WHERE tid IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY tid ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT t.file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS parsed,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS quarantined,
+       CAST(count(*) FILTER (WHERE ok AND tid IS NULL) AS BIGINT) AS without_id,
+       CAST(count(*) FILTER (WHERE l.line_no IS NOT NULL) AS BIGINT) AS applied,
+       CAST(count(*) FILTER (WHERE tid IS NOT NULL AND l.line_no IS NULL) AS BIGINT) AS superseded
+FROM t LEFT JOIN last l ON l.file_name = t.file_name AND l.line_no = t.line_no
+GROUP BY t.file_name"""
+
 # Query name -> SQL, for the readers of this package.
 REFERENCE_SQL = {
     "scan_json": SCAN_JSON,
@@ -89,4 +108,5 @@ REFERENCE_SQL = {
     "ingest_loans": INGEST_LOANS,
     "payload_errors": PAYLOAD_ERRORS,
     "ingest_status": INGEST_STATUS,
+    "feed_file_audit": FEED_FILE_AUDIT,
 }

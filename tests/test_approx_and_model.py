@@ -29,6 +29,17 @@ def test_distinct_cards_within_bounds(spark, sf001):
     assert all(got[k] >= 1 and abs(got[k] - len(v)) <= 0.2 * len(v) for k, v in exact.items())
 
 
+def test_yearly_distinct_cards_from_merged_sketches(spark, sf001):
+    exact = defaultdict(set)
+    for r in _credit_rows(spark, sf001):
+        if r.CREDIT_CARD_NO is not None and r.TIMEID is not None:
+            exact[(r.BRANCH_CODE, r.TIMEID.year)].add(r.CREDIT_CARD_NO)
+    got = {(r.BRANCH_CODE, r.year): r.approx_cards
+           for r in approx.approx_distinct_cards_yearly(jobs.credit(spark, sf001)).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in exact.items())
+
+
 def test_quantiles_rank_error_below_one_percent(spark, sf001):
     values = defaultdict(list)
     for r in _credit_rows(spark, sf001):

@@ -82,6 +82,7 @@ QUERIES = {
     "stream_branch_daily_totals": streams.stream_branch_daily_totals,
     "stream_card_daily_alerts": streams.stream_card_daily_alerts,
     "stream_customer_changes": streams.stream_customer_changes,
+    "feed_file_audit": jobs.feed_file_audit,
 }
 
 SQL = reference_queries()

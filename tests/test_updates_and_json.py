@@ -119,3 +119,16 @@ def test_fetch_records_status_body_and_error(spark):
     got = {r.url: (r.status_code, r.body, r.error is None) for r in http.fetch_urls(urls, timeout=2).collect()}
     assert got == {f"file://{page}": (200, '[{"Application_ID":"LQ1"}]', True),
                    f"file://{folder}/missing.json": (404, None, False)}
+
+
+def test_table_replace_refuses_its_source_before_touching_the_database(spark):
+    import pytest
+
+    from cardwise.sources import jdbc
+    df = spark.createDataFrame([(1,)], "BRANCH_CODE long")
+    with pytest.raises(ValueError):
+        jdbc.replace_table(df, "jdbc:unused://nowhere", "cdw_branch", source_table="CDW_BRANCH")
+    with pytest.raises(ValueError):
+        jdbc.replace_table(df, "jdbc:unused://nowhere", "branch; DROP TABLE x")
+    assert jdbc.rename_statement("jdbc:postgresql://h/db", "a", "b") == "ALTER TABLE a RENAME TO b"
+    assert jdbc.rename_statement("jdbc:mysql://h/db", "a", "b") == "RENAME TABLE a TO b"
