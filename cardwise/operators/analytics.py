@@ -228,9 +228,16 @@ def bill_running_balance(credit: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- arrivals
 
 def late_arrivals(txns: DataFrame, days: int = 3) -> DataFrame:
-    """Per branch: delivered rows with a valid date, those later than ``days``, and the longest delay."""
+    """Per branch: delivered rows with a valid date, those later than ``days``, and the longest delay.
+
+    Deliveries equal on (``TRANSACTION_ID``, ``LOADED_AT``) are copies, so
+    distinct rows are found by grouping on those two keys; the other columns
+    are fixed-width and ride along in a hash aggregation.
+    """
     from cardwise.functions.columns import date_from_parts
-    rows = txns.distinct().withColumn("_date", date_from_parts("YEAR", "MONTH", "DAY"))
+    rows = (txns.groupBy("TRANSACTION_ID", "LOADED_AT")
+                .agg(*[F.first(c).alias(c) for c in ["BRANCH_CODE", "YEAR", "MONTH", "DAY"]])
+                .withColumn("_date", date_from_parts("YEAR", "MONTH", "DAY")))
     dated = rows.where(F.col("_date").isNotNull()).withColumn(
         "_delay", F.datediff(utc_date("LOADED_AT"), F.col("_date")))
     return dated.groupBy("BRANCH_CODE").agg(

@@ -76,16 +76,25 @@ def validate_formats(customers: DataFrame, branches: DataFrame, credit: DataFram
     return out
 
 
-def row_and_distinct_counts(df: DataFrame, stage: str) -> DataFrame:
-    """One row: the stage name, its rows, and its distinct whole rows (NULLs equal)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+def row_and_distinct_counts(df: DataFrame, stage: str, copy_key: Sequence[str] | None = None) -> DataFrame:
+    """One row: the stage name, its rows, and its distinct whole rows (NULLs equal).
+
+    ``copy_key`` names columns on which equal rows are known to be copies
+    (as the extracts guarantee); distinct rows are then counted on those
+    columns alone, so the shuffle carries two keys instead of whole rows.
+    """
+    per_row = df.groupBy(*(copy_key or df.columns)).agg(F.count(F.lit(1)).alias("_c"))
     return per_row.agg(F.lit(stage).alias("stage"), F.sum("_c").cast("bigint").alias("row_count"),
                        F.count(F.lit(1)).alias("distinct_count"))
 
 
-def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Row and distinct-row counts of each (name, DataFrame) stage, one row per stage."""
-    parts = [row_and_distinct_counts(df, name) for name, df in stages]
+def stage_counts(stages: Sequence[tuple]) -> DataFrame:
+    """Row and distinct-row counts of each stage, one row per stage.
+
+    A stage is (name, DataFrame) or (name, DataFrame, copy_key); see
+    ``row_and_distinct_counts``.
+    """
+    parts = [row_and_distinct_counts(stage[1], stage[0], *stage[2:]) for stage in stages]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -230,10 +230,11 @@ def validate_formats(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw_c, raw_b, raw_t = _raw(spark, folder)
+    # The extracts guarantee that rows equal on these keys are copies.
     return quality.stage_counts([
-        ("raw_customer", raw_c), ("clean_customer", customers(spark, folder)),
-        ("raw_branch", raw_b), ("clean_branch", clean_branches(spark, folder)),
-        ("raw_credit", raw_t), ("clean_credit", credit(spark, folder))])
+        ("raw_customer", raw_c, ["SSN", "LAST_UPDATED"]), ("clean_customer", customers(spark, folder), ["SSN"]),
+        ("raw_branch", raw_b, ["BRANCH_CODE"]), ("clean_branch", clean_branches(spark, folder), ["BRANCH_CODE"]),
+        ("raw_credit", raw_t, ["TRANSACTION_ID", "LOADED_AT"]), ("clean_credit", credit(spark, folder), ["TRANSACTION_ID"])])
 
 
 def txn_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,20 +75,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the work root for one run of one job."""
-    return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
-
-
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def stable_folder(spark: SparkSession, purpose: str, *keys: str) -> str:
     """A folder below the work root that is the same for the same keys.
 

@@ -24,7 +24,9 @@ def _split(src: str, dst_folder: str, name: str, pieces: range, total: int = PIE
     step = -(-table.num_rows // total)
     os.makedirs(os.path.join(dst_folder, f"{name}.parquet"), exist_ok=True)
     for i in pieces:
-        pq.write_table(table.slice(i * step, step), os.path.join(dst_folder, f"{name}.parquet", f"part-{i:03d}.parquet"))
+        target = os.path.join(dst_folder, f"{name}.parquet", f"part-{i:03d}.parquet")
+        if not os.path.exists(target):
+            pq.write_table(table.slice(i * step, step), target)
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +108,26 @@ def test_compacted_log_reads_the_same_before_and_after_compaction(spark):
     assert sorted(log.read().collect()) == before == [(1, 3), (2, 5)]
     log.append(2, spark.createDataFrame([(2, 7), (3, 0)], schema))
     assert sorted(log.read().collect()) == [(1, 3), (2, 7), (3, 0)]
+
+
+def test_stream_side_outputs_match_the_batch_rules(spark, sf0001, arriving):
+    from cardwise.operators import cleanse, updates
+    from cardwise.sources import feed
+    from cardwise.sources.tables import read_table
+    _deliver_rest(sf0001, arriving)
+    streams.stream_txn_feed(spark, arriving)
+    expected_bad = feed.quarantined_lines(read_table(spark, sf0001, "txn_feed_lines"))
+    assert sorted(streams.feed_quarantine(spark, arriving).collect()) == sorted(expected_bad.collect())
+    streams.stream_customer_changes(spark, arriving)
+    customers = cleanse.clean_customers(read_table(spark, sf0001, "card_customers"), read_table(spark, sf0001, "bank_branches"))
+    expected_rejects = updates.edit_rejects(customers, read_table(spark, sf0001, "cust_edits"))
+    assert sorted(streams.streamed_edit_rejects(spark, arriving).collect()) == sorted(expected_rejects.collect())
+
+
+def test_stored_warehouse_reopens_for_reports(spark, sf0001):
+    from cardwise.plans import warehouse
+    counts = {r.table_name: r.row_count for r in warehouse.load_warehouse(spark, sf0001).collect()}
+    stored = warehouse.open_warehouse(spark, sf0001)
+    assert {name: df.count() for name, df in stored.items()} == counts
+    again = {r.table_name: r.row_count for r in warehouse.load_warehouse(spark, sf0001).collect()}
+    assert again == counts
