@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.operators.cleanse import CUSTOMER_COLUMNS
+from cardwise.session import work_root
 
 _SSN_TEXT = r"\A[1-9][0-9]{8}\z"
 
 
 def _classified(customers: DataFrame, edits: DataFrame) -> DataFrame:
     """Every distinct request with ``reason`` (NULL when accepted), ``counted`` and ``superseded``."""
+    work_root(customers.sparkSession)
     requests = edits.dropDuplicates(["seq"]).select("seq", "SSN", "column_name", "new_value")
     # Only the customers named by a request are looked up: a semi-join with the
     # (small) set of requested SSNs, so the customer table is filtered, not shuffled.
@@ -37,12 +39,16 @@ def _classified(customers: DataFrame, edits: DataFrame) -> DataFrame:
                      .when(F.col("_known_ssn").isNull(), F.lit("unknown_customer"))
                      .when((F.col("column_name") == "SSN") & ~F.coalesce(F.col("new_value").rlike(_SSN_TEXT), F.lit(False)),
                            F.lit("bad_ssn")))
-    tagged = tagged.withColumn("reason", first_reason).drop("_known_ssn")
+    # The classification is read several times below; it has one row per
+    # request, so it is stored once in the checkpoint folder instead of
+    # being recomputed by every branch of the plan.
+    tagged = tagged.withColumn("reason", first_reason).drop("_known_ssn").checkpoint(eager=True)
 
     ssn_requests = tagged.where((F.col("column_name") == "SSN") & F.col("reason").isNull())
     counted = (ssn_requests.groupBy("SSN")
                            .agg(F.max("seq").alias("seq"), F.max_by("new_value", "seq").alias("new_value"))
-                           .withColumn("_new_ssn", F.col("new_value").cast("bigint")))
+                           .withColumn("_new_ssn", F.col("new_value").cast("bigint"))
+                           .checkpoint(eager=True))
     wanted = counted.select(F.col("_new_ssn").alias("SSN")).distinct()
     taken_before = customers.select("SSN").join(wanted, "SSN", "left_semi").select(F.col("SSN").alias("_holder"))
     claims = counted.groupBy("_new_ssn").agg(F.count(F.lit(1)).alias("_claims"))
