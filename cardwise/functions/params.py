@@ -19,7 +19,7 @@ def transaction_type(value: str) -> str:
     """Match a type case-insensitively after trimming spaces; ``gas`` means ``Gas``."""
     if not isinstance(value, str):
         raise ValueError(f"transaction type must be text, got {value!r}")
-    wanted = value.strip().lower()
+    wanted = value.strip(" ").lower()
     for name in TRANSACTION_TYPES:
         if name.lower() == wanted:
             return name

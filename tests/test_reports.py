@@ -29,6 +29,8 @@ def test_parameters_are_normalised_or_refused():
     assert P.state("ny") == "NY"
     with pytest.raises(ValueError):
         P.transaction_type("fuel")
+    with pytest.raises(ValueError):
+        P.transaction_type("gas\t")
     with pytest.raises(ValueError):
         P.state("N1")
     with pytest.raises(ValueError):
