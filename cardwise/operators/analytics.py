@@ -258,9 +258,9 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     """
     from cardwise.functions.columns import instant
     from cardwise.operators.cleanse import CUSTOMER_RAW_COLUMNS, latest_by_key
+    from cardwise.operators.ranking import next_in_group
     stamped = customers.withColumn("valid_from", instant("LAST_UPDATED"))
     versions = latest_by_key(stamped, ["SSN", "valid_from"], F.col("LAST_UPDATED"), CUSTOMER_RAW_COLUMNS)
-    w = Window.partitionBy("SSN").orderBy("valid_from")
-    return (versions.withColumn("valid_to", F.lead("valid_from").over(w))
-                    .select(*CUSTOMER_RAW_COLUMNS, "valid_from", "valid_to",
-                            F.col("valid_to").isNull().alias("is_current")))
+    # The next version's start, computed so that one SSN with very many versions is spread over tasks.
+    return (next_in_group(versions, ["SSN"], "valid_from", "valid_to")
+            .select(*CUSTOMER_RAW_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))

@@ -27,3 +27,25 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     final = Window.partitionBy(*group).orderBy(*order)
     return (candidates.withColumn(rank_col, F.row_number().over(final).cast("bigint"))
                       .where(F.col(rank_col) <= k))
+
+
+def next_in_group(df: DataFrame, group: Sequence[str], order: str, out: str) -> DataFrame:
+    """Add ``out``: the next value of ``order`` within the row's group (NULL for the last row).
+
+    Same result as ``lead(order)`` over ``partitionBy(group).orderBy(order)``
+    for distinct ``order`` values per group, but a group holding a third of
+    the rows is spread over many tasks: rows are range-partitioned by
+    (group, order), the next value is found within each partition, and the
+    last row of a group's piece takes the first value of the group's next
+    piece from a table with at most a few rows per partition.
+    """
+    spread = df.repartitionByRange(*group, order).withColumn("_piece", F.spark_partition_id())
+    piece_w = Window.partitionBy(*group, "_piece").orderBy(order)
+    local = spread.withColumn(out, F.lead(order).over(piece_w))
+    firsts = local.groupBy(*group, "_piece").agg(F.min(order).alias("_first"))
+    spans = Window.partitionBy(*group)
+    following = (firsts.withColumn("_pieces", F.count(F.lit(1)).over(spans))
+                       .where(F.col("_pieces") > 1)
+                       .select(*group, "_piece", F.lead("_first").over(spans.orderBy("_piece")).alias("_next_first")))
+    joined = local.join(following, [*group, "_piece"], "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_next_first"))).drop("_piece", "_next_first")

@@ -153,3 +153,18 @@ def test_households_follow_long_chains_in_few_rounds(spark):
     labels = {r.SSN: r.label for r in connected_labels(nodes, edges, max_rounds=24).collect()}
     assert all(labels[100000000 + i] == 100000000 for i in range(300))
     assert labels[200000001] == 200000001 and labels[200000002] == 200000002
+
+
+def test_next_in_group_spreads_a_hot_group_and_matches_lead(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from cardwise.operators.ranking import next_in_group
+    rows = [(1, t) for t in range(0, 4000, 2)] + [(k, t) for k in range(2, 40) for t in (5, 1, 9)]
+    df = spark.createDataFrame(rows, "g long, t long")
+    expected = {(r.g, r.t): r.nxt for r in df.withColumn("nxt", F.lead("t").over(Window.partitionBy("g").orderBy("t"))).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.g, r.t): r.nxt for r in next_in_group(df.repartition(5), ["g"], "t", "nxt").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == expected
