@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwise.functions import columns as C
 from cardwise.functions import params as P
 from cardwise.operators import analytics, approx, cleanse, households, loans, quality, reports, updates
 from cardwise.sources import feed, http, payloads
@@ -344,3 +345,40 @@ def approx_distinct_cards_yearly(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_file_audit(_t(spark, folder, "txn_feed_lines"))
+
+
+# ---------------------------------------------------------- column rules
+# Each applies one cleaning rule to every row of its extract, showing the raw
+# value beside the result; useful to review a rule on the whole table.
+
+def title_case(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _t(spark, folder, "card_customers")
+    return raw.select("SSN", "LAST_UPDATED", "FIRST_NAME", "LAST_NAME",
+                      C.title_case("FIRST_NAME").alias("FIRST_NAME_TITLE"), C.title_case("LAST_NAME").alias("LAST_NAME_TITLE"))
+
+
+def lower_case(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _t(spark, folder, "card_customers")
+    return raw.select("SSN", "LAST_UPDATED", "MIDDLE_NAME", C.lower_case("MIDDLE_NAME").alias("MIDDLE_NAME_LOWER"))
+
+
+def full_address(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _t(spark, folder, "card_customers")
+    return raw.select("SSN", "LAST_UPDATED", "APT_NO", "STREET_NAME",
+                      C.full_street_address("APT_NO", "STREET_NAME").alias("FULL_STREET_ADDRESS"))
+
+
+def format_phone(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _t(spark, folder, "bank_branches")
+    return raw.select("BRANCH_CODE", "BRANCH_PHONE", C.mask_phone("BRANCH_PHONE").alias("BRANCH_PHONE_MASKED"))
+
+
+def default_zip(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _t(spark, folder, "bank_branches")
+    return raw.select("BRANCH_CODE", "BRANCH_ZIP", C.five_char_zip("BRANCH_ZIP").alias("BRANCH_ZIP_TEXT"))
+
+
+def date_from_parts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _t(spark, folder, "card_txns")
+    return raw.select("TRANSACTION_ID", "LOADED_AT", "YEAR", "MONTH", "DAY",
+                      C.date_from_parts("YEAR", "MONTH", "DAY").alias("TIMEID"))

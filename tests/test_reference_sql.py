@@ -83,6 +83,12 @@ QUERIES = {
     "stream_card_daily_alerts": streams.stream_card_daily_alerts,
     "stream_customer_changes": streams.stream_customer_changes,
     "feed_file_audit": jobs.feed_file_audit,
+    "title_case": jobs.title_case,
+    "lower_case": jobs.lower_case,
+    "full_address": jobs.full_address,
+    "format_phone": jobs.format_phone,
+    "default_zip": jobs.default_zip,
+    "date_from_parts": jobs.date_from_parts,
 }
 
 SQL = reference_queries()
