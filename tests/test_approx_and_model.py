@@ -59,7 +59,7 @@ def test_quantiles_rank_error_below_one_percent(spark, sf001):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_heavy_cards_contract(spark, sf001):
+def test_heavy_cards_are_complete_and_never_overcounted(spark, sf001):
     counts, totals = Counter(), Counter()
     for r in _credit_rows(spark, sf001):
         if r.CREDIT_CARD_NO is not None and r.TIMEID is not None:
