@@ -12,6 +12,7 @@ from cardwise.operators import cleanse
 from cardwise.sources.tables import BRANCH_SCHEMA, CUSTOMER_SCHEMA, TXN_SCHEMA
 
 
+# Branch, customer and transaction rows below are made up for the tests.
 def branch(code, state, phone="2025550100", zip_code=12345, updated="2020-01-01T00:00:00.000-04:00"):
     return (code, "Bank", "Main St", "Town", state, zip_code, phone, updated)
 
@@ -117,6 +118,7 @@ def test_json_extract_round_trip_with_a_broken_line(spark, tmp_path):
     branches = spark.createDataFrame([branch(1, "NY"), branch(2, "MT", phone=None, zip_code=None)], BRANCH_SCHEMA)
     folder = str(tmp_path / "branches")
     branches.coalesce(1).write.json(folder)
+    # A truncated line, made up for the test.
     with open(f"{folder}/broken.json", "w", encoding="utf-8") as fh:
         fh.write('{"BRANCH_CODE": 3, "BRANCH_NAME": "Ba\n')
     rows, bad = read_json_extract(spark, folder, "bank_branches")

@@ -16,6 +16,8 @@ CUSTOMERS = ("SSN long, FIRST_NAME string, MIDDLE_NAME string, LAST_NAME string,
 
 T = dt.datetime(2024, 1, 2, 9, 0, 0)
 
+# Customers and change requests below are made up for the tests.
+
 
 def cust(ssn, city="Town"):
     return (ssn, "Ann", None, "Lee", "4000000000000001", "1,Elm St", city, "NY", "United States", "10001",
@@ -65,6 +67,7 @@ def test_two_customers_claiming_one_new_ssn_are_both_refused(spark):
 
 
 def test_feed_lines_typed_by_json_kind(spark):
+    # Made up for the test: valid, mistyped, truncated, empty and non-JSON feed lines.
     lines = spark.createDataFrame([
         ("f1", 1, '{"TRANSACTION_ID":1,"CUST_SSN":100000001,"CREDIT_CARD_NO":"4000000000000001","BRANCH_CODE":2,'
                   '"TRANSACTION_TYPE":"Gas","TRANSACTION_VALUE":12.5,"DAY":3,"MONTH":"02","YEAR":2024,"EXTRA":true}'),
@@ -87,6 +90,7 @@ def test_feed_lines_typed_by_json_kind(spark):
 
 
 def test_payload_bodies(spark):
+    # Made up for the test: API responses with good, truncated and error bodies.
     at = dt.datetime(2024, 2, 1, 0, 0, 0)
     body = ('[{"Application_ID":"LQ1","Income":"5000","Loan_Amount":12.5,"Gender":"Male","Credit_History":1},'
             '{"Application_ID":"LQ2","Income":"5k","Gender":1,"Extra":"x"}, 7]')
