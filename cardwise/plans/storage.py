@@ -47,8 +47,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_fingerprint(spark: SparkSession, frames: Sequence[DataFrame]) -> str:
-    """A digest of the files behind the given DataFrames: path, length and modification time."""
-    entries = []
+    """A digest of the files behind the given DataFrames (path, length, modification time).
+
+    The package version is part of the digest, so outputs written by an
+    earlier version of the code are not taken for current ones.
+    """
+    from cardwise import __version__
+    entries = [f"cardwise {__version__}"]
     for df in frames:
         for f in sorted(df.inputFiles()):
             fs, p = _fs(spark, f)

@@ -37,7 +37,9 @@ class StreamJob:
     def __init__(self, spark: SparkSession, folder: str, job: str):
         self.spark = spark
         self.folder = folder
-        self.base = stable_folder(spark, "streams", folder, job)
+        from cardwise import __version__
+        # Logs of another code version are kept apart, since their row layout may differ.
+        self.base = stable_folder(spark, "streams", folder, job, __version__)
         self.checkpoint = f"{self.base}/checkpoint"
 
     def log(self, name: str) -> BatchLog:
