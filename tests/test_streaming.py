@@ -131,3 +131,9 @@ def test_stored_warehouse_reopens_for_reports(spark, sf0001):
     assert {name: df.count() for name, df in stored.items()} == counts
     again = {r.table_name: r.row_count for r in warehouse.load_warehouse(spark, sf0001).collect()}
     assert again == counts
+
+
+def test_customer_snapshot_refuses_to_overwrite_its_source(spark, sf0001):
+    from cardwise.plans import warehouse
+    with pytest.raises(ValueError):
+        warehouse.apply_customer_changes(spark, sf0001, source_table="customer", target_table="customer")
