@@ -96,3 +96,20 @@ def test_approval_model_beats_the_bar_on_held_out_applications(spark, sf001):
     assert scored.count() == loans.select("Application_ID").distinct().count()
     assert scored.where((F.col("probability_y") < 0) | (F.col("probability_y") > 1)).count() == 0
     assert scored.where(F.col("predicted_status") != F.when(F.col("probability_y") >= 0.5, "Y").otherwise("N")).count() == 0
+
+
+def test_scoring_stream_equals_batch_scoring_of_ingested_applications(spark, sf0001):
+    from pyspark.ml.functions import vector_to_array
+
+    from cardwise.plans import models
+    from cardwise.sources import payloads
+    streamed = {r.Application_ID: (r.probability_y, r.predicted_status)
+                for r in models.loan_eligibility_scoring(spark, sf0001).collect()}
+    model, _ = models.train_approval_model(spark, sf0001)
+    ingested = payloads.ingest_loans(read_table(spark, sf0001, "loan_payloads"))
+    scored = model.transform(M.prepare_features(ingested))
+    batch = {r.Application_ID: r.p for r in scored.select("Application_ID", vector_to_array("probability")[1].alias("p")).collect()}
+    assert set(streamed) == set(batch)
+    for app, (p, status) in streamed.items():
+        assert math.isclose(p, batch[app], rel_tol=1e-9)
+        assert status == ("Y" if p >= 0.5 else "N")
