@@ -201,6 +201,10 @@ def bill_running_balance(credit: DataFrame) -> DataFrame:
     bill = ["CREDIT_CARD_NO", "_bill_month"]
     sort_key = bill + ["TIMEID", "TRANSACTION_ID"]
     spread = lines.repartitionByRange(*sort_key).withColumn("_piece", F.spark_partition_id())
+    # Keep each piece whole and alone: ranges of the piece number place about one piece per
+    # partition (hashing would stack several pieces of a hot bill in one task), and this
+    # partitioning already clusters the rows as the window below needs.
+    spread = spread.repartitionByRange("_piece")
     piece = bill + ["_piece"]
     local_w = Window.partitionBy(*piece).orderBy("TIMEID", "TRANSACTION_ID")
     running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

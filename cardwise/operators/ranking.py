@@ -40,6 +40,8 @@ def next_in_group(df: DataFrame, group: Sequence[str], order: str, out: str) ->
     piece from a table with at most a few rows per partition.
     """
     spread = df.repartitionByRange(*group, order).withColumn("_piece", F.spark_partition_id())
+    # About one piece per partition, already clustered as the window needs (see bill_running_balance).
+    spread = spread.repartitionByRange("_piece")
     piece_w = Window.partitionBy(*group, "_piece").orderBy(order)
     local = spread.withColumn(out, F.lead(order).over(piece_w))
     firsts = local.groupBy(*group, "_piece").agg(F.min(order).alias("_first"))
