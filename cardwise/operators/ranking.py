@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    row_key: Sequence[str], buckets: int = 32, rank_col: str = "rank") -> DataFrame:
+                    row_key: Sequence[str], buckets: int = 256, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by ``order``; ``order`` must be a total order."""
     salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*row_key), F.lit(buckets)))
     local = Window.partitionBy(*group, "_bucket").orderBy(*order)
