@@ -40,13 +40,15 @@ def loan_approval_model(spark: SparkSession, folder: str, seed: int = 7) -> Data
 
 
 def loan_eligibility_scoring(spark: SparkSession, folder: str, seed: int = 7,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, compact_every: int = 16,
+                             trigger_every: str | None = None) -> DataFrame:
     """Score the applications arriving from the loan API with the saved model.
 
     The API responses are read as a stream; every successful response's
     applications are parsed and scored in the micro-batch and appended to a
     score log exactly once.  Returns the latest score of every application
-    seen so far, with the call it came from.
+    seen so far, with the call it came from.  With ``trigger_every`` the
+    stream keeps running and scores responses as they are stored.
     """
     model, _ = train_approval_model(spark, folder, seed)
     job = StreamJob(spark, folder, "loan_scoring")
@@ -63,7 +65,8 @@ def loan_eligibility_scoring(spark: SparkSession, folder: str, seed: int = 7,
         scores.append(batch_id, scored.select(
             "Application_ID", "url", "fetched_at", "pos", p.alias("probability_y"),
             F.when(p >= 0.5, F.lit("Y")).otherwise(F.lit("N")).alias("predicted_status")))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            scores.compact()
 
-    job.run(stream_table(spark, folder, "loan_payloads", max_files_per_trigger), score_batch)
-    scores.compact(16)
+    job.run(stream_table(spark, folder, "loan_payloads", max_files_per_trigger), score_batch, trigger_every)
     return scores.read().select("Application_ID", "url", "fetched_at", "probability_y", "predicted_status")

@@ -16,6 +16,12 @@ on how the input was split into batches or how often the job was stopped
 and started.  Every ``compact_every`` batches the log is folded into a
 snapshot, so reading the current result costs the snapshot plus the newer
 batches, not the whole history.
+
+By default a job processes the files that have arrived and stops (for a
+scheduler) and returns the result.  With ``trigger_every`` it keeps running
+with a processing-time trigger; the current result is then read at any time
+with the job's reader (``current_credit``, ``feed_staging``,
+``current_customers``...), which lists the committed batches when called.
 """
 
 from __future__ import annotations
@@ -39,6 +45,13 @@ LATE_AFTER_DAYS = 3
 COMPACT_EVERY = 16
 
 
+def _fold_every(compact_every: int, batch_id: int, *logs) -> None:
+    """Fold the logs into new snapshots after every ``compact_every`` batches (idempotent on replay)."""
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        for log in logs:
+            log.compact()
+
+
 def _distinct_on(*keys: str):
     return lambda df: df.dropDuplicates(list(keys))
 
@@ -54,7 +67,8 @@ def _feed_logs(spark: SparkSession, folder: str):
 
 
 def stream_txn_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                    compact_every: int = COMPACT_EVERY) -> DataFrame:
+                    compact_every: int = COMPACT_EVERY,
+                    trigger_every: str | None = None) -> DataFrame:
     """Load feed lines as they arrive: typed rows to a staging table, bad lines to quarantine."""
     job, staging, quarantine = _feed_logs(spark, folder)
 
@@ -62,10 +76,9 @@ def stream_txn_feed(spark: SparkSession, folder: str, max_files_per_trigger: int
         rows, bad = feed.split_feed(batch)
         quarantine.append(batch_id, bad)
         staging.append(batch_id, rows)
+        _fold_every(compact_every, batch_id, staging, quarantine)
 
-    job.run(stream_table(spark, folder, "txn_feed_lines", max_files_per_trigger), write_batch)
-    staging.compact(compact_every)
-    quarantine.compact(compact_every)
+    job.run(stream_table(spark, folder, "txn_feed_lines", max_files_per_trigger), write_batch, trigger_every)
     return staging.read()
 
 
@@ -92,15 +105,16 @@ def _upsert_log(spark: SparkSession, folder: str):
 
 
 def stream_txn_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                      compact_every: int = COMPACT_EVERY) -> DataFrame:
+                      compact_every: int = COMPACT_EVERY,
+                    trigger_every: str | None = None) -> DataFrame:
     """Keep the cleaned credit table current from the arriving transaction records."""
     job, changes = _upsert_log(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changes.append(batch_id, _latest_delivery(batch))
+        _fold_every(compact_every, batch_id, changes)
 
-    job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch)
-    changes.compact(compact_every)
+    job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch, trigger_every)
     return current_credit(spark, folder)
 
 
@@ -136,14 +150,14 @@ def _first_delivery_log(spark: SparkSession, folder: str, job_name: str):
 
 
 def _run_first_deliveries(spark: SparkSession, folder: str, job_name: str, max_files_per_trigger,
-                          compact_every: int) -> DataFrame:
+                          compact_every: int, trigger_every: str | None) -> DataFrame:
     job, log = _first_delivery_log(spark, folder, job_name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, _first_deliveries(batch))
+        _fold_every(compact_every, batch_id, log)
 
-    job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch)
-    log.compact(compact_every)
+    job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch, trigger_every)
     return log.read()
 
 
@@ -155,9 +169,11 @@ def _counted_and_late(first: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def stream_branch_daily_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                               compact_every: int = COMPACT_EVERY) -> DataFrame:
+                               compact_every: int = COMPACT_EVERY,
+                    trigger_every: str | None = None) -> DataFrame:
     """Daily transaction count and value per branch; late deliveries are dropped."""
-    first = _run_first_deliveries(spark, folder, "branch_daily_totals", max_files_per_trigger, compact_every)
+    first = _run_first_deliveries(spark, folder, "branch_daily_totals", max_files_per_trigger, compact_every,
+                                  trigger_every)
     counted, _ = _counted_and_late(first)
     return counted.groupBy("BRANCH_CODE", "TIMEID").agg(
         F.count(F.lit(1)).alias("txn_count"), exact_sum("TRANSACTION_VALUE").alias("total_value"))
@@ -171,9 +187,11 @@ def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_card_daily_alerts(spark: SparkSession, folder: str, limit=Decimal("2000.00"),
                              max_files_per_trigger: int | None = None,
-                             compact_every: int = COMPACT_EVERY) -> DataFrame:
+                             compact_every: int = COMPACT_EVERY,
+                    trigger_every: str | None = None) -> DataFrame:
     """One alert per card and day whose counted spending exceeds ``limit``."""
-    first = _run_first_deliveries(spark, folder, "card_daily_alerts", max_files_per_trigger, compact_every)
+    first = _run_first_deliveries(spark, folder, "card_daily_alerts", max_files_per_trigger, compact_every,
+                                  trigger_every)
     counted, _ = _counted_and_late(first)
     per_day = (counted.where(F.col("CREDIT_CARD_NO").isNotNull())
                       .groupBy("CREDIT_CARD_NO", "TIMEID")
@@ -189,15 +207,16 @@ def _request_log(spark: SparkSession, folder: str):
 
 
 def stream_customer_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                            compact_every: int = COMPACT_EVERY) -> DataFrame:
+                            compact_every: int = COMPACT_EVERY,
+                    trigger_every: str | None = None) -> DataFrame:
     """Apply change requests as they arrive; returns the current customer table."""
     job, requests = _request_log(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         requests.append(batch_id, batch.dropDuplicates(["seq"]))
+        _fold_every(compact_every, batch_id, requests)
 
-    job.run(stream_table(spark, folder, "cust_edits", max_files_per_trigger), write_batch)
-    requests.compact(compact_every)
+    job.run(stream_table(spark, folder, "cust_edits", max_files_per_trigger), write_batch, trigger_every)
     return current_customers(spark, folder)
 
 

@@ -40,6 +40,8 @@ class StreamJob:
         from cardwise import __version__
         # Logs of another code version are kept apart, since their row layout may differ.
         self.base = stable_folder(spark, "streams", folder, job, __version__)
+        # Unique among active queries: one per job and source folder.
+        self.name = f"cardwise_{job}_{self.base.rsplit('/', 1)[1][:8]}"
         self.checkpoint = f"{self.base}/checkpoint"
 
     def log(self, name: str) -> BatchLog:
@@ -50,11 +52,17 @@ class StreamJob:
         return CompactedLog(self.spark, f"{self.base}/{name}", schema, reduce)
 
     def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None],
-            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        """Start the stream; with ``available_now`` process what has arrived and stop."""
-        writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", self.checkpoint)
-        if available_now:
+            trigger_every: str | None = None) -> StreamingQuery:
+        """Start the stream.
+
+        Without ``trigger_every`` it processes what has arrived and stops;
+        with it (``"1 minute"``), it keeps running with that processing-time
+        trigger and the running query is returned (also in ``spark.streams.active``).
+        """
+        writer = (stream.writeStream.queryName(self.name).foreachBatch(write_batch)
+                        .option("checkpointLocation", self.checkpoint))
+        if trigger_every is None:
             query = writer.trigger(availableNow=True).start()
             query.awaitTermination()
             return query
-        return writer.trigger(processingTime=processing_time or "1 minute").start()
+        return writer.trigger(processingTime=trigger_every).start()

@@ -137,3 +137,19 @@ def test_customer_snapshot_refuses_to_overwrite_its_source(spark, sf0001):
     from cardwise.plans import warehouse
     with pytest.raises(ValueError):
         warehouse.apply_customer_changes(spark, sf0001, source_table="customer", target_table="customer")
+
+
+def test_continuous_mode_keeps_running_and_reaches_the_batch_result(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in STATIC:
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), folder)
+    _split(sf0001, folder, "card_txns", range(0, PIECES))
+    streams.stream_txn_upsert(spark, folder, max_files_per_trigger=1, compact_every=2, trigger_every="1 second")
+    query = [q for q in spark.streams.active if q.name.startswith("cardwise_txn_upsert_")][0]
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        sql = reference_queries()["stream_txn_upsert"]
+        assert_same_rows(streams.current_credit(spark, folder).collect(), duck(sf0001).execute(sql).fetchall())
+    finally:
+        query.stop()
