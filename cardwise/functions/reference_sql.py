@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from cardwise.operators.reference_sql import _mask, _title
+from cardwise.operators.reference_sql import mask_sql, title_case_sql
 
-TITLE_CASE = f"""SELECT SSN, LAST_UPDATED, FIRST_NAME, LAST_NAME, {_title('FIRST_NAME')} AS FIRST_NAME_TITLE,
-       {_title('LAST_NAME')} AS LAST_NAME_TITLE
+TITLE_CASE = f"""SELECT SSN, LAST_UPDATED, FIRST_NAME, LAST_NAME, {title_case_sql('FIRST_NAME')} AS FIRST_NAME_TITLE,
+       {title_case_sql('LAST_NAME')} AS LAST_NAME_TITLE
 FROM card_customers"""
 
 LOWER_CASE = "SELECT SSN, LAST_UPDATED, MIDDLE_NAME, lower(MIDDLE_NAME) AS MIDDLE_NAME_LOWER FROM card_customers"
@@ -13,7 +13,7 @@ LOWER_CASE = "SELECT SSN, LAST_UPDATED, MIDDLE_NAME, lower(MIDDLE_NAME) AS MIDDL
 FULL_ADDRESS = """SELECT SSN, LAST_UPDATED, APT_NO, STREET_NAME, concat_ws(',', APT_NO, STREET_NAME) AS FULL_STREET_ADDRESS
 FROM card_customers"""
 
-FORMAT_PHONE = f"SELECT BRANCH_CODE, BRANCH_PHONE, {_mask('BRANCH_PHONE')} AS BRANCH_PHONE_MASKED FROM bank_branches"
+FORMAT_PHONE = f"SELECT BRANCH_CODE, BRANCH_PHONE, {mask_sql('BRANCH_PHONE')} AS BRANCH_PHONE_MASKED FROM bank_branches"
 
 DEFAULT_ZIP = """SELECT BRANCH_CODE, BRANCH_ZIP,
        CASE WHEN BRANCH_ZIP IS NULL THEN '99999'

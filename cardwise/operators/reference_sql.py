@@ -15,11 +15,13 @@ from cardwise.functions.columns import TRANSACTION_TYPES
 from cardwise.operators.cleanse import CUSTOMER_COLUMNS
 
 
-def _mask(expr: str) -> str:
+def mask_sql(expr: str) -> str:
+    """SQL text masking a phone as ``(ddd)ddd-dddd``; NULL stays NULL (``||`` propagates it)."""
     return f"('(' || substr({expr}, 1, 3) || ')' || substr({expr}, 4, 3) || '-' || substr({expr}, 7, 4))"
 
 
-def _title(expr: str) -> str:
+def title_case_sql(expr: str) -> str:
+    """SQL text upper-casing the first letter of every space-separated word, the rest lower case."""
     return (f"array_to_string(list_transform(string_split(lower({expr}), ' '), "
             f"lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')")
 
@@ -55,11 +57,11 @@ HOME_CTE = """home AS (
 
 CUSTOMERS_CTE = LATEST_CUSTOMERS_CTE + ",\n" + HOME_CTE + f""",
 customers AS (
-    SELECT c.SSN, {_title('c.FIRST_NAME')} AS FIRST_NAME, lower(c.MIDDLE_NAME) AS MIDDLE_NAME,
-           {_title('c.LAST_NAME')} AS LAST_NAME, c.CREDIT_CARD_NO,
+    SELECT c.SSN, {title_case_sql('c.FIRST_NAME')} AS FIRST_NAME, lower(c.MIDDLE_NAME) AS MIDDLE_NAME,
+           {title_case_sql('c.LAST_NAME')} AS LAST_NAME, c.CREDIT_CARD_NO,
            concat_ws(',', c.APT_NO, c.STREET_NAME) AS FULL_STREET_ADDRESS,
            c.CUST_CITY, c.CUST_STATE, c.CUST_COUNTRY, c.CUST_ZIP,
-           {_mask(_SYNTHETIC)} AS CUST_PHONE, c.CUST_EMAIL, c.LAST_UPDATED
+           {mask_sql(_SYNTHETIC)} AS CUST_PHONE, c.CUST_EMAIL, c.LAST_UPDATED
     FROM latest_customers c LEFT JOIN home h ON c.CUST_STATE = h.BRANCH_STATE
 )"""
 
@@ -68,7 +70,7 @@ CLEAN_BRANCHES_CTE = f"""clean_branches AS (
            CASE WHEN BRANCH_ZIP IS NULL THEN '99999'
                 WHEN length(CAST(BRANCH_ZIP AS VARCHAR)) < 5 THEN lpad(CAST(BRANCH_ZIP AS VARCHAR), 5, '0')
                 ELSE CAST(BRANCH_ZIP AS VARCHAR) END AS BRANCH_ZIP,
-           {_mask('BRANCH_PHONE')} AS BRANCH_PHONE, LAST_UPDATED
+           {mask_sql('BRANCH_PHONE')} AS BRANCH_PHONE, LAST_UPDATED
     FROM bank_branches
 )"""
 
@@ -96,7 +98,7 @@ CLEAN_CUSTOMERS = f"WITH {CUSTOMERS_CTE} SELECT * FROM customers"
 DEDUP_BY_KEY = f"WITH {LATEST_CUSTOMERS_CTE} SELECT * FROM latest_customers"
 
 ENRICH_CUSTOMER_PHONE = f"""WITH {LATEST_CUSTOMERS_CTE}, {HOME_CTE}
-SELECT c.SSN, c.CUST_STATE, h.HOME_BRANCH_CODE, {_mask(_SYNTHETIC)} AS CUST_PHONE
+SELECT c.SSN, c.CUST_STATE, h.HOME_BRANCH_CODE, {mask_sql(_SYNTHETIC)} AS CUST_PHONE
 FROM latest_customers c LEFT JOIN home h ON c.CUST_STATE = h.BRANCH_STATE"""
 
 # ---------------------------------------------------------- menu reports

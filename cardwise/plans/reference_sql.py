@@ -8,9 +8,9 @@ extracts registered as views under their table names.
 from __future__ import annotations
 
 from cardwise.operators.reference_sql import APPLY_CUSTOMER_CHANGES, CREDIT_CTE, CUSTOMERS_CTE
-from cardwise.sources.reference_sql import INGEST_LOANS, SCAN_JSON, _ELEMENTS_CTE
+from cardwise.sources.reference_sql import INGEST_LOANS, SCAN_JSON, PAYLOAD_RECORDS_CTE
 
-LOAD_WAREHOUSE = f"""WITH {CUSTOMERS_CTE}, {CREDIT_CTE}, {_ELEMENTS_CTE},
+LOAD_WAREHOUSE = f"""WITH {CUSTOMERS_CTE}, {CREDIT_CTE}, {PAYLOAD_RECORDS_CTE},
 loan AS (SELECT Application_ID FROM records WHERE status_code BETWEEN 200 AND 299 AND Application_ID IS NOT NULL
          GROUP BY Application_ID)
 SELECT 'customer' AS table_name, CAST((SELECT count(*) FROM customers) AS BIGINT) AS row_count

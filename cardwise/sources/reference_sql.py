@@ -51,7 +51,7 @@ SELECT file_name, line_no,
        {_fields('line', FEED_TXN_SCHEMA)}
 FROM objects"""
 
-_ELEMENTS_CTE = """arrays AS (
+PAYLOAD_RECORDS_CTE = """arrays AS (
     SELECT url, fetched_at, status_code, body FROM loan_payloads
     WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
 elements AS (
@@ -64,9 +64,9 @@ records AS (
 
 _LOAN_COLS = ", ".join(f.name for f in LOAN_SCHEMA.fields)
 
-PARSE_JSON_RECORDS = f"WITH {_ELEMENTS_CTE}\nSELECT url, fetched_at, pos, {_LOAN_COLS} FROM records"
+PARSE_JSON_RECORDS = f"WITH {PAYLOAD_RECORDS_CTE}\nSELECT url, fetched_at, pos, {_LOAN_COLS} FROM records"
 
-INGEST_LOANS = f"""WITH {_ELEMENTS_CTE}
+INGEST_LOANS = f"""WITH {PAYLOAD_RECORDS_CTE}
 SELECT {_LOAN_COLS} FROM records
 WHERE status_code BETWEEN 200 AND 299 AND Application_ID IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY Application_ID ORDER BY fetched_at DESC, url DESC, pos DESC) = 1"""
