@@ -69,20 +69,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-class Extracts:
-    """Lazy access to the extracts in one folder: ``Extracts(spark, folder).card_txns``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
-
-
-
 def read_json_extract(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Read an extract delivered as JSON-lines files with its declared schema.
 
