@@ -131,6 +131,12 @@ def test_stored_warehouse_reopens_for_reports(spark, sf0001):
     assert {name: df.count() for name, df in stored.items()} == counts
     again = {r.table_name: r.row_count for r in warehouse.load_warehouse(spark, sf0001).collect()}
     assert again == counts
+    from cardwise.operators import analytics, reports
+    from cardwise.plans import jobs
+    on_store = reports.state_type_totals_all(stored["branch"], stored["credit"]).collect()
+    assert sorted(on_store) == sorted(jobs.state_type_totals_all(spark, sf0001).collect())
+    top = analytics.top_customers_by_state(stored["customer"], stored["credit"]).collect()
+    assert sorted(top) == sorted(jobs.top_customers_by_state(spark, sf0001).collect())
 
 
 def test_customer_snapshot_refuses_to_overwrite_its_source(spark, sf0001):
