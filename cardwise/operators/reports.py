@@ -29,6 +29,18 @@ def in_month(date_col: str | Column, year, month) -> Column:
     return (d >= F.lit(first)) & (d < F.lit(following))
 
 
+def month_of(df: DataFrame, year, month) -> Column:
+    """``in_month`` on ``TIMEID``, plus equality on ``year`` and ``month`` when the table has them.
+
+    On the credit table stored partitioned by year and month, the extra
+    equalities let Spark read only that month's folder.
+    """
+    cond = in_month("TIMEID", year, month)
+    if "year" in df.columns and "month" in df.columns:
+        cond = cond & (F.col("year") == F.lit(int(year))) & (F.col("month") == F.lit(int(month)))
+    return cond
+
+
 # ---------------------------------------------------- per-type breakdowns
 
 def type_breakdown_aggs(value: str = "TRANSACTION_VALUE") -> list[Column]:
@@ -73,7 +85,7 @@ def txns_by_zip_month(customers: DataFrame, credit: DataFrame, zip_code, year, m
     """One month's transactions of the customers living in a ZIP, newest first."""
     z = P.zip_code(zip_code)
     cust = customers.where(F.col("CUST_ZIP") == F.lit(z))
-    txn = credit.where(in_month("TIMEID", year, month))
+    txn = credit.where(month_of(credit, year, month))
     joined = cust.join(txn, cust["SSN"] == txn["CUST_SSN"], "inner")
     return (joined.select(*[cust[c] for c in CUSTOMER_COLUMNS if c != "SSN"],
                           *[txn[c] for c in ["TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE",
@@ -146,14 +158,14 @@ def customer_lookup(customers: DataFrame, ssn) -> DataFrame:
 def monthly_bill_lines(credit: DataFrame, card, year, month) -> DataFrame:
     """The lines of one card's bill for one calendar month, newest first."""
     c = P.card_number(card)
-    return (credit.where((F.col("CREDIT_CARD_NO") == F.lit(c)) & in_month("TIMEID", year, month))
+    return (credit.where((F.col("CREDIT_CARD_NO") == F.lit(c)) & month_of(credit, year, month))
                   .select(*CREDIT_COLUMNS).orderBy(*newest_first()))
 
 
 def monthly_bill_total(credit: DataFrame, card, year, month) -> DataFrame:
     """The exact total of that bill; one row, NULL when it has no amount."""
     c = P.card_number(card)
-    lines = credit.where((F.col("CREDIT_CARD_NO") == F.lit(c)) & in_month("TIMEID", year, month))
+    lines = credit.where((F.col("CREDIT_CARD_NO") == F.lit(c)) & month_of(credit, year, month))
     return lines.agg(exact_sum("TRANSACTION_VALUE").alias("total_value"))
 
 

@@ -87,6 +87,11 @@ def write_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def open_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored credit table partitioned by ``year`` and ``month`` (written by ``write_fact_by_month``)."""
+    return warehouse_store(spark, folder).read("credit_by_month")
+
+
 def merge_txn_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the daily feed into the credit table by ``TRANSACTION_ID``; later lines win.
 

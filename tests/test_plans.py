@@ -39,3 +39,14 @@ def test_no_python_in_batch_reports(spark, sf001):
                  "scan_json", "ingest_loans", "validate_formats"]:
         text = plan(getattr(jobs, name)(spark, sf001))
         assert "Python" not in text and "ArrowEval" not in text, name
+
+
+def test_month_reports_on_the_partitioned_fact_table_read_one_month(spark, sf001):
+    from cardwise.operators import reports
+    from cardwise.plans import warehouse
+    warehouse.write_fact_by_month(spark, sf001).collect()
+    fact = warehouse.open_fact_by_month(spark, sf001)
+    bill = reports.monthly_bill_lines(fact, "4000000000000017", 2021, 6)
+    text = plan(bill)
+    assert "PartitionFilters: [isnotnull(year" in text and "(year" in text and "= 2021)" in text
+    assert sorted(bill.collect()) == sorted(jobs.monthly_bill_lines(spark, sf001, "4000000000000017", 2021, 6).collect())
