@@ -46,3 +46,12 @@ def test_state_totals_cover_every_transaction_of_a_known_branch(spark, sf001):
     counted = totals.agg(F.sum("txn_count")).first()[0]
     known = credit.join(branches.select("BRANCH_CODE"), "BRANCH_CODE", "left_semi").count()
     assert counted == known
+
+
+def test_command_line_runs_a_job_with_parameters(spark, sf0001, tmp_path):
+    from cardwise.__main__ import main
+    out = str(tmp_path / "totals")
+    main(["state_type_totals", sf0001, "state=wa", "--output", out])
+    written = spark.read.parquet(out).collect()
+    from cardwise.plans import jobs
+    assert sorted(written) == sorted(jobs.state_type_totals(spark, sf0001, state="WA").collect())
