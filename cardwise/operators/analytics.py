@@ -61,8 +61,8 @@ def type_month_growth(credit: DataFrame) -> DataFrame:
                    .withColumn("total_value", F.coalesce("total", F.lit(0)).cast(MONEY)))
     w = Window.partitionBy("TRANSACTION_TYPE").orderBy("m")
     with_prev = filled.withColumn("prev_value", F.lag("total_value").over(w).cast(MONEY))
-    change = F.when(F.col("prev_value") != 0,
-                    ((F.col("total_value") - F.col("prev_value")) * 100 / F.col("prev_value")).cast("double"))
+    total, prev = F.col("total_value").cast("double"), F.col("prev_value").cast("double")
+    change = F.when(F.col("prev_value") != 0, (total - prev) * 100 / prev)
     return with_prev.select("TRANSACTION_TYPE", _year("m"), _month("m"), "total_value", "prev_value",
                             change.alias("change_pct"))
 
@@ -122,18 +122,23 @@ def customer_spend_profile(customers: DataFrame, credit: DataFrame) -> DataFrame
 def txn_outliers(credit: DataFrame, sigmas: float = 3.0, min_count: int = 5) -> DataFrame:
     """Transactions more than ``sigmas`` population standard deviations above the customer's mean.
 
-    Per-customer statistics are a grouped aggregation; joining them back is
-    an equi-join on ``CUST_SSN`` that adaptive execution splits when one
-    customer is hot.
+    Mean and deviation come from exact decimal sums (n, sum of values, sum of
+    squares) rounded to double once, so they do not depend on the order in
+    which partitions are combined.  Per-customer statistics are a grouped
+    aggregation; joining them back is an equi-join on ``CUST_SSN`` that
+    adaptive execution splits when one customer is hot.
     """
     valued = credit.where(F.col("TRANSACTION_VALUE").isNotNull())
-    v = F.col("TRANSACTION_VALUE").cast("double")
-    stats = (valued.groupBy("CUST_SSN")
-                   .agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("customer_mean"),
-                        F.stddev_pop(v).alias("customer_sd"))
-                   .where(F.col("n") >= min_count).drop("n"))
+    v = F.col("TRANSACTION_VALUE")
+    sums = (valued.groupBy("CUST_SSN")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("sx"), F.sum(v * v).alias("sxx"))
+                  .where(F.col("n") >= min_count))
+    n = F.col("n").cast("double")
+    spread = (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double") / (n * n)
+    stats = sums.select("CUST_SSN", (F.col("sx").cast("double") / n).alias("customer_mean"),
+                        F.sqrt(spread).alias("customer_sd"))
     joined = valued.join(stats, "CUST_SSN", "inner")
-    return (joined.where(v > F.col("customer_mean") + F.lit(sigmas) * F.col("customer_sd"))
+    return (joined.where(v.cast("double") > F.col("customer_mean") + F.lit(sigmas) * F.col("customer_sd"))
                   .select("TRANSACTION_ID", "CUST_SSN", "TRANSACTION_VALUE", "customer_mean", "customer_sd"))
 
 

@@ -302,9 +302,12 @@ FROM customers c LEFT JOIN per_type p ON p.CUST_SSN = c.SSN"""
 
 TXN_OUTLIERS = f"""WITH {CREDIT_CTE},
 v AS (SELECT * FROM credit WHERE TRANSACTION_VALUE IS NOT NULL),
-s AS (SELECT CUST_SSN, avg(CAST(TRANSACTION_VALUE AS DOUBLE)) AS customer_mean,
-             stddev_pop(CAST(TRANSACTION_VALUE AS DOUBLE)) AS customer_sd
-      FROM v GROUP BY CUST_SSN HAVING count(*) >= 5)
+sums AS (SELECT CUST_SSN, count(*) AS n, sum(TRANSACTION_VALUE) AS sx,
+                sum(TRANSACTION_VALUE * TRANSACTION_VALUE) AS sxx
+         FROM v GROUP BY CUST_SSN HAVING count(*) >= 5),
+s AS (SELECT CUST_SSN, CAST(sx AS DOUBLE) / CAST(n AS DOUBLE) AS customer_mean,
+             sqrt(CAST(n * sxx - sx * sx AS DOUBLE) / (CAST(n AS DOUBLE) * CAST(n AS DOUBLE))) AS customer_sd
+      FROM sums)
 SELECT v.TRANSACTION_ID, v.CUST_SSN, v.TRANSACTION_VALUE, s.customer_mean, s.customer_sd
 FROM v JOIN s ON v.CUST_SSN = s.CUST_SSN
 WHERE CAST(v.TRANSACTION_VALUE AS DOUBLE) > s.customer_mean + 3 * s.customer_sd"""
