@@ -50,3 +50,11 @@ def test_month_reports_on_the_partitioned_fact_table_read_one_month(spark, sf001
     text = plan(bill)
     assert "PartitionFilters: [isnotnull(year" in text and "(year" in text and "= 2021)" in text
     assert sorted(bill.collect()) == sorted(jobs.monthly_bill_lines(spark, sf001, "4000000000000017", 2021, 6).collect())
+
+
+def test_home_branch_lookup_is_broadcast_after_measuring_it(spark, sf001):
+    df = jobs.clean_customers(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
