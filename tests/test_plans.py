@@ -58,3 +58,10 @@ def test_home_branch_lookup_is_broadcast_after_measuring_it(spark, sf001):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final
     assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_running_balance_keeps_pieces_in_range_partitions(spark, sf001):
+    text = plan(jobs.bill_running_balance(spark, sf001))
+    assert "rangepartitioning(_piece" in text
+    # Only the small per-piece table is hashed (by bill); the bill lines never are.
+    assert not [line for line in text.splitlines() if "hashpartitioning(" in line and "_piece" in line]
