@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.numbering import table
 from cardwise.llm.packing import pack_documents
+from cardwise.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
+from cardwise.llm.personal_data import find_personal_data
+from cardwise.llm.repetition import repetition_report
+from cardwise.llm.secret_scan import BASE_KINDS as SECRET_KINDS
+from cardwise.llm.secret_scan import find_secrets
 from cardwise.llm.sharding import assign_shards
+from cardwise.llm.spans import count_kind, listed
 from cardwise.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from cardwise.session import work_root
 
@@ -33,3 +39,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
     return assign_shards(docs, "doc_id", shards=40).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def _span_digest(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
+    """Number of spans of each kind, a checksum of their places, and the places of all spans."""
+    base = F.filter(spans, lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *[count_kind(F.col(spans), k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col(spans)).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in all documents."""
+    return _span_digest(find_personal_data(table(spark, folder, "documents")), "personal", PERSONAL_KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of credentials in all documents."""
+    return _span_digest(find_secrets(table(spark, folder, "documents").select("doc_id", "text")), "secrets", SECRET_KINDS)
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition, length and symbol measures of all documents, and whether each is worth keeping."""
+    return repetition_report(table(spark, folder, "documents"))

@@ -68,10 +68,14 @@ class Words:
         self.start, self.end = cuts[::2], cuts[1::2]
         self.doc = np.searchsorted(bounds, self.start, "right") - 1
         self.first = np.searchsorted(self.start, bounds)
-        powers, inverses = _power_tables(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * powers[: len(data)], out=sums[1:])
-        self.hash = mixed((sums[self.end] - sums[self.start]) * inverses[self.start])
+        powers, self._inverses = _power_tables(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[self.data] * powers[: len(data)], out=self._sums[1:])
+        self.hash = self.span_hash(self.start, self.end)
+
+    def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from ``start`` to ``end``, wherever they stand."""
+        return mixed((self._sums[end] - self._sums[start]) * self._inverses[start])
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)

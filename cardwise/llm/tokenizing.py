@@ -34,14 +34,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaced = spaced
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
+        self.edged: dict[str, bytes] = {}  # parts with white space where a long gap may go on
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-        for x in ids:
-            yield flat[at: at + 4 * len(x)]
-            at += 4 * len(x)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        flat, at = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4").tobytes(), 0
+        for n in map(len, found):
+            yield flat[at: at + 4 * n]
+            at += 4 * n
 
     def _parts(self, text: str) -> list[str]:
         """Cut at spaces and before line feeds.
@@ -60,19 +61,29 @@ class Encoder:
             return part
         return part[:-1] if part[-1:] == " " else " " + part
 
+    def _joined(self, text: str, parts: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.known.__getitem__, parts))
+        except TypeError:  # a part that touches white space on another side
+            if self._LONG_GAP.search(text):
+                return next(self._encode([text]))
+            return b"".join([self.known[p] or self.edged.get(p, b"") for p in parts])
+
     def __call__(self, texts: list[str]) -> list[bytes]:
-        gaps = {i for i, t in enumerate(texts) if self.spaced and self._LONG_GAP.search(t)}
-        parts = [[] if i in gaps else self._parts(t) for i, t in enumerate(texts)]
-        if len(self.known) > REMEMBERED:
+        parts = [self._parts(t) for t in texts]
+        if len(self.known) + len(self.edged) > REMEMBERED:
             self.known.clear()
+            self.edged.clear()
         new = set().union(*parts)
         new.difference_update(self.known)
         words = list(new)
-        self.known.update(zip(words, self._encode([self._whole(p) for p in words])))
-        ids = [b"".join(map(self.known.__getitem__, p)) for p in parts]
-        for i in gaps:
-            ids[i] = next(self._encode([texts[i]]))
-        return ids
+        whole = [self._whole(p) for p in words]
+        self.known.update(zip(words, self._encode(whole)))
+        if self.spaced:
+            for part, w in zip(words, whole):
+                if w[1:].strip() != w[1:] or w[:1].isspace() and len(w) == 1:
+                    self.edged[part], self.known[part] = self.known[part], None
+        return [self._joined(t, p) for t, p in zip(texts, parts)]
 
 
 _encoders: dict[tuple[str, bool], Encoder] = {}
