@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwise.llm.ngram_join import ngram_components
 from cardwise.llm.numbering import table
 from cardwise.llm.packing import pack_documents
 from cardwise.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
@@ -61,3 +62,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition, length and symbol measures of all documents, and whether each is worth keeping."""
     return repetition_report(table(spark, folder, "documents"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents that share at least 85 % of their four-word shingles."""
+    return ngram_components(table(spark, folder, "documents"), n=4, percent=85)
