@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwise.llm.decontamination import find_leaks
+from cardwise.llm.language import identify, train
 from cardwise.llm.ngram_join import ngram_components
 from cardwise.llm.numbering import table
 from cardwise.llm.packing import pack_documents
@@ -67,3 +69,16 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of all documents that share at least 85 % of their four-word shingles."""
     return ngram_components(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and their similarity."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents, learned from four fifths of them; ``held_out`` marks the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train(docs.where(~F.col("held_out")))
+    return identify(docs, model, keep=("doc_id", "held_out"))
