@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwise.llm import quality
 from cardwise.llm.decontamination import find_leaks
 from cardwise.llm.language import identify, train
 from cardwise.llm.ngram_join import ngram_components
@@ -22,6 +23,9 @@ from cardwise.llm.spans import count_kind, listed
 from cardwise.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from cardwise.session import work_root
 
+#: A good document has good quality and is not toxic; one bad mark decides, a missing one leaves it open.
+GOOD = (F.col("quality") == 1) & (F.col("toxic") == 0)
+
 
 def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as byte-level token ids and read the files back: place, length and checksum of each document."""
@@ -82,3 +86,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = train(docs.where(~F.col("held_out")))
     return identify(docs, model, keep=("doc_id", "held_out"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of all documents, learned from the labelled ones, and whether each is kept."""
+    docs = table(spark, folder, "documents")
+    return quality.score(docs, quality.train(docs, table(spark, folder, "labels"), GOOD))
