@@ -24,7 +24,7 @@ from cardwise.llm.token_files import read_token_files, tokenizer_file, write_tok
 from cardwise.session import work_root
 
 #: A good document has good quality and is not toxic; one bad mark decides, a missing one leaves it open.
-GOOD = (F.col("quality") == 1) & (F.col("toxic") == 0)
+GOOD = "quality = 1 AND toxic = 0"
 
 
 def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,14 +176,14 @@ def _sample(docs: DataFrame, columns: list[Column], size: int) -> tuple[np.ndarr
     return style, sets, meta, rows["good"].to_numpy()
 
 
-def train(docs: DataFrame, labels: DataFrame, good: Column, id_column: str = "doc_id", text_column: str = "text",
+def train(docs: DataFrame, labels: DataFrame, good: str, id_column: str = "doc_id", text_column: str = "text",
           metadata: tuple[str, ...] = ("source", "lang", "n_chars"), sample: int = SAMPLE) -> QualityModel:
     """Fit both views by co-training on at most ``sample`` labelled and ``sample`` unlabelled documents.
 
-    ``good`` is a condition over ``labels``; where it is NULL the document
+    ``good`` is an SQL condition over ``labels``; where it is NULL the document
     counts as unlabelled.  Good and bad documents are both needed.
     """
-    labels = labels.select(F.col(id_column), good.cast("double").alias("__good")).where("__good is not null").dropDuplicates([id_column])
+    labels = labels.select(F.col(id_column), F.expr(good).cast("double").alias("__good")).where("__good is not null").dropDuplicates([id_column])
     columns = _view(docs, text_column, metadata)
     docs = docs.drop("__good")
     style, sets, meta, y = _sample(docs.join(labels, id_column), columns, sample)

@@ -56,9 +56,7 @@ class Words:
         self.bounds = bounds
         self.n_docs = len(bounds) - 1
         inside = ~_WHITE[data]
-        edge = np.empty(len(data) + 1, bool)
-        edge[1:-1] = inside[1:] != inside[:-1]
-        edge[:1], edge[-1:] = inside[:1], inside[-1:]
+        edge = np.diff(np.r_[False, inside, False].astype(np.int8)) != 0
         joined = bounds[1:-1]
         joined = joined[(joined > 0) & (joined < len(data))]
         joined = np.unique(joined[inside[joined] & inside[joined - 1]]) if len(joined) else joined

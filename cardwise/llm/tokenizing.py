@@ -7,14 +7,15 @@ another, and a word seen before needs no new merging.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 
-#: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+#: Words and parts of words whose ids a worker remembers; beyond that it starts anew.
+REMEMBERED = 1_000_000
 
 
 class Encoder:
@@ -25,6 +26,7 @@ class Encoder:
     text are ordinary text.
     """
 
+    _MARKS = '.,;:!?#*$%&|)]}"'
     #: White space that a byte-level tokenizer merges across our cuts.
     _LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -36,6 +38,7 @@ class Encoder:
         self.spaced = spaced
         self.known: dict[str, bytes | None] = {}
         self.edged: dict[str, bytes] = {}  # parts with white space where a long gap may go on
+        self.pieces: dict[str, bytes] = {}  # words without the marks behind them, and such marks
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -69,16 +72,35 @@ class Encoder:
                 return next(self._encode([text]))
             return b"".join([self.known[p] or self.edged.get(p, b"") for p in parts])
 
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words; marks behind a letter or digit are tokens of their own, so they are encoded apart."""
+        cut = []
+        for w in words:
+            stem = w.rstrip(self._MARKS)
+            stem = stem if stem[-1:].isalnum() and (self.spaced or stem[-1:].isascii()) else w
+            mark = w[len(stem):]
+            cut.append((stem.lower() if not self.spaced and stem.isascii() else stem, mark))
+        new = list({p for pair in cut for p in pair}.difference(self.pieces))
+        self.pieces.update(zip(new, self._encode(new)))
+        return (self.pieces[stem] + self.pieces[mark] for stem, mark in cut)
+
     def __call__(self, texts: list[str]) -> list[bytes]:
+        gc.disable()  # nothing here is circular, and there are many objects to look through
+        try:
+            return self._all_ids(texts)
+        finally:
+            gc.enable()
+
+    def _all_ids(self, texts: list[str]) -> list[bytes]:
         parts = [self._parts(t) for t in texts]
-        if len(self.known) + len(self.edged) > REMEMBERED:
-            self.known.clear()
-            self.edged.clear()
+        if len(self.known) + len(self.pieces) > REMEMBERED:
+            for ids in (self.known, self.edged, self.pieces):
+                ids.clear()
         new = set().union(*parts)
         new.difference_update(self.known)
         words = list(new)
         whole = [self._whole(p) for p in words]
-        self.known.update(zip(words, self._encode(whole)))
+        self.known.update(zip(words, self._word_ids(whole)))
         if self.spaced:
             for part, w in zip(words, whole):
                 if w[1:].strip() != w[1:] or w[:1].isspace() and len(w) == 1:
