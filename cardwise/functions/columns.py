@@ -74,12 +74,13 @@ def five_char_zip(c: str | Column, default: str = "99999") -> Column:
 
 def date_from_parts(year: str | Column, month: str | Column, day: str | Column) -> Column:
     """The calendar date of three integers; NULL when a part is NULL or the date does not exist."""
-    return F.try_to_date(F.concat_ws("-", col_of(year), col_of(month), col_of(day)), "yyyy-M-d")
+    four_digits = F.when(col_of(year).between(1, 9999), F.lpad(col_of(year).cast("string"), 4, "0"))
+    return F.try_to_date(F.concat(four_digits, F.lit("-"), col_of(month), F.lit("-"), col_of(day)), "yyyy-M-d")
 
 
 def money(c: str | Column) -> Column:
-    """An amount in dollars as an exact ``decimal(18,2)``, rounded half away from zero."""
-    return col_of(c).cast(MONEY)
+    """An amount in dollars as an exact ``decimal(18,2)``, rounded half away from zero; NULL if it does not fit."""
+    return col_of(c).try_cast(MONEY)
 
 
 def exact_sum(c: str | Column) -> Column:
@@ -98,10 +99,10 @@ def instant(c: str | Column) -> Column:
 
 
 def rounded_pct(part: str | Column, whole: str | Column) -> Column:
-    """``100 * part / whole`` as ``decimal(5,2)``, rounded half up; NULL when whole is 0."""
-    p = col_of(part).cast("decimal(38,0)")
-    w = col_of(whole).cast("decimal(38,0)")
-    return F.when(w == 0, F.lit(None)).otherwise(F.round(p * 100 / w, 2)).cast("decimal(5,2)")
+    """``100 * part / whole`` of two counts as ``decimal(5,2)``, rounded half up once; NULL when whole is 0."""
+    p, w = col_of(part).cast("bigint"), col_of(whole).cast("bigint")
+    hundredths = F.call_function("div", p * 20_000 + w, w * 2)
+    return F.when(w != 0, hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)")
 
 
 def ratio_pct(part: str | Column, whole: str | Column) -> Column:

@@ -8,10 +8,13 @@ or per branch so that the join handles aggregated rows, not the fact table.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import MONEY, TRANSACTION_TYPES, exact_sum, ratio_pct, sum_or_zero
+from cardwise.session import work_root
 from cardwise.operators.ranking import top_k_per_group
 from cardwise.operators.reports import explode_breakdown, merge_breakdowns, type_breakdown_aggs
 
@@ -124,10 +127,13 @@ def txn_outliers(credit: DataFrame, sigmas: float = 3.0, min_count: int = 5) ->
 
     Mean and deviation come from exact decimal sums (n, sum of values, sum of
     squares) rounded to double once, so they do not depend on the order in
-    which partitions are combined.  Per-customer statistics are a grouped
+    which partitions are combined.  The limit itself is compared in whole
+    cents, without roots or quotients, so a value that lies exactly on it is
+    not reported; only amounts too large for that are compared as doubles.  Per-customer statistics are a grouped
     aggregation; joining them back is an equi-join on ``CUST_SSN`` that
     adaptive execution splits when one customer is hot.
     """
+    whole = "decimal(38,0)"
     valued = credit.where(F.col("TRANSACTION_VALUE").isNotNull())
     v = F.col("TRANSACTION_VALUE")
     sums = (valued.groupBy("CUST_SSN")
@@ -135,10 +141,16 @@ def txn_outliers(credit: DataFrame, sigmas: float = 3.0, min_count: int = 5) ->
                   .where(F.col("n") >= min_count))
     n = F.col("n").cast("double")
     spread = (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double") / (n * n)
-    stats = sums.select("CUST_SSN", (F.col("sx").cast("double") / n).alias("customer_mean"),
+    stats = sums.select("CUST_SSN", "n", "sx", "sxx", (F.col("sx").cast("double") / n).alias("customer_mean"),
                         F.sqrt(spread).alias("customer_sd"))
     joined = valued.join(stats, "CUST_SSN", "inner")
-    return (joined.where(v.cast("double") > F.col("customer_mean") + F.lit(sigmas) * F.col("customer_sd"))
+    count, total, squares = F.col("n").cast(whole), (F.col("sx") * 100).cast(whole), (F.col("sxx") * 10_000).cast(whole)
+    above = count * (v * 100).cast(whole) - total
+    spread = F.try_subtract(F.try_multiply(count, squares), F.try_multiply(total, total))
+    factor = F.lit(Decimal(str(sigmas)) ** 2)
+    exact = (above > 0) & (F.try_multiply(above, above) > F.try_multiply(spread, factor))
+    rough = v.cast("double") > F.col("customer_mean") + F.lit(sigmas) * F.col("customer_sd")
+    return (joined.where(F.coalesce(exact, rough))
                   .select("TRANSACTION_ID", "CUST_SSN", "TRANSACTION_VALUE", "customer_mean", "customer_sd"))
 
 
@@ -199,13 +211,17 @@ def bill_running_balance(credit: DataFrame) -> DataFrame:
        same bill; only pieces of bills that span partitions get an offset,
        at most two per partition;
     3. add those offsets to the local positions and sums.
+
+    The pieces are written to the checkpoint folder before they are used
+    twice, since their sampled borders could differ if derived again.
     """
+    work_root(credit.sparkSession)
     lines = (credit.where(F.col("CREDIT_CARD_NO").isNotNull() & F.col("TIMEID").isNotNull())
                    .select("TRANSACTION_ID", "CREDIT_CARD_NO", "TIMEID", "TRANSACTION_VALUE",
                            F.trunc("TIMEID", "month").alias("_bill_month")))
     bill = ["CREDIT_CARD_NO", "_bill_month"]
     sort_key = bill + ["TIMEID", "TRANSACTION_ID"]
-    spread = lines.repartitionByRange(*sort_key).withColumn("_piece", F.spark_partition_id())
+    spread = lines.repartitionByRange(*sort_key).withColumn("_piece", F.spark_partition_id()).checkpoint()
     # Keep each piece whole and alone: ranges of the piece number place about one piece per
     # partition (hashing would stack several pieces of a hot bill in one task), and this
     # partitioning already clusters the rows as the window below needs.

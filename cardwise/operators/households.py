@@ -19,6 +19,8 @@ label (one small count per round).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,25 @@ def card_edges(customers: DataFrame, credit: DataFrame) -> DataFrame:
     return on_file.unionByName(used).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(SSN, label): the smallest SSN connected to each node through shared cards."""
+def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(SSN, label): the smallest SSN connected to each node through shared cards.
+
+    Runs until no label changes; ``max_rounds`` raises an error instead of
+    going on for longer.
+    """
     labels = nodes.select("SSN", F.col("SSN").alias("label"))
-    for _ in range(max_rounds):
+    for done in count():
+        if done == max_rounds:
+            raise RuntimeError(f"households did not converge in {max_rounds} rounds")
         card_label = edges.join(labels, "SSN").groupBy("card").agg(F.min("label").alias("card_label"))
         via_cards = edges.join(card_label, "card").groupBy("SSN").agg(F.min("card_label").alias("via"))
         stepped = (labels.join(via_cards, "SSN", "left")
                          .select("SSN", F.least("label", F.coalesce("via", "label")).alias("label"),
                                  F.col("label").alias("_before")))
+        # Whoever leaves a label for a smaller one takes along the customer the label names,
+        # and with it all who point there.
+        left = stepped.where("label < _before").groupBy(F.col("_before").alias("SSN")).agg(F.min("label").alias("_new"))
+        stepped = stepped.join(left, "SSN", "left").withColumn("label", F.least("label", F.coalesce("_new", "label"))).drop("_new")
         # Pointer jumping: also take the label of one's label, which halves long chains each round.
         target = stepped.select(F.col("SSN").alias("_target"), F.col("label").alias("_target_label"))
         jumped = (stepped.join(target, F.col("label") == F.col("_target"), "left")
@@ -55,7 +67,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
         labels = updated.select("SSN", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"households did not converge in {max_rounds} rounds")
 
 
 def shared_card_households(customers: DataFrame, credit: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from cardwise.functions.columns import TRANSACTION_TYPES
 
@@ -155,11 +156,15 @@ def column_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
     Each row is unpivoted into (column, value-as-text) pairs and counted per
     pair, so all columns share two grouped aggregations instead of one
-    distinct count per column.
+    distinct count per column.  Instants count in microseconds, whatever the
+    session's time zone.
     """
+    def text(df: DataFrame, c: str) -> Column:
+        return (F.unix_micros(c) if df.schema[c].dataType == TimestampType() else F.col(c)).cast("string")
+
     parts = []
     for table_name, df in tables:
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), text(df, c).alias("value"))
                           for c in df.columns])
         parts.append(df.select(F.lit(table_name).alias("table_name"), F.inline(pairs)))
     cells = parts[0]

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwise.session import work_root
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     row_key: Sequence[str], buckets: int = 256, rank_col: str = "rank") -> DataFrame:
@@ -38,8 +40,13 @@ def next_in_group(df: DataFrame, group: Sequence[str], order: str, out: str) ->
     (group, order), the next value is found within each partition, and the
     last row of a group's piece takes the first value of the group's next
     piece from a table with at most a few rows per partition.
+
+    The numbered pieces are written once to the checkpoint folder: range
+    borders are sampled, so a plan that derived them twice could number the
+    same row differently.
     """
-    spread = df.repartitionByRange(*group, order).withColumn("_piece", F.spark_partition_id())
+    work_root(df.sparkSession)
+    spread = df.repartitionByRange(*group, order).withColumn("_piece", F.spark_partition_id()).checkpoint()
     # About one piece per partition, already clustered as the window needs (see bill_running_balance).
     spread = spread.repartitionByRange("_piece")
     piece_w = Window.partitionBy(*group, "_piece").orderBy(order)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwise.operators import model as M
 from cardwise.operators.cleanse import latest_by_key
-from cardwise.plans.storage import input_fingerprint, path_exists
+from cardwise.plans.storage import create_marker, input_fingerprint, list_children
 from cardwise.session import stable_folder
 from cardwise.sources import payloads
 from cardwise.sources.tables import read_table
@@ -25,10 +27,13 @@ def model_path(spark: SparkSession, folder: str, seed: int = 7) -> str:
 def train_approval_model(spark: SparkSession, folder: str, seed: int = 7) -> tuple[PipelineModel, float | None]:
     """Fit and save the model, or load the one already saved for the same input and seed."""
     path = model_path(spark, folder, seed)
-    if path_exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path), None
+    complete = [c for c in list_children(spark, path) if c.startswith("complete=")]
+    if complete:
+        return PipelineModel.load(f"{path}/{complete[0].removeprefix('complete=')}"), None
     model, _, auc = M.fit_approval_model(read_table(spark, folder, "loan_apps"), seed)
-    model.write().save(path)
+    name = uuid.uuid4().hex
+    model.write().save(f"{path}/{name}")
+    create_marker(spark, f"{path}/complete={name}")  # a save that was stopped halfway has none
     return model, auc
 
 

@@ -5,7 +5,8 @@ write always goes to a new version folder; Spark's file committer writes
 ``_SUCCESS`` only after every task has committed, and readers open the newest
 version that has it.  A reader therefore sees the old contents or the new
 ones, never a partial or empty table, and a write that fails or is stopped
-leaves the old version readable.
+leaves the old version readable.  When an earlier input comes back, its version
+is made current again by an empty file ``use=<stamp>~<version>``.
 
 A version may carry the fingerprint of the inputs it was computed from
 (paths, sizes and modification times of the input files).  Writing the same
@@ -20,6 +21,7 @@ the same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -46,6 +48,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def _listing(spark: SparkSession, path: str) -> str:
+    """Path, length and modification time of a file, or of everything directly in a folder, in one call."""
+    fs, p = _fs(spark, path)
+    entries = spark.sparkContext._jvm.scala.runtime.ScalaRunTime.stringOf(fs.listStatus(p))
+    return "\n".join("|".join(x) for x in sorted(re.findall(r"path=([^;]*);.*?length=(\d+);.*?modification_time=(\d+)", entries)))
+
+
 def input_fingerprint(spark: SparkSession, frames: Sequence[DataFrame]) -> str:
     """A digest of the files behind the given DataFrames (path, length, modification time).
 
@@ -55,10 +70,9 @@ def input_fingerprint(spark: SparkSession, frames: Sequence[DataFrame]) -> str:
     from cardwise import __version__
     entries = [f"cardwise {__version__}"]
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            fs, p = _fs(spark, f)
-            st = fs.getFileStatus(p)
-            entries.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+        files = df.inputFiles()
+        folders = {f.rpartition("/")[0] for f in files}
+        entries += [_listing(spark, p) for p in (files if len(files) == 1 else folders)]
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
@@ -79,8 +93,12 @@ class TableStore:
                 if v.startswith("v=") and path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
 
     def current_path(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return f"{self._table(name)}/{versions[-1]}" if versions else None
+        since = {v: v[len("v="):] for v in self.committed_versions(name)}
+        for mark in list_children(self.spark, self._table(name)):
+            stamp, _, version = mark.removeprefix("use=").partition("~")
+            if mark.startswith("use=") and version in since:
+                since[version] = max(since[version], stamp)
+        return f"{self._table(name)}/{max(since, key=since.get)}" if since else None
 
     def version_with(self, name: str, fingerprint: str) -> str | None:
         for v in reversed(self.committed_versions(name)):
@@ -98,6 +116,8 @@ class TableStore:
         if fingerprint is not None:
             existing = self.version_with(name, fingerprint)
             if existing is not None:
+                if existing != self.current_path(name):
+                    create_marker(self.spark, f"{self._table(name)}/use={int(time.time() * 1000):013d}~{existing.rpartition('/')[2]}")
                 return existing
         tag = fingerprint or uuid.uuid4().hex[:16]
         version = f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}-{tag}"
@@ -157,13 +177,13 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def committed_batches(self) -> list[tuple[int, str]]:
-        """(batch id, committed attempt folder) of every committed batch, in id order."""
+    def committed_batches(self, after: int = -1) -> list[tuple[int, str]]:
+        """(batch id, committed attempt folder) of every committed batch with an id above ``after``, in id order."""
         out = []
         for b in list_children(self.spark, self.root):
             if b.startswith("batch_"):
                 batch_id = int(b[len("batch_"):])
-                found = self._committed_attempt(batch_id)
+                found = self._committed_attempt(batch_id) if batch_id > after else None
                 if found is not None:
                     out.append((batch_id, found))
         return out
@@ -198,12 +218,12 @@ class CompactedLog:
 
     def pending(self) -> list[tuple[int, str]]:
         _, upto = self._snapshot()
-        return [(b, p) for b, p in self.batches.committed_batches() if b > upto]
+        return self.batches.committed_batches(after=upto)
 
     def read(self) -> DataFrame:
         """All rows so far, reduced."""
         path, upto = self._snapshot()
-        paths = ([path] if path else []) + [p for b, p in self.batches.committed_batches() if b > upto]
+        paths = ([path] if path else []) + [p for _, p in self.batches.committed_batches(after=upto)]
         if not paths:
             return self.reduce(self.spark.createDataFrame([], self.schema))
         return self.reduce(self.spark.read.schema(self.schema).parquet(*paths))

@@ -20,8 +20,17 @@ _DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def parse(text: str | Column) -> Column:
-    """JSON text as a VARIANT, NULL when it is not one complete JSON value."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """JSON text as a VARIANT, NULL when it is not one complete JSON value and nothing else.
+
+    The parser stops behind the first value, so the text is read as the first
+    element of an array whose second is the text's own hash: whatever follows
+    the value breaks the array or moves the hash.  An object that repeats a
+    key has no definite value and is NULL too.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:
