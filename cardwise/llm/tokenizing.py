@@ -96,9 +96,7 @@ class Encoder:
         if len(self.known) + len(self.pieces) > REMEMBERED:
             for ids in (self.known, self.edged, self.pieces):
                 ids.clear()
-        new = set().union(*parts)
-        new.difference_update(self.known)
-        words = list(new)
+        words = list(set().union(*parts).difference(self.known))
         whole = [self._whole(p) for p in words]
         self.known.update(zip(words, self._word_ids(whole)))
         if self.spaced:
