@@ -64,8 +64,8 @@ def fetch_urls(urls: DataFrame, timeout: float = 10.0, partitions: int | None =
     # The fetch code travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(int(partitions))
+    # An explicit number: adaptive execution would merge the few bytes of URLs into one partition.
+    distinct = distinct.repartition(int(partitions or 4 * urls.sparkSession.sparkContext.defaultParallelism))
     fetched = distinct.mapInPandas(_fetch_partitions(float(timeout)), FETCHED_SCHEMA)
     if materialise:
         from cardwise.session import work_root
