@@ -489,6 +489,31 @@ CHANGED_CUSTOMERS = (f"WITH {CUSTOMERS_CTE}, {_CLASSIFIED_CTE}\n" + _applied_sel
 EDIT_REJECTS = f"""WITH {CUSTOMERS_CTE}, {_CLASSIFIED_CTE}
 SELECT seq, SSN, column_name, reason FROM classified WHERE reason IS NOT NULL"""
 
+# ------------------------------------------------------- customers over time
+
+COHORT_RETENTION = f"""WITH {CREDIT_CTE},
+months AS (SELECT DISTINCT CUST_SSN, CAST(date_trunc('month', TIMEID) AS DATE) AS m FROM credit WHERE TIMEID IS NOT NULL),
+starts AS (SELECT CUST_SSN, min(m) AS c FROM months GROUP BY 1),
+sizes AS (SELECT c, count(*) AS n FROM starts GROUP BY 1)
+SELECT c AS cohort_month, CAST(datediff('month', c, m) AS INTEGER) AS months_since, CAST(n AS BIGINT) AS cohort_size,
+       CAST(count(*) AS BIGINT) AS active_customers, {_half_up_pct('count(*)', 'n')} AS retention_pct
+FROM months JOIN starts USING (CUST_SSN) JOIN sizes USING (c) GROUP BY c, m, n"""
+
+TXN_ADDRESS_AS_OF = f"""WITH {CREDIT_CTE},
+versions AS (SELECT *, timezone('UTC', TRY_CAST(LAST_UPDATED AS TIMESTAMPTZ)) AS valid_from FROM card_customers)
+SELECT t.TRANSACTION_ID, t.CUST_SSN, t.TIMEID, v.APT_NO, v.STREET_NAME, v.CUST_CITY, v.CUST_STATE, v.CUST_ZIP, v.valid_from
+FROM credit t LEFT JOIN versions v ON v.SSN = t.CUST_SSN AND CAST(v.valid_from AS DATE) <= t.TIMEID
+QUALIFY row_number() OVER (PARTITION BY t.TRANSACTION_ID ORDER BY v.valid_from DESC NULLS LAST, v.LAST_UPDATED DESC) = 1"""
+
+POSSIBLE_DUPLICATE_CUSTOMERS = f"""WITH {CUSTOMERS_CTE},
+named AS (SELECT SSN, lower(CUST_STATE) AS state,
+                 trim(regexp_replace(strip_accents(lower(concat_ws(' ', FIRST_NAME, LAST_NAME))),
+                                     '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g')) AS name
+          FROM customers)
+SELECT a.SSN AS ssn_a, b.SSN AS ssn_b, CAST(levenshtein(a.name, b.name) AS INTEGER) AS differences
+FROM named a JOIN named b ON a.state = b.state AND a.SSN < b.SSN
+WHERE a.name <> '' AND b.name <> '' AND levenshtein(a.name, b.name) <= 1"""
+
 # Query name -> SQL, for the reports of this package.
 REFERENCE_SQL = {
     "clean_branches": CLEAN_BRANCHES,
@@ -540,4 +565,7 @@ REFERENCE_SQL = {
     "idle_branches": IDLE_BRANCHES,
     "changed_customers": CHANGED_CUSTOMERS,
     "edit_rejects": EDIT_REJECTS,
+    "cohort_retention": COHORT_RETENTION,
+    "txn_address_as_of": TXN_ADDRESS_AS_OF,
+    "possible_duplicate_customers": POSSIBLE_DUPLICATE_CUSTOMERS,
 }

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardwise.functions import columns as C
 from cardwise.functions import params as P
-from cardwise.operators import analytics, approx, cleanse, households, loans, quality, reports, updates
+from cardwise.operators import analytics, approx, cleanse, customers as people, households, loans, quality, reports, updates
 from cardwise.sources import feed, http, payloads
 from cardwise.sources.tables import read_table
 
@@ -347,6 +347,18 @@ def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_file_audit(_t(spark, folder, "txn_feed_lines"))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return people.cohort_retention(credit(spark, folder))
+
+
+def txn_address_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return people.txn_address_as_of(_t(spark, folder, "card_txns"), _t(spark, folder, "card_customers"))
+
+
+def possible_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return people.possible_duplicate_customers(customers(spark, folder))
+
+
 # ---------------------------------------------------------- column rules
 # Each applies one cleaning rule to every row of its extract, showing the raw
 # value beside the result; useful to review a rule on the whole table.

@@ -7,7 +7,7 @@ extracts registered as views under their table names.
 
 from __future__ import annotations
 
-from cardwise.operators.reference_sql import APPLY_CUSTOMER_CHANGES, CREDIT_CTE, CUSTOMERS_CTE
+from cardwise.operators.reference_sql import APPLY_CUSTOMER_CHANGES, CREDIT_CTE, CUSTOMERS_CTE, MONTHLY_STATEMENTS
 from cardwise.sources.reference_sql import INGEST_LOANS, SCAN_JSON, PAYLOAD_RECORDS_CTE
 
 LOAD_WAREHOUSE = f"""WITH {CUSTOMERS_CTE}, {CREDIT_CTE}, {PAYLOAD_RECORDS_CTE},
@@ -65,6 +65,15 @@ reach(s, t) AS (SELECT s, t FROM links UNION SELECT r.s, l.t FROM reach r JOIN l
 groups AS (SELECT s AS SSN, min(t) AS household_id, count(DISTINCT t) AS household_size FROM reach GROUP BY s)
 SELECT SSN, household_id, CAST(household_size AS BIGINT) AS household_size FROM groups WHERE household_size >= 2"""
 
+BILL_RESTATEMENTS = f"""WITH old AS ({MONTHLY_STATEMENTS}), merged AS ({MERGE_TXN_DELTA}),
+new AS (SELECT CREDIT_CARD_NO, year(TIMEID) AS year, month(TIMEID) AS month, count(*) AS n, sum(TRANSACTION_VALUE) AS v
+        FROM merged WHERE CREDIT_CARD_NO IS NOT NULL AND TIMEID IS NOT NULL GROUP BY 1, 2, 3)
+SELECT CREDIT_CARD_NO, year, month, txn_count AS old_count, CAST(coalesce(n, 0) AS BIGINT) AS new_count,
+       total_value AS old_total, CAST(v AS DECIMAL(18,2)) AS new_total,
+       CAST(coalesce(v, 0) - coalesce(total_value, 0) AS DECIMAL(18,2)) AS adjustment
+FROM old LEFT JOIN new USING (CREDIT_CARD_NO, year, month)
+WHERE txn_count <> coalesce(n, 0) OR total_value IS DISTINCT FROM v"""
+
 # Query name -> SQL, for the warehouse jobs of this package.
 REFERENCE_SQL = {
     "load_warehouse": LOAD_WAREHOUSE,
@@ -73,5 +82,6 @@ REFERENCE_SQL = {
     "customer_history": CUSTOMER_HISTORY,
     "loan_table_refresh": LOAN_TABLE_REFRESH,
     "apply_customer_changes": APPLY_CUSTOMER_CHANGES,
+    "bill_restatements": BILL_RESTATEMENTS,
     "shared_card_households": SHARED_CARD_HOUSEHOLDS,
 }

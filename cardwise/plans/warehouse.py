@@ -9,9 +9,13 @@ is started again continues where it stopped.
 
 from __future__ import annotations
 
+import hmac
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwise.functions.columns import MONEY
+from cardwise.functions.masking import keyed_token
 from cardwise.operators import analytics, cleanse, loans, quality, updates
 from cardwise.plans.storage import TableStore, input_fingerprint
 from cardwise.session import stable_folder
@@ -142,6 +146,57 @@ def monthly_statements_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bill_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the feed, refresh the stored statements and return the earlier bills that changed.
+
+    The statements over the merged transactions become the current version of
+    the ``statements`` table.  On a rerun the earlier version is only read, so
+    readers of the table never see it come back.
+    """
+    store = warehouse_store(spark, folder)
+    before = store.version_with("statements", _fingerprint(spark, folder, ["card_txns"]))
+    old = spark.read.parquet(before) if before else monthly_statements_table(spark, folder)
+    refreshed = analytics.monthly_statements(merge_txn_delta(spark, folder))
+    path = store.write("statements", refreshed, fingerprint=_fingerprint(spark, folder, ["card_txns", "txn_feed_lines"]))
+    return changed_bills(old, spark.read.parquet(path))
+
+
+def changed_bills(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old bills whose line count or total differs in the new ones; a bill left without lines counts 0."""
+    bill = ["CREDIT_CARD_NO", "year", "month"]
+    both = (old.withColumnsRenamed({"txn_count": "old_count", "total_value": "old_total"})
+               .join(new.withColumnsRenamed({"txn_count": "new_count", "total_value": "new_total"}), bill, "left")
+               .withColumn("new_count", F.coalesce("new_count", F.lit(0))))
+    changed = (F.col("old_count") != F.col("new_count")) | ~F.col("old_total").eqNullSafe(F.col("new_total"))
+    adjustment = F.coalesce("new_total", F.lit(0)) - F.coalesce("old_total", F.lit(0))
+    return both.where(changed).select(*bill, "old_count", "new_count", "old_total", "new_total",
+                                      adjustment.cast(MONEY).alias("adjustment"))
+
+
+def export_masked_tables(spark: SparkSession, folder: str, secret: str) -> DataFrame:
+    """Write transactions and customers for analysts, with tokens for SSNs and card numbers; return the transactions.
+
+    The same secret gives the same tokens in every run, so exports of later
+    data join with earlier ones.  The customer table (``customers_masked``)
+    holds the two tokens and the home state only.
+    """
+    if not isinstance(secret, str) or not secret:
+        raise ValueError("the secret must be a non-empty text")
+    t = lambda n: read_table(spark, folder, n)
+    card = keyed_token("CREDIT_CARD_NO", secret).alias("card_token")
+    credit = cleanse.clean_transactions(t("card_txns")).select(
+        "TRANSACTION_ID", keyed_token("CUST_SSN", secret).alias("customer_token"), card,
+        "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID")
+    customers = cleanse.clean_customers(t("card_customers"), t("bank_branches")).select(
+        keyed_token("SSN", secret).alias("customer_token"), card, "CUST_STATE")
+    store = warehouse_store(spark, folder)
+    # Exports under another secret are other versions; the tag is keyed too, so it tells nothing about the secret.
+    inputs = _fingerprint(spark, folder, ["card_txns", "card_customers", "bank_branches"])
+    tag = hmac.digest(secret.encode(), f"export {inputs}".encode(), "sha256").hex()[:16]
+    store.write("customers_masked", customers, fingerprint=tag)
+    return spark.read.parquet(store.write("credit_masked", credit, fingerprint=tag))
+
+
 def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write reportable and quarantined transactions apart; return the quarantine list."""
     raw_c, raw_b = read_table(spark, folder, "card_customers"), read_table(spark, folder, "bank_branches")

@@ -89,6 +89,10 @@ QUERIES = {
     "format_phone": jobs.format_phone,
     "default_zip": jobs.default_zip,
     "date_from_parts": jobs.date_from_parts,
+    "cohort_retention": jobs.cohort_retention,
+    "txn_address_as_of": jobs.txn_address_as_of,
+    "possible_duplicate_customers": jobs.possible_duplicate_customers,
+    "bill_restatements": warehouse.bill_restatements,
 }
 
 SQL = reference_queries()
