@@ -32,6 +32,8 @@ TILE_ROWS = 20_000
 TILE_SHINGLES = 4_000_000
 #: Shingles that come last in the order, at most: those shared most often.
 COMMON_SHINGLES = 100_000
+#: Bytes of text among which shingles must recur to be counted as shared often.
+STRETCH_BYTES = 3_000_000
 _COMMON = np.uint64(1 << 63)
 
 
@@ -157,12 +159,21 @@ def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
 
     They only decide the order in which shingles are posted, never a result.
     """
+    def recurring(sets: list[np.ndarray]) -> pa.RecordBatch:
+        value, times = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(value[times > 2].view(np.int64)), pa.array(times[times > 2])], ["shingle", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for _, data, bounds in text_slices(batch.column(0), 3_000_000):
-                sets = shingle_sets(data, bounds, n, np.zeros(0, np.uint64))
-                value, times = np.unique(np.concatenate(sets), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value[times > 2].view(np.int64)), pa.array(times[times > 2])], ["shingle", "times"])
+            for _, data, bounds in text_slices(batch.column(0)):
+                held += shingle_sets(data, bounds, n, np.zeros(0, np.uint64))
+                size += len(data)
+                if size >= STRETCH_BYTES:
+                    yield recurring(held)
+                    held, size = [], 0
+        if held:
+            yield recurring(held)
 
     rows = (texts.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
             .orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow())
