@@ -16,6 +16,8 @@ import numpy as np
 
 #: Words and parts of words whose ids a worker remembers; beyond that it starts anew.
 REMEMBERED = 1_000_000
+#: Texts handed to the tokenizer at once; its results take far more memory than the ids.
+BATCH = 1_000
 
 
 class Encoder:
@@ -41,11 +43,12 @@ class Encoder:
         self.pieces: dict[str, bytes] = {}  # words without the marks behind them, and such marks
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        flat, at = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4").tobytes(), 0
-        for n in map(len, found):
-            yield flat[at: at + 4 * n]
-            at += 4 * n
+        for start in range(0, len(texts), BATCH):
+            found = self.tokenizer.encode_batch_fast(texts[start: start + BATCH], add_special_tokens=False)
+            flat, at = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4").tobytes(), 0
+            for n in map(len, found):
+                yield flat[at: at + 4 * n]
+                at += 4 * n
 
     def _parts(self, text: str) -> list[str]:
         """Cut at spaces and before line feeds.
