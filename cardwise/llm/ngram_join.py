@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm.graph import components
-from cardwise.llm.numbering import stored
+from cardwise.llm.numbering import broadcast_if_few, stored
 from cardwise.llm.text_batches import Words, mixed, text_slices
 
 #: Rows of one tile that are compared with each other; a larger tile is cut, and its parts count as linked until the exact step.
 TILE_ROWS = 20_000
 #: Shingles of one exact comparison; a larger group is compared part by part.
 TILE_SHINGLES = 4_000_000
+#: Shingles that are intersected with a set at once, to bound memory.
+COMPARED_SHINGLES = 500_000
 #: Shingles that come last in the order, at most: those shared most often.
 COMMON_SHINGLES = 100_000
 #: Bytes of text among which shingles must recur to be counted as shared often.
@@ -104,13 +106,18 @@ def near_by_sets(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndar
         found = by_bits(row, others)
         picked = others[found]
         if len(picked):
-            spans = sizes[picked]
-            at = np.repeat(starts[picked] - np.r_[0, np.cumsum(spans)[:-1]], spans) + np.arange(spans.sum())
-            mine, theirs = sets[row], flat[at]
-            shared = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
-            overlap = np.add.reduceat(shared, np.r_[0, np.cumsum(spans)[:-1]], dtype=np.int64)
-            found[found] = enough(overlap, sizes[row], spans, percent)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes[picked]) // COMPARED_SHINGLES)) + 1
+            overlap = np.concatenate([overlaps(sets[row], part) for part in np.split(picked, cuts)])
+            found[found] = enough(overlap, sizes[row], sizes[picked], percent)
         return found
+
+    def overlaps(mine: np.ndarray, picked: np.ndarray) -> np.ndarray:
+        spans = sizes[picked]
+        begins = np.r_[0, np.cumsum(spans)[:-1]]
+        theirs = flat[np.repeat(starts[picked] - begins, spans) + np.arange(spans.sum())]
+        shared = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+        return np.add.reduceat(shared, begins, dtype=np.int64)
+
     return near
 
 
@@ -202,7 +209,7 @@ def set_signatures(texts: DataFrame, n: int, percent: int, common: np.ndarray) -
 
 def bounded_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that join all documents whose overlap the bitmaps do not rule out."""
-    posted = sets.select("id", F.explode("first").alias("shingle")).repartition("shingle")
+    posted = sets.select("id", F.explode("first").alias("shingle")).where("shingle is not null").repartition("shingle")
     met = (posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1")
            .groupBy("n", "ids").agg(F.min("shingle").alias("shingle")).select("shingle"))  # one shingle for each set of documents
     band = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent)).cast("long")
@@ -241,7 +248,7 @@ def exact_links(texts: DataFrame, sizes: DataFrame, blocks: DataFrame, n: int, p
     parts = blocks.groupBy("component").agg(F.ceil(F.sum("size") / TILE_SHINGLES).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     meet = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: (F.least(k, own) * F.col("parts") + F.greatest(k, own)).cast("long"))
-    tiles = (texts.join(blocks.join(parts, "component"), "id").select("component", F.explode(meet).alias("tile"), "id", "text")
+    tiles = (texts.join(broadcast_if_few(blocks.join(parts, "component")), "id").select("component", F.explode(meet).alias("tile"), "id", "text")
              .repartition("component", "tile").sortWithinPartitions("component", "tile"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,4 +292,6 @@ def ngram_components(docs: DataFrame, id_column: str = "doc_id", text_column: st
 def keep_one_each(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """Documents without those that are nearly equal to one with a smaller id."""
     found = ngram_components(docs, id_column, **options)
-    return docs.join(found.where(F.col("component_id") == F.col(id_column)).select(id_column), id_column, "left_semi")
+    stays = F.bool_or(F.col("component_id") == F.col(id_column))
+    copies = stored(found.groupBy(id_column).agg(stays.alias("stays")).where("not stays").select(id_column), "copies")
+    return docs.join(broadcast_if_few(copies), id_column, "left_anti")

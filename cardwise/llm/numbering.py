@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from cardwise.session import work_root
 
+#: Rows of a few integers that every executor can hold, about 100 MB.
+BROADCAST_ROWS = 2_000_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it from there.
@@ -27,6 +30,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a table of a few numbers a row for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    Joined with whole texts, such a table then spares their shuffle; with more
+    rows Spark shuffles both sides.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def group_ranks(groups: np.ndarray) -> np.ndarray:
     """For each row, the number of earlier rows of the same group."""
     order = np.argsort(groups, kind="stable")
