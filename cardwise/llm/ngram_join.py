@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cardwise.llm.graph import components
 from cardwise.llm.numbering import broadcast_if_few, stored
 from cardwise.llm.text_batches import Words, mixed, text_slices
+from cardwise.llm.tokenizing import forget_encoders
 
 #: Rows of one tile that are compared with each other; a larger tile is cut, and its parts count as linked until the exact step.
 TILE_ROWS = 20_000
@@ -171,6 +172,7 @@ def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
         return pa.RecordBatch.from_arrays([pa.array(value[times > 2].view(np.int64)), pa.array(times[times > 2])], ["shingle", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         held, size = [], 0
         for batch in batches:
             for _, data, bounds in text_slices(batch.column(0)):
@@ -192,6 +194,7 @@ def set_signatures(texts: DataFrame, n: int, percent: int, common: np.ndarray) -
     shared = texts.sparkSession.sparkContext.broadcast(common)  # COMMON_SHINGLES numbers at most
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             for row, data, bounds in text_slices(batch.column(1)):
                 sets = shingle_sets(data, bounds, n, shared.value)
@@ -233,6 +236,7 @@ def bounded_links(sets: DataFrame, percent: int) -> DataFrame:
                         if len(group) > 1:
                             members = np.sort(ids[group])
                             yield np.full(len(members) - 1, members[0]), members[1:]
+        forget_encoders()
         return edge_batches(links())
 
     return tiles.mapInArrow(compare, "a long, b long")
@@ -263,6 +267,7 @@ def exact_links(texts: DataFrame, sizes: DataFrame, blocks: DataFrame, n: int, p
                     if len(group) > 1:
                         members = np.sort(ids[group])
                         yield np.full(len(members) - 1, members[0]), members[1:]
+        forget_encoders()
         return edge_batches(links())
 
     return tiles.mapInArrow(compare, "a long, b long")

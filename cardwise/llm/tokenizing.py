@@ -109,8 +109,13 @@ class Encoder:
 _encoders: dict[tuple[str, bool], Encoder] = {}
 
 
+def forget_encoders() -> None:
+    """Free what this Python worker keeps from earlier tasks that tokenized, for tasks that need much memory."""
+    _encoders.clear()
+
+
 def encoder(path: str, spaced: bool) -> Encoder:
-    """The worker's encoder for this file; it lives as long as the Python worker."""
+    """The worker's encoder for this file; it is kept for the worker's next tasks."""
     if (path, spaced) not in _encoders:
         import os
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
