@@ -108,7 +108,9 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     """Cut a string column into runs of at most ``limit`` bytes (one longer text stays whole).
 
     Yields the first row, the bytes and the offsets of each run; NULL is an empty text.
+    Memory of earlier batches, which Arrow would keep for later ones, is given back.
     """
+    pa.default_memory_pool().release_unused()
     column = column.fill_null("") if column.null_count else column
     if not len(column):
         return
