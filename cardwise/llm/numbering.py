@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,18 +49,23 @@ def group_ranks(groups: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def numbered(df: DataFrame, group: str, position: str) -> tuple[DataFrame, DataFrame]:
+def numbered(df: DataFrame, group: str, position: str, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None,
+             schema: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Add ``position``, from 0 without gaps within each value of the integer column ``group``.
 
     Every task counts its own rows; only the counts of each task and group are
     summed across tasks, so a group may hold any share of the rows.  Returns
     the rows and the group sizes (``group``, ``n_rows``).
+
+    With ``make``, the rows to number are those, of ``schema``, that it makes from
+    batches of ``df``; this takes one Python worker a task, where ``mapInArrow`` before this call takes two.
     """
-    schema = T.StructType([*df.schema.fields, T.StructField("__task", T.IntegerType()), T.StructField("__rank", T.LongType())])
+    fields = T.StructType.fromDDL(schema).fields if make else df.schema.fields
+    counted = T.StructType([*fields, T.StructField("__task", T.IntegerType()), T.StructField("__rank", T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in make(batches) if make else batches:
             groups = batch.column(names.index(group)).to_numpy(zero_copy_only=False)
             ranks = group_ranks(groups)
             for g, n in zip(*np.unique(groups, return_counts=True)):
@@ -70,8 +75,8 @@ def numbered(df: DataFrame, group: str, position: str) -> tuple[DataFrame, DataF
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.full(len(ranks), task, np.int32)), pa.array(ranks)], [*names, "__task", "__rank"])
 
-    names = df.columns
-    rows = stored(df.mapInArrow(count, schema), "numbered")
+    names = [f.name for f in fields]
+    rows = stored(df.mapInArrow(count, counted), "numbered")
     counts = rows.groupBy("__task", group).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("__task", group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))

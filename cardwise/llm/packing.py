@@ -9,7 +9,7 @@ piece then looks up its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,11 +114,10 @@ def best_fit(counts: dict[int, int], capacity: Capacity = Capacity(), weights: t
     return Places(*table.T, n_sequences=int(n_sequences))
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_column: str = "doc_id", text_column: str = "text",
-                 end_id: int = 0, spaced: bool = False) -> DataFrame:
-    """Cut every encoded text, end id included, into pieces of at most ``capacity`` tokens.
+def piece_cutter(tokenizer: str, capacity: int, end_id: int, spaced: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What cuts every encoded text, end id included, into pieces of at most ``capacity`` tokens.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
+    It takes batches of ids and texts and makes ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
     before it), ``length`` and ``ids_crc32``, by which a writer that encodes
     the text again can tell that it has the planned ids.
     """
@@ -133,7 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_column: str
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()))],
                                                  ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(cut, PIECES)
+    return cut
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), id_column: str = "doc_id",
@@ -144,8 +143,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
     an empty table needs no sequence.  Offsets leave no gap from 0 on.
     """
     longest = int(min(capacity.tokens, capacity.attention**0.5))
-    pieces = token_pieces(docs, tokenizer, longest, id_column, text_column, end_id, spaced)
-    ranked, sizes = numbered(pieces, "length", "rank")
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
+    ranked, sizes = numbered(texts, "length", "rank", piece_cutter(tokenizer, longest, end_id, spaced), PIECES)
     places = best_fit({r["length"]: r["n_rows"] for r in sizes.collect()}, capacity)  # one row a length
 
     @F.pandas_udf("sequence_id long, offset long")
