@@ -20,7 +20,7 @@ from cardwise.llm import quality
 from cardwise.llm.decontamination import find_leaks
 from cardwise.llm.jobs import GOOD
 from cardwise.llm.ngram_join import keep_one_each
-from cardwise.llm.numbering import stored, table
+from cardwise.llm.numbering import broadcast_if_few, stored, table
 from cardwise.llm.packing import pack_documents
 from cardwise.llm.personal_data import find_personal_data, redacted
 from cardwise.llm.token_files import tokenizer_file
@@ -44,10 +44,12 @@ def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every span of personal data replaced by its kind."""
-    found = find_personal_data(docs).where(F.size("personal") > 0)
-    text = F.when(F.col("personal").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("personal")))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    found = stored(find_personal_data(docs).where(F.size("personal") > 0), "personal")
+    ids = broadcast_if_few(found.select("doc_id").distinct())  # so that only texts with personal data are shuffled
+    changed = (docs.join(ids, "doc_id", "left_semi").join(found, "doc_id")
+               .withColumn("text", redacted(F.col("text"), F.col("personal"))).select(*docs.columns))
+    return (docs.join(ids, "doc_id", "left_anti").select(*docs.columns).unionByName(changed)
+            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
