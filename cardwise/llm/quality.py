@@ -158,18 +158,30 @@ def _view(docs: DataFrame, text_column: str, metadata: tuple[str, ...]) -> list[
 
 
 def _sample(docs: DataFrame, columns: list[Column], size: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """Both views and the labels of at most ``size`` documents, drawn by a hash of their text."""
+    """Both views and the labels of at most ``size`` documents, those with the smallest ``__draw``.
+
+    Rows that repeat a document count once, so that they neither crowd out
+    others nor cost the driver anything.
+    """
     def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # about as many as are drawn
         for batch in batches:
+            new = []
+            for d in batch.column(3).to_pylist():
+                new.append(d not in seen)
+                seen.add(d)
+            batch = batch.filter(pa.array(new, pa.bool_()))
             for row, data, bounds in text_slices(batch.column(0)):
                 style, sets = text_view(data, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([s.tobytes() for s in style], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                     batch.column(1).slice(row, len(sets)), batch.column(2).slice(row, len(sets))], ["style", "words", "meta", "good"])
+                     *[batch.column(i).slice(row, len(sets)) for i in (1, 2, 3)]], ["style", "words", "meta", "good", "draw"])
 
-    share = min(1.0, size / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64(columns[0]), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = (drawn.select(*columns, F.col("__good")).mapInArrow(view, "style binary, words binary, meta array<long>, good double").toArrow())
+    distinct = docs.agg(F.approx_count_distinct("__draw", 0.01)).first()[0]
+    share = min(1.0, 1.05 * size / max(distinct, 1))  # a little more than needed, since the count is estimated
+    drawn = docs.where(F.col("__draw") < int(share * (1 << 53)))
+    rows = (drawn.select(*columns, "__good", "__draw").mapInArrow(view, "style binary, words binary, meta array<long>, good double, draw long")
+            .dropDuplicates(["draw"]).orderBy("draw").limit(size).toArrow())
     style = np.array([np.frombuffer(b, float) for b in rows["style"].to_pylist()]).reshape(rows.num_rows, 5)
     sets = [np.frombuffer(b, np.uint32) for b in rows["words"].to_pylist()]
     meta = np.array(rows["meta"].to_pylist(), np.int64).reshape(rows.num_rows, -1)
@@ -185,7 +197,7 @@ def train(docs: DataFrame, labels: DataFrame, good: str, id_column: str = "doc_i
     """
     labels = labels.select(F.col(id_column), F.expr(good).cast("double").alias("__good")).where("__good is not null").dropDuplicates([id_column])
     columns = _view(docs, text_column, metadata)
-    docs = docs.drop("__good")
+    docs = docs.drop("__good").withColumn("__draw", F.shiftrightunsigned(F.xxhash64(id_column, *columns), 11))
     style, sets, meta, y = _sample(docs.join(labels, id_column), columns, sample)
     if len(set(y.tolist())) < 2:
         raise ValueError("labelled documents of both kinds are needed")
