@@ -193,14 +193,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
         return texts.mapInArrow(search, schema)
 
-    passes, held = [], []
+    found = None
+    for items in item_passes(benchmark, item_column, item_text_column):
+        found = one_pass(items) if found is None else found.unionByName(one_pass(items))
+    return found
+
+
+def item_passes(benchmark: DataFrame, item_column: str, item_text_column: str) -> Iterator[list[tuple]]:
+    """Ids and texts of all items, as many at once as one pass looks for; at least one list."""
+    held: list[tuple] = []
     for r in benchmark.where(F.col(item_text_column).isNotNull()).select(item_column, item_text_column).toLocalIterator():
-        held.append(tuple(r))
         if len(held) == ITEMS_PER_PASS:
-            passes.append(one_pass(held))
+            yield held
             held = []
-    passes.append(one_pass(held))
-    found = passes[0]
-    for p in passes[1:]:
-        found = found.unionByName(p)
-    return found
+        held.append(tuple(r))
+    yield held
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
+                  item_column: str = "item_id", item_text_column: str = "text", least: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` whose text holds no passage like a benchmark item; each row is judged by its own text."""
+    at = docs.columns.index(text_column)
+
+    def one_pass(rows: DataFrame, items: list) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(Benchmark.of([i for i, _ in items], [t for _, t in items]))  # ITEMS_PER_PASS items
+
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, data, bounds in text_slices(batch.column(at)):
+                    stays = np.ones(len(bounds) - 1, bool)
+                    stays[[d for d, _ in shared.value.search(data, bounds, least)]] = False
+                    yield batch.slice(row, len(stays)).filter(pa.array(stays))
+
+        return rows.mapInArrow(clean, docs.schema)
+
+    for items in item_passes(benchmark, item_column, item_text_column):
+        docs = one_pass(docs, items)
+    return docs

@@ -294,9 +294,21 @@ def ngram_components(docs: DataFrame, id_column: str = "doc_id", text_column: st
             .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "id").alias("component_id")))
 
 
-def keep_one_each(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """Documents without those that are nearly equal to one with a smaller id."""
-    found = ngram_components(docs, id_column, **options)
-    stays = F.bool_or(F.col("component_id") == F.col(id_column))
-    copies = stored(found.groupBy(id_column).agg(stays.alias("stays")).where("not stays").select(id_column), "copies")
-    return docs.join(broadcast_if_few(copies), id_column, "left_anti")
+def keep_one_each(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One row of each group of nearly equal documents: the one with the smallest id, NULL coming last.
+
+    Rows are told apart by id and text together, so an id may be missing or
+    stand for several texts.  Of rows that repeat both, one stays.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64(id_column, text_column))
+    found = ngram_components(keyed, "__key", text_column, **options).groupBy("__key").agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("times"))
+    ids = keyed.groupBy("__key").agg(F.min(id_column).alias("id"))
+    rows = stored(found.join(ids, "__key"), "near-groups")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "__key")).alias("first")).select("first.__key")
+    copies = stored(rows.join(first, "__key", "left_anti").select("__key"), "copies")
+    left = keyed.join(broadcast_if_few(copies), "__key", "left_anti")
+    repeated = rows.where("times > 1").join(first, "__key", "left_semi").select("__key")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_few(stored(repeated, "repeated"))  # so that only repeated texts are sorted
+        left = left.join(repeated, "__key", "left_anti").unionByName(left.join(repeated, "__key", "left_semi").dropDuplicates(["__key"]))
+    return left.select(*docs.columns)

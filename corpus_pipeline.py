@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm import quality
-from cardwise.llm.decontamination import find_leaks
+from cardwise.llm.decontamination import without_leaks
 from cardwise.llm.jobs import GOOD
 from cardwise.llm.ngram_join import keep_one_each
 from cardwise.llm.numbering import broadcast_if_few, stored, table
@@ -33,22 +33,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
+    """The document with the smallest id of each group that shares 80 % of its five-word shingles; of repeated rows, one."""
     return keep_one_each(spark, docs)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return docs.join(find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every span of personal data replaced by its kind."""
-    found = stored(find_personal_data(docs).where(F.size("personal") > 0), "personal")
-    ids = broadcast_if_few(found.select("doc_id").distinct())  # so that only texts with personal data are shuffled
-    changed = (docs.join(ids, "doc_id", "left_semi").join(found, "doc_id")
+    key = ["__hash", "__check"]  # equal texts hold the same personal data, whatever their ids
+    keyed = docs.withColumns({"__hash": F.xxhash64("text"), "__check": F.xxhash64(F.lit(1), "text")})
+    found = stored(find_personal_data(keyed, keep=tuple(key)).where(F.size("personal") > 0).dropDuplicates(key), "personal")
+    texts = broadcast_if_few(found.select(*key))  # so that only texts with personal data are shuffled
+    changed = (keyed.join(texts, key, "left_semi").join(found, key)
                .withColumn("text", redacted(F.col("text"), F.col("personal"))).select(*docs.columns))
-    return (docs.join(ids, "doc_id", "left_anti").select(*docs.columns).unionByName(changed)
+    return (keyed.join(texts, key, "left_anti").select(*docs.columns).unionByName(changed)
             .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)))
 
 
