@@ -112,10 +112,10 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", keep: tuple[s
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; of overlapping ones the first counts."""
+    """``text`` with every span replaced by its kind in angle brackets, also where one reaches beyond another that it overlaps."""
     def cut(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         step = F.struct(s["end"].alias("at"), F.concat(done["text"], gap, F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("text"))
-        return F.when(s["start"] >= done["at"], step).otherwise(done)
+        return F.when(s["end"] > done["at"], step).otherwise(done)
     done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut)
     return F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text)))
