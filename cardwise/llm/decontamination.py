@@ -1,7 +1,7 @@
 """Find passages of a benchmark inside documents, word edits included.
 
-Windows as long as the benchmark's items slide over every document, and each
-gets a 64-bit SimHash of its word pairs.  Fingerprints are compared in four
+Windows as long as the benchmark's short items, or as a stretch of its long ones,
+slide over every document, and each gets a 64-bit SimHash of its word pairs.  Fingerprints are compared in four
 blocks of 16 bits: two that differ in at most 11 bits agree in some block up to
 two bits, so tables of all values within two bits of an item's block find every
 fingerprint in that radius.  What they find is compared with the item by the
@@ -24,12 +24,13 @@ from cardwise.llm.text_batches import Words, text_slices
 
 SHINGLE_WORDS = 5
 RADIUS = 11
-#: Items that one pass over the documents looks for; more take more passes.
-ITEMS_PER_PASS = 20_000
-#: Window lengths grow by this factor; an item is found by its first and its last window.
+#: Windows of items that one pass over the documents looks for; more take more passes.
+WINDOWS_PER_PASS = 40_000
+#: Window lengths grow by this factor; a short item is found by its first and its last window.
 GROWTH = 1.25
-#: Longest window, since the bit counters hold one byte.
-LONGEST = 250
+#: Items of this many words or more are found by short windows along the whole item.  Single edits that leave it
+#: similar enough leave a stretch of 32 words or more untouched, and any such stretch holds one of these windows.
+LONG_ITEM, LONG_ITEM_WINDOW, STEP = 64, 22, 11
 
 _LANES = np.array([sum(((byte >> i) & 1) << (8 * i) for i in range(8)) for byte in range(256)], np.uint64)
 _HIGH = np.uint64(0x8080808080808080)
@@ -62,12 +63,15 @@ def fingerprints(sums: list[np.ndarray], start: np.ndarray, length: int) -> np.n
     return out
 
 
-def window_length(n_words: int) -> int:
-    """The longest window length that fits into an item."""
+def item_windows(n_words: int) -> tuple[int, list[int]]:
+    """Length and first words of the windows by which an item is found."""
     length = SHINGLE_WORDS
-    while (longer := max(length + 1, int(length * GROWTH))) <= min(n_words, LONGEST):
+    if n_words >= LONG_ITEM:
+        length = LONG_ITEM_WINDOW
+        return length, [*range(0, n_words - length, STEP), n_words - length]
+    while (longer := max(length + 1, int(length * GROWTH))) <= n_words:
         length = longer
-    return length
+    return length, sorted({0, n_words - length})
 
 
 @dataclass(frozen=True)
@@ -126,9 +130,9 @@ class Benchmark:
         known, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
         by_length: dict[int, list] = {}
         for i, w in enumerate(words):
-            length, sums = window_length(len(w.hash)), pair_sums(w)
-            for shift in {0, len(w.hash) - length}:
-                by_length.setdefault(length, []).append((i, shift, fingerprints(sums, np.array([shift]), length)[0]))
+            length, shifts = item_windows(len(w.hash))
+            prints = fingerprints(pair_sums(w), np.array(shifts), length)
+            by_length.setdefault(length, []).extend((i, shift, p) for shift, p in zip(shifts, prints))
         windows = [Windows.of(n, *(np.array(c) for c in zip(*rows))) for n, rows in sorted(by_length.items())]
         return cls(ids, np.array([len(w.hash) for w in words], np.int64), sets, windows, known, 1.0 / times)
 
@@ -150,6 +154,7 @@ class Benchmark:
         sums = pair_sums(words)
         at, grams = words.grams(SHINGLE_WORDS)
         best: dict[tuple[int, int], tuple[float, int]] = {}
+        compared: set[tuple[int, int, int]] = set()  # windows of one item often lead to the same place
         for w in self.windows:
             start = np.arange(len(words.hash) - w.length + 1)
             start = start[words.doc[start] == words.doc[start + w.length - 1]] if len(start) else start
@@ -157,6 +162,9 @@ class Benchmark:
             for position, e in zip(start[row].tolist(), entry.tolist()):
                 item, doc = int(w.item[e]), int(words.doc[position])
                 first = max(position - int(w.shift[e]), int(words.first[doc]))
+                if (doc, item, first) in compared:
+                    continue
+                compared.add((doc, item, first))
                 last = min(first + int(self.n_words[item]), int(words.first[doc + 1])) - SHINGLE_WORDS + 1
                 a, b = np.searchsorted(at, [first, last])
                 value = self.similarity(item, grams[a:b])
@@ -172,14 +180,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     One row for each document row and item, with the best place.  Items of
     fewer than five words, and NULL texts on either side, match nothing;
     repeated documents are reported each.  Benchmarks of any size are searched
-    in passes of a fixed number of items.
+    in passes of a bounded number of windows.
     """
     schema = T.StructType([docs.schema[id_column], T.StructField(item_column, benchmark.schema[item_column].dataType),
                            T.StructField("similarity", T.DoubleType()), T.StructField("first_word", T.LongType())])
     context, texts = docs.sparkSession.sparkContext, docs.where(F.col(text_column).isNotNull()).select(id_column, text_column)
 
     def one_pass(items: list) -> DataFrame:
-        shared = context.broadcast(Benchmark.of([i for i, _ in items], [t for _, t in items]))  # ITEMS_PER_PASS items
+        shared = context.broadcast(Benchmark.of([i for i, _ in items], [t for _, t in items]))  # WINDOWS_PER_PASS windows
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b, kind = shared.value, None
@@ -202,11 +210,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 def item_passes(benchmark: DataFrame, item_column: str, item_text_column: str) -> Iterator[list[tuple]]:
     """Ids and texts of all items, as many at once as one pass looks for; at least one list."""
     held: list[tuple] = []
+    windows = 0
     for r in benchmark.where(F.col(item_text_column).isNotNull()).select(item_column, item_text_column).toLocalIterator():
-        if len(held) == ITEMS_PER_PASS:
+        more = len(item_windows(len(r[1].split()))[1])
+        if held and windows + more > WINDOWS_PER_PASS:
             yield held
-            held = []
+            held, windows = [], 0
         held.append(tuple(r))
+        windows += more
     yield held
 
 
@@ -216,7 +227,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
     at = docs.columns.index(text_column)
 
     def one_pass(rows: DataFrame, items: list) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(Benchmark.of([i for i, _ in items], [t for _, t in items]))  # ITEMS_PER_PASS items
+        shared = docs.sparkSession.sparkContext.broadcast(Benchmark.of([i for i, _ in items], [t for _, t in items]))  # WINDOWS_PER_PASS windows
 
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
