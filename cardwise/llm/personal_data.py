@@ -63,6 +63,20 @@ def _context(text: Column, start: Column) -> Column:
     return F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s+$", 1))
 
 
+def _run_ends(text: Column, words: Column) -> Column:
+    """For each number-bearing word, where the groups that go on right behind it end, one space apart.
+
+    Punctuation at the end of a group ends the run.
+    """
+    def add(done: Column, s: Column) -> Column:
+        close = (s["end"] + 1 == done["start"]) & s["text"].rlike(r"[\p{L}\p{N})\]/-]$")
+        goes_on = F.when(close, F.substring(text, s["end"] + 1, F.lit(1)) == " ").otherwise(False)
+        end = F.when(goes_on, F.element_at(done["ends"], -1)).otherwise(s["end"])
+        return F.struct(s["start"].alias("start"), F.concat(done["ends"], F.array(end)).alias("ends"))
+    none = F.struct(F.lit(-1).alias("start"), F.expr("cast(array() as array<int>)").alias("ends"))
+    return F.reverse(F.aggregate(F.reverse(words), none, add)["ends"])
+
+
 def score_patterns(pairs: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, min_score: float = MIN_SCORE) -> DataFrame:
     """Patterns worth following, from rows of ``pattern``, ``word`` and ``seed`` (whether the word has a known format).
 
@@ -87,27 +101,35 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", keep: tuple[s
     """Spans of personal data in every whole text (``personal``), beside the columns ``keep``.
 
     Kinds are ``email``, ``ip``, ``card``, ``phone``, and ``context`` for what
-    only its surroundings give away; by start, then in this order.  NULL and
+    only its surroundings give away, with all number-bearing groups that follow; by start, then in this order.  NULL and
     empty texts have none.  Rows are kept one by one, repeated ones too.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     spans = docs.select(*keep, text.alias("__text"), format_spans(text).alias("__base"))
     words = F.when(F.col("__text").rlike("[0-9]"), find_spans(F.col("__text"), CONTEXT_KIND, NUMBERED_WORD)).otherwise(F.expr(NO_SPANS))
-    spans = spans.withColumn("__words", words)
-    placed = lambda s: F.struct(s.alias("span"), _context(F.col("__text"), s["start"]).alias("pattern"))
+    placed = lambda s, end: F.struct(s.alias("span"), _context(F.col("__text"), s["start"]).alias("pattern"), end.alias("end"))
     apart = lambda s: ~F.exists("__base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    spans = spans.withColumn("__words", words).withColumn("__words", F.filter("__words", apart))
     found = stored(spans.select(
-        *keep, F.monotonically_increasing_id().alias("__row"), "__base", F.transform("__base", placed).alias("__seeds"),
-        F.transform(F.filter("__words", apart), placed).alias("__others")), "personal")
+        *keep, F.monotonically_increasing_id().alias("__row"), "__base", F.transform("__base", lambda s: placed(s, s["end"])).alias("__seeds"),
+        F.zip_with("__words", _run_ends(F.col("__text"), F.col("__words")), placed).alias("__others")), "personal")
 
     def pairs(column: str, seed: bool) -> DataFrame:
         return found.select("__row", F.explode(column).alias("x")).select(
-            "__row", "x.pattern", "x.span", F.lower("x.span.text").alias("word"), F.lit(seed).alias("seed")).where("pattern != ''")
+            "__row", "x.pattern", "x.span", "x.end", F.lower("x.span.text").alias("word"), F.lit(seed).alias("seed")).where("pattern != ''")
 
     others = pairs("__others", False)
     good = score_patterns(pairs("__seeds", True).unionByName(others).select("pattern", "word", "seed"))
-    more = others.join(good, "pattern").groupBy("__row").agg(F.collect_list("span").alias("__more"))
-    personal = in_order(F.concat("__base", F.coalesce("__more", F.expr(NO_SPANS))), [*BASE_KINDS, CONTEXT_KIND])
+    more = (others.join(good, "pattern").groupBy("__row", "end").agg(F.min("span.start").alias("start"))
+            .groupBy("__row").agg(F.collect_list(F.struct("start", "end")).alias("__more")))
+
+    def whole(s: Column) -> Column:
+        groups = F.filter("__others", lambda o: (o["span"]["start"] >= s["start"]) & (o["span"]["end"] <= s["end"]))
+        text = F.array_join(F.transform(groups, lambda o: o["span"]["text"]), " ")
+        return F.struct(F.lit(CONTEXT_KIND).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), text.alias("text"))
+
+    context = F.coalesce(F.transform("__more", whole), F.expr(NO_SPANS))
+    personal = in_order(F.concat("__base", context), [*BASE_KINDS, CONTEXT_KIND])
     return found.join(more, "__row", "left").select(*keep, personal.alias("personal"))
 
 
