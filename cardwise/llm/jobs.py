@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm import quality
+from cardwise.llm.alignment import align_texts, weigh_links
+from cardwise.llm.byte_pairs import decode_tokens, encode_texts
 from cardwise.llm.decontamination import find_leaks
 from cardwise.llm.language import identify, train
 from cardwise.llm.ngram_join import ngram_components
-from cardwise.llm.numbering import table
+from cardwise.llm.numbering import stored, table
 from cardwise.llm.packing import pack_documents
 from cardwise.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
 from cardwise.llm.personal_data import find_personal_data
 from cardwise.llm.repetition import repetition_report
+from cardwise.llm.runs import find_runs
 from cardwise.llm.secret_scan import BASE_KINDS as SECRET_KINDS
 from cardwise.llm.secret_scan import find_secrets
 from cardwise.llm.sharding import assign_shards
@@ -92,3 +95,40 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of all documents, learned from the labelled ones, and whether each is kept."""
     docs = table(spark, folder, "documents")
     return quality.score(docs, quality.train(docs, table(spark, folder, "labels"), GOOD))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its most often repeated one, and checksums of all runs and of the text without repeats.
+
+    The greatest length for its period counts as most often repeated; of equals, the first.
+    """
+    def ahead(x: Column, y: Column) -> Column:
+        return x["length"] * y["period"] - y["length"] * x["period"]
+
+    found = find_runs(docs)
+    top = F.aggregate("runs", F.element_at("runs", 1), lambda best, r: F.when(ahead(r, best) > 0, r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    text = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.when(F.size("runs") > 0, top).alias("top"),
+                         F.sha2(text.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length div top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the byte-level and the SentencePiece tokens of all documents, and weigh their links by how many documents share them."""
+    aligned = align_texts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "links",
+                                    F.monotonically_increasing_id().alias("row")), "aligned")
+    whole = aligned.drop("links").join(weigh_links(aligned, "row"), "row", "left")
+    sums = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")]
+    return whole.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary and decode them again: number of tokens, checksums of ids and bytes."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = decode_tokens(encode_texts(table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
