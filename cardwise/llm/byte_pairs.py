@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardwise.llm.text_batches import text_slices
 
 #: Pieces whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 # Classes of code points.  Letters that a contraction may hold ('s 't 'm 'd 're 've 'll) are told apart.
 END, SPACE, WHITE, LETTER, NUMBER, MARK, APOSTROPHE, ONE, R_OR_V, E, L = range(11)
@@ -200,8 +200,11 @@ class BytePairs:
             known[piece] = pack(f"<{len(ids)}I", *ids)
         return list(map(known.__getitem__, pieces))
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: np.ndarray, ends: np.ndarray, first_byte: int = 0, last_byte: int | None = None) -> bytes:
+        """The bytes of the tokens that reach into a range of bytes; ``ends`` are where they end."""
+        low = int(np.searchsorted(ends, first_byte, "right"))
+        high = len(ids) if last_byte is None else int(np.searchsorted(ends, last_byte, "left")) + 1
+        return b"".join(map(self.tokens.__getitem__, ids[low:high].tolist()))
 
 
 _vocabularies: dict[str, BytePairs] = {}
@@ -233,50 +236,48 @@ def encoded_slice(pairs: BytePairs, data: np.ndarray, bounds: np.ndarray) -> lis
     return [b"".join(ids[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
-def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",), decode: bool = False) -> DataFrame:
     """Token ids of every whole text, beside the columns ``keep``.
 
-    ``ids`` are little-endian unsigned 32-bit integers; ``ends`` holds, in
-    unsigned 64-bit ones, the byte of the text's UTF-8 form at which each token
-    ends.  NULL and empty texts have no tokens; strings of special tokens are
+    ``ids`` are little-endian unsigned 32-bit integers; ``ends`` holds, in the
+    same form, the byte of the text's UTF-8 form at which each token ends.
+    NULL and empty texts have no tokens; strings of special tokens are
     ordinary text.  Rows are encoded one by one, repeated ones too.  ``ranks``
     is a file of base-64 tokens with their ranks, readable on every executor.
+
+    With ``decode`` the tokens are decoded again at once: ``decoded`` takes the
+    place of ``ends``, which spares a second pass over the corpus.
     """
     texts = docs.select(*keep, F.col(text_column).alias("__text"))
-    kept = texts.schema.fields[:-1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = vocabulary(ranks)
         for batch in batches:
             for row, data, bounds in text_slices(batch.column(batch.num_columns - 1)):
-                ids = encoded_slice(pairs, data, bounds)
-                ends = [np.cumsum(pairs.sizes[np.frombuffer(x, "<u4")]).astype("<u8").tobytes() for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [*[c.slice(row, len(ids)) for c in batch.columns[:-1]], pa.array(ids, pa.binary()), pa.array(ends, pa.binary())],
-                    [*batch.schema.names[:-1], "ids", "ends"])
+                found = encoded_slice(pairs, data, bounds)
+                tokens = [np.frombuffer(x, "<u4") for x in found]
+                ends = [np.cumsum(pairs.sizes[x]).astype("<u4") for x in tokens]
+                more = [pairs.decode(x, e) for x, e in zip(tokens, ends)] if decode else [e.tobytes() for e in ends]
+                yield pa.RecordBatch.from_arrays([*[c.slice(row, len(found)) for c in batch.columns[:-1]], pa.array(found, pa.binary()), pa.array(more, pa.binary())], names)
 
-    schema = texts.select(*[F.col(f"`{f.name}`") for f in kept], F.lit(b"").alias("ids"), F.lit(b"").alias("ends")).schema
-    return texts.mapInArrow(encode, schema)
+    out = docs.select(*keep, F.lit(b"").alias("ids"), F.lit(b"").alias("decoded" if decode else "ends"))
+    names = out.columns
+    return texts.mapInArrow(encode, out.schema)
 
 
 def decode_tokens(encoded: DataFrame, ranks: str, first_byte: int = 0, last_byte: int | None = None) -> DataFrame:
-    """Replace ``ids`` and ``ends`` of ``encode_texts`` by ``n_tokens``, ``ids`` and the ``decoded`` bytes.
+    """Replace ``ids`` and ``ends`` of ``encode_texts`` by the ``decoded`` bytes.
 
     With a range of bytes only the tokens that reach into it are decoded; the
     offsets lead to them without decoding what precedes.
     """
+    others = [c for c in encoded.columns if c not in ("ids", "ends")]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = vocabulary(ranks)
         for batch in batches:
-            others = [i for i, n in enumerate(batch.schema.names) if n not in ("ids", "ends")]
-            texts = []
-            for ids, ends in zip(batch.column("ids"), batch.column("ends")):
-                tokens, reach = np.frombuffer(ids.as_buffer(), "<u4"), np.frombuffer(ends.as_buffer(), "<u8")
-                low = int(np.searchsorted(reach, first_byte, "right"))
-                high = len(tokens) if last_byte is None else int(np.searchsorted(reach, last_byte, "left")) + 1
-                texts.append(pairs.decode(tokens[low:high]))
-            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in others], batch.column("ids"), pa.array(texts, pa.binary())],
-                                             [*[batch.schema.names[i] for i in others], "ids", "decoded"])
-
-    others = [f"`{c}`" for c in encoded.columns if c not in ("ids", "ends")]
-    return encoded.mapInArrow(decode, encoded.select(*others, "ids", F.lit(b"").alias("decoded")).schema)
+            tokens = ([np.frombuffer(x.as_buffer(), "<u4") for x in row] for row in zip(batch.column("ids"), batch.column("ends")))
+            texts = pa.array([pairs.decode(ids, ends, first_byte, last_byte) for ids, ends in tokens], pa.binary())
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], texts], [*others, "decoded"])
+
+    return encoded.mapInArrow(decode, encoded.select(*others, F.lit(b"").alias("decoded")).schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwise.llm import quality
 from cardwise.llm.alignment import align_texts, weigh_links
-from cardwise.llm.byte_pairs import decode_tokens, encode_texts
+from cardwise.llm.byte_pairs import encode_texts
 from cardwise.llm.decontamination import find_leaks
 from cardwise.llm.language import identify, train
 from cardwise.llm.ngram_join import ngram_components
@@ -128,7 +128,6 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with a byte-level vocabulary and decode them again: number of tokens, checksums of ids and bytes."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = decode_tokens(encode_texts(table(spark, folder, "documents"), ranks), ranks)
+    decoded = encode_texts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -136,9 +136,11 @@ def test_byte_pairs_match_the_library(spark):
     path = tokenizer_path("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=byte_pairs.BytePairs(path).ranks, special_tokens={})
     encoded = byte_pairs.encode_texts(documents(spark, rows), path)
-    got = byte_pairs.decode_tokens(encoded, path).collect()
+    got = byte_pairs.encode_texts(documents(spark, rows), path, decode=True).collect()
     assert sorted((r["doc_id"], bytes(r["ids"]), bytes(r["decoded"])) for r in got) == sorted(
         (i, np.array(library.encode_ordinary(t or ""), "<u4").tobytes(), (t or "").encode()) for i, t in rows)
+    again = byte_pairs.decode_tokens(encoded, path).collect()
+    assert sorted((r["doc_id"], bytes(r["decoded"])) for r in again) == sorted((i, (t or "").encode()) for i, t in rows)
 
 
 def test_a_range_of_bytes_is_decoded_from_its_tokens(spark):
