@@ -2,7 +2,7 @@
 
 Two sets with a Jaccard similarity of t or more share an element among the
 first few of each in any common order.  So every document is posted under its
-first shingles, those that many documents share coming last.  What meets under
+first shingles, those that many documents share coming last, the most shared ones behind all others.  What meets under
 one shingle forms tiles of neighbouring set sizes.  In a tile, bitmaps of the
 hashed sets are compared: bits that only one of them has count elements the
 other lacks, which bounds the overlap from above.  Groups joined by this bound
@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm.graph import components
@@ -27,7 +27,7 @@ from cardwise.llm.numbering import broadcast_if_few, stored
 from cardwise.llm.text_batches import Words, mixed, text_slices
 from cardwise.llm.tokenizing import forget_encoders
 
-#: Rows of one tile that are compared with each other; a larger tile is cut, and its parts count as linked until the exact step.
+#: Rows that are compared with each other at once; a larger tile is dealt into parts, and every two parts meet.
 TILE_ROWS = 20_000
 #: Shingles of one exact comparison; a larger group is compared part by part.
 TILE_SHINGLES = 4_000_000
@@ -38,15 +38,16 @@ COMMON_SHINGLES = 100_000
 #: Bytes of text among which shingles must recur to be counted as shared often.
 STRETCH_BYTES = 3_000_000
 _COMMON = np.uint64(1 << 63)
+NONE_COMMON = np.zeros((2, 0), np.uint64)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, n: int, common: np.ndarray) -> list[np.ndarray]:
-    """Sorted distinct shingles of each text; those in ``common`` get the top bit and so come last."""
+    """Sorted distinct shingles of each text; those in ``common`` (sorted shingles, their order) come last and in that order."""
     doc, value = Words(data, bounds, lower=True).shingles(n)
     value = value & ~_COMMON
-    if len(common):
-        at = np.minimum(np.searchsorted(common, value), len(common) - 1)
-        value = np.where(common[at] == value, value | _COMMON, value)
+    if common.size:
+        at = np.minimum(np.searchsorted(common[0], value), common.shape[1] - 1)
+        value = np.where(common[0, at] == value, common[1, at] | _COMMON, value)
     order = np.argsort(doc, kind="stable")
     cuts = np.searchsorted(doc[order], np.arange(len(bounds)))
     value = value[order]
@@ -122,11 +123,8 @@ def near_by_sets(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndar
     return near
 
 
-def key_runs(batches: Iterator[pa.RecordBatch], keys: int, most: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
-    """Rows with the same first ``keys`` integer columns, from sorted batches.
-
-    A run of over ``most`` rows comes in parts; the flag says that more of it follows.
-    """
+def key_runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Rows with the same first ``keys`` integer columns, from sorted batches."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
@@ -137,16 +135,12 @@ def key_runs(batches: Iterator[pa.RecordBatch], keys: int, most: int | None = No
         for a, b in zip(cuts[:-1], cuts[1:]):
             key = tuple(columns[:, a])
             if held and key != last:
-                yield pa.Table.from_batches(held), False
+                yield pa.Table.from_batches(held)
                 held = []
             last = key
-            while most and sum(h.num_rows for h in held) + b - a > most:
-                part = most - sum(h.num_rows for h in held)
-                yield pa.Table.from_batches([*held, batch.slice(a, part)]), True
-                held, a = [], a + part
             held.append(batch.slice(a, b - a))
     if held:
-        yield pa.Table.from_batches(held), False
+        yield pa.Table.from_batches(held)
 
 
 def edge_batches(edges: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +157,7 @@ def edge_batches(edges: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.
 
 
 def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
-    """Shingles that recur within stretches of the corpus, the most frequent up to a fixed number.
+    """Shingles that recur within stretches of the corpus, the most frequent up to a fixed number, and their order by frequency.
 
     They only decide the order in which shingles are posted, never a result.
     """
@@ -176,7 +170,7 @@ def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
         held, size = [], 0
         for batch in batches:
             for _, data, bounds in text_slices(batch.column(0)):
-                held += shingle_sets(data, bounds, n, np.zeros(0, np.uint64))
+                held += shingle_sets(data, bounds, n, NONE_COMMON)
                 size += len(data)
                 if size >= STRETCH_BYTES:
                     yield recurring(held)
@@ -186,7 +180,9 @@ def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
 
     rows = (texts.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
             .orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow())
-    return np.sort(rows.column(0).to_numpy().view(np.uint64))
+    found = rows.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return np.stack([found[order], (len(found) - order).astype(np.uint64)])
 
 
 def set_signatures(texts: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -210,24 +206,33 @@ def set_signatures(texts: DataFrame, n: int, percent: int, common: np.ndarray) -
     return texts.mapInArrow(sign, "id long, size long, sum1 long, sum2 long, first array<long>, bits binary")
 
 
+def _meetings(own: Column, parts: Column) -> Column:
+    """Numbers of the tiles to which a row of part ``own`` goes, so that every two of the ``parts`` meet in one."""
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda k: (F.least(k, own) * parts + F.greatest(k, own)).cast("long"))
+
+
 def bounded_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join all documents whose overlap the bitmaps do not rule out."""
-    posted = sets.select("id", F.explode("first").alias("shingle")).where("shingle is not null").repartition("shingle")
+    """Links that join all documents whose overlap the bitmaps do not rule out.
+
+    ``sets`` are different from each other, so that small ones have no links: a
+    set and another with one shingle more are not similar enough.
+    """
+    sets = sets.where(F.col("size") * (100 - percent) >= percent)
+    posted = sets.select("id", F.explode("first").alias("shingle")).repartition("shingle")
     met = (posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1")
-           .groupBy("n", "ids").agg(F.min("shingle").alias("shingle")).select("shingle"))  # one shingle for each set of documents
+           .groupBy("n", "ids").agg(F.min("shingle").alias("shingle"))  # one shingle for each set of documents
+           .select("shingle", F.when(F.col("n") > TILE_ROWS, F.ceil(2 * F.col("n") / TILE_ROWS)).otherwise(1).cast("int").alias("parts")))
     band = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent)).cast("long")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     tiles = (posted.join(met, "shingle").join(sets.select("id", "size", "bits"), "id")
-             .select("shingle", F.explode(F.array(band, band + 1)).alias("band"), "size", "id", "bits")
-             .repartition("shingle", "band").sortWithinPartitions("shingle", "band", "size"))
+             .select("shingle", F.explode(F.array(band, band + 1)).alias("band"), _meetings(own, F.col("parts")).alias("tiles"), "id", "size", "bits")
+             .select("shingle", "band", F.explode("tiles").alias("tile"), "id", "size", "bits")
+             .repartition("shingle", "band", "tile").sortWithinPartitions("shingle", "band", "tile"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            before = None
-            for tile, more in key_runs(batches, 2, TILE_ROWS):
+            for tile in key_runs(batches, 3):
                 ids, sizes = tile["id"].to_numpy(), tile["size"].to_numpy()
-                if before is not None:
-                    yield np.array([before]), ids[:1]
-                before = ids[-1] if more else None
                 if len(ids) > 1:
                     maps = [np.frombuffer(b, np.uint64) for b in tile["bits"].to_pylist()]
                     words = min(map(len, maps))
@@ -251,18 +256,16 @@ def exact_links(texts: DataFrame, sizes: DataFrame, blocks: DataFrame, n: int, p
     blocks = blocks.join(sizes.select("id", "size"), "id")
     parts = blocks.groupBy("component").agg(F.ceil(F.sum("size") / TILE_SHINGLES).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    meet = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: (F.least(k, own) * F.col("parts") + F.greatest(k, own)).cast("long"))
-    tiles = (texts.join(broadcast_if_few(blocks.join(parts, "component")), "id").select("component", F.explode(meet).alias("tile"), "id", "text")
+    tiles = (texts.join(broadcast_if_few(blocks.join(parts, "component")), "id").select("component", F.explode(_meetings(own, F.col("parts"))).alias("tile"), "id", "text")
              .repartition("component", "tile").sortWithinPartitions("component", "tile"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            none = np.zeros(0, np.uint64)
-            for block, _ in key_runs(batches, 2):
+            for block in key_runs(batches, 2):
                 ids = block["id"].to_numpy()
                 column = block["text"].combine_chunks()
                 column = column if isinstance(column, pa.Array) else column.chunk(0)
-                sets = [s for _, data, bounds in text_slices(column) for s in shingle_sets(data, bounds, n, none)]
+                sets = [s for _, data, bounds in text_slices(column) for s in shingle_sets(data, bounds, n, NONE_COMMON)]
                 for group in groups(len(ids), near_by_sets(sets, percent)):
                     if len(group) > 1:
                         members = np.sort(ids[group])
