@@ -100,7 +100,7 @@ class TokenPair:
     def __init__(self, tokenizer: str, model: str):
         import sentencepiece
 
-        self.encode_a = encoder(tokenizer, True)
+        self.encode_a = encoder(tokenizer, True, specials=False)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=model)
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # bytes that byte-level entries write as themselves
         rest = [b for b in range(256) if b not in set(printable)]

@@ -14,6 +14,28 @@ from pyspark.sql import functions as F
 SPAN = "struct<kind:string,start:int,end:int,text:string>"
 NO_SPANS = f"cast(array() as array<{SPAN}>)"
 
+#: Numbers whose running sums are made in one list.
+BLOCK = 256
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum of every number and those before it.
+
+    Appending to a list copies it, so sums are made in blocks, whose short lists are then shifted and joined.
+    """
+    def append(done: Column, x: Column) -> Column:
+        return F.struct((done["sum"] + x).alias("sum"), F.concat(done["sums"], F.array(done["sum"] + x)).alias("sums"))
+
+    def shift(done: Column, block: Column) -> Column:
+        return F.struct((done["at"] + block["sum"]).alias("at"),
+                        F.concat(done["blocks"], F.array(F.struct(done["at"].alias("at"), block["sums"].alias("sums")))).alias("blocks"))
+
+    last = F.call_function("div", F.greatest(F.size(numbers) - 1, F.lit(0)), F.lit(BLOCK)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda k: F.aggregate(
+        F.slice(numbers, k * BLOCK + 1, F.lit(BLOCK)), F.expr("struct(0 as sum, cast(array() as array<int>) as sums)"), append))
+    placed = F.aggregate(blocks, F.expr("struct(0 as at, cast(array() as array<struct<at:int,sums:array<int>>>) as blocks)"), shift)["blocks"]
+    return F.flatten(F.transform(placed, lambda block: F.transform(block["sums"], lambda x: x + block["at"])))
+
 
 def find_spans(text: Column, kind: str, pattern: str, valid: Callable[[Column], Column] | None = None) -> Column:
     r"""Leftmost non-overlapping matches of ``pattern``, kept if ``valid`` holds for their text.
@@ -23,16 +45,14 @@ def find_spans(text: Column, kind: str, pattern: str, valid: Callable[[Column],
     the running length of the steps is the position.
     """
     step = rf"\G[\s\S]*?(?:{pattern})"
-    parts = F.regexp_extract_all(text, F.lit(step), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("spans"))
 
-    def add(done: Column, part: Column) -> Column:
+    def span(part: Column, end: Column) -> Column:
         found = F.regexp_extract(part, rf"\G[\s\S]*?({pattern})", 1)
-        end = done["at"] + F.char_length(part)
-        span = F.struct(F.lit(kind).alias("kind"), (end - F.char_length(found)).alias("start"), end.alias("end"), found.alias("text"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(F.lit(kind).alias("kind"), (end - F.char_length(found)).alias("start"), end.alias("end"), found.alias("text"))
 
-    spans = F.aggregate(parts, start, add)["spans"]
+    # The list of one element names the steps, so that they are searched once.
+    steps = F.array(F.regexp_extract_all(text, F.lit(step), F.lit(0)))
+    spans = F.transform(steps, lambda parts: F.zip_with(parts, running_sums(F.transform(parts, F.char_length)), span))[0]
     return spans if valid is None else F.filter(spans, lambda s: valid(s["text"]))
 
 

@@ -22,20 +22,22 @@ class Encoder:
     """Ids of texts as little-endian unsigned 32-bit bytes.
 
     ``spaced``: the tokenizer keeps white space, a space joining the next word
-    (byte-level tokenizers); else it drops it.  Special tokens' strings in a
-    text are ordinary text.
+    (byte-level tokenizers); else it drops it.  ``specials``: the strings of
+    special tokens in a text stand for those tokens, as with a tokenizer that is
+    just loaded; else they are ordinary text.
     """
 
     _MARKS = '.,;:!?#*$%&|)]}"'
     #: White space that a byte-level tokenizer merges across our cuts.
     _LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
 
-    def __init__(self, path: str, spaced: bool):
+    def __init__(self, path: str, spaced: bool, specials: bool):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaced = spaced
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special] if specials else []
         self.known: dict[str, bytes | None] = {}
         self.edged: dict[str, bytes] = {}  # parts with white space where a long gap may go on
         self.pieces: dict[str, bytes] = {}  # words without the marks behind them, and such marks
@@ -87,10 +89,21 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         gc.disable()  # nothing here is circular, and there are many objects to look through
         try:
-            return self._all_ids(texts)
+            found = self._all_ids(texts)
+            for i, text in enumerate(texts):
+                if any(mark in text for mark in self.specials):
+                    found[i] = self._with_specials(text)
+            return found
         finally:
             gc.enable()
 
+    def _with_specials(self, text: str) -> bytes:
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return next(self._encode([text]))
+        finally:
+            self.tokenizer.encode_special_tokens = True
+
     def _all_ids(self, texts: list[str]) -> list[bytes]:
         parts = [self._parts(t) for t in texts]
         if len(self.known) + len(self.pieces) > REMEMBERED:
@@ -106,7 +119,7 @@ class Encoder:
         return [self._joined(t, p) for t, p in zip(texts, parts)]
 
 
-_encoders: dict[tuple[str, bool], Encoder] = {}
+_encoders: dict[tuple[str, bool, bool], Encoder] = {}
 
 
 def forget_encoders() -> None:
@@ -114,10 +127,11 @@ def forget_encoders() -> None:
     _encoders.clear()
 
 
-def encoder(path: str, spaced: bool) -> Encoder:
+def encoder(path: str, spaced: bool, specials: bool = True) -> Encoder:
     """The worker's encoder for this file; it is kept for the worker's next tasks."""
-    if (path, spaced) not in _encoders:
+    key = (path, spaced, specials)
+    if key not in _encoders:
         import os
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        _encoders[path, spaced] = Encoder(path, spaced)
-    return _encoders[path, spaced]
+        _encoders[key] = Encoder(*key)
+    return _encoders[key]
