@@ -49,19 +49,20 @@ def customer_state_type_totals(customers: DataFrame, credit: DataFrame) -> DataF
 def type_month_growth(credit: DataFrame) -> DataFrame:
     """Month-over-month change of value per listed type, over every month of the data's span.
 
-    The month spine is generated from the overall first and last month (one
-    row exploded by ``sequence``), so no join enumerates pairs.
+    The monthly sums, a few per type, are gathered in one row, which is then
+    spread over all months between the first and the last; so the transactions
+    are read once and nothing is joined.
     """
     listed = credit.where(F.col("TIMEID").isNotNull() & F.col("TRANSACTION_TYPE").isin(TRANSACTION_TYPES))
     monthly = (listed.groupBy("TRANSACTION_TYPE", F.trunc("TIMEID", "month").alias("m"))
                      .agg(F.sum("TRANSACTION_VALUE").alias("total")))
-    # The span comes from the monthly aggregate, so the fact table is read once.
-    span = monthly.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    months = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
-    spine = months.select("m", F.explode(F.array(*[F.lit(t) for t in TRANSACTION_TYPES])).alias("TRANSACTION_TYPE"))
-    filled = (spine.join(monthly, ["TRANSACTION_TYPE", "m"], "left")
-                   .withColumn("total_value", F.coalesce("total", F.lit(0)).cast(MONEY)))
+    cell = F.struct(F.struct("TRANSACTION_TYPE", "m"), "total")
+    whole = monthly.agg(F.min("m").alias("lo"), F.max("m").alias("hi"), F.map_from_entries(F.collect_list(cell)).alias("totals"))
+    months = whole.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"), "totals")
+    spine = months.select("m", F.explode(F.array(*[F.lit(t) for t in TRANSACTION_TYPES])).alias("TRANSACTION_TYPE"), "totals")
+    total_of = F.try_element_at("totals", F.struct("TRANSACTION_TYPE", "m"))
+    filled = spine.select("TRANSACTION_TYPE", "m", F.coalesce(total_of, F.lit(0)).cast(MONEY).alias("total_value"))
     w = Window.partitionBy("TRANSACTION_TYPE").orderBy("m")
     with_prev = filled.withColumn("prev_value", F.lag("total_value").over(w).cast(MONEY))
     total, prev = F.col("total_value").cast("double"), F.col("prev_value").cast("double")

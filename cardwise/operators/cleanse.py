@@ -95,18 +95,19 @@ def clean_transaction_columns(df: DataFrame) -> DataFrame:
         C.date_from_parts("YEAR", "MONTH", "DAY").alias("TIMEID"))
 
 
-def clean_transactions(txns: DataFrame, touching: Column | None = None) -> DataFrame:
+def clean_transactions(txns: DataFrame, touching: Column | DataFrame | None = None) -> DataFrame:
     """Transaction records to the credit table, one row per ``TRANSACTION_ID``.
 
     ``touching`` optionally narrows the work to the ids that have at least one
     raw row matching a predicate on raw columns (a customer, a card, a
-    month).  Every delivery of those ids is still considered, so the result
+    month), or a row of a table of keys (some branches).  Every delivery of those ids is still considered, so the result
     holds exactly the cleaned rows of those ids; callers then filter the
     cleaned rows.  The narrowing lets a lookup avoid shuffling the whole
     fact table.
     """
     if touching is not None:
-        ids = txns.where(touching).select("TRANSACTION_ID").distinct()
+        matching = txns.join(touching, touching.columns, "left_semi") if isinstance(touching, DataFrame) else txns.where(touching)
+        ids = matching.select("TRANSACTION_ID").distinct()
         txns = txns.join(ids, "TRANSACTION_ID", "left_semi")
     return clean_transaction_columns(latest_transactions(txns))
 

@@ -54,6 +54,11 @@ def tag_failures(df: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
     return df.withColumn("failed_rules", failed_rules(checks))
 
 
+def outcome(reasons: str) -> Column:
+    """``accepted`` or ``rejected``: a column by which both kinds are stored in one write."""
+    return F.when(F.size(reasons) == 0, "accepted").otherwise("rejected")
+
+
 def split_by_rules(df: DataFrame, checks: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows with their ``failed_rules``)."""
     tagged = tag_failures(df, checks)
@@ -135,14 +140,17 @@ def quarantine_reasons() -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])))
 
 
+def tag_quarantine(credit: DataFrame, raw_customers: DataFrame, raw_branches: DataFrame) -> DataFrame:
+    """Every cleaned transaction with its ``reasons`` against reporting, empty when it is fit."""
+    return (_flag_missing(credit, raw_customers, raw_branches).withColumn("reasons", quarantine_reasons())
+            .select(*credit.columns, "reasons"))
+
+
 def split_quarantine(credit: DataFrame, raw_customers: DataFrame,
                      raw_branches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(reportable transactions, quarantined transactions with their ``reasons``)."""
-    tagged = _flag_missing(credit, raw_customers, raw_branches).withColumn("reasons", quarantine_reasons())
-    cols = credit.columns
-    good = tagged.where(F.size("reasons") == 0).select(*cols)
-    bad = tagged.where(F.size("reasons") > 0).select(*cols, "reasons")
-    return good, bad
+    tagged = tag_quarantine(credit, raw_customers, raw_branches)
+    return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
 
 
 def txn_quarantine(credit: DataFrame, raw_customers: DataFrame, raw_branches: DataFrame) -> DataFrame:

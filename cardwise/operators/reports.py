@@ -179,19 +179,19 @@ def customer_txns_between(credit: DataFrame, ssn, start, end) -> DataFrame:
 def type_ranking(credit: DataFrame) -> DataFrame:
     """Volume and value per type text, flagging the leader by count and by value.
 
-    Ties go to the type that sorts first.  The leaders are ranked over the
-    aggregated rows (one per distinct type text, a handful), so the fact
-    table is read and aggregated once.
+    Ties go to the type that sorts first.  The leaders are minima over the
+    aggregated rows, found with partial aggregation however many type texts
+    there are; both uses of those rows share one shuffle.
     """
     per_type = (credit.where(F.col("TRANSACTION_TYPE").isNotNull())
                       .groupBy("TRANSACTION_TYPE")
                       .agg(F.count(F.lit(1)).alias("txn_count"), sum_or_zero("TRANSACTION_VALUE").alias("total_value")))
-    by_count = Window.orderBy(F.col("txn_count").desc(), F.col("TRANSACTION_TYPE").asc())
-    by_value = Window.orderBy(F.col("total_value").desc(), F.col("TRANSACTION_TYPE").asc())
-    return per_type.select(
-        "TRANSACTION_TYPE", "txn_count", "total_value",
-        (F.row_number().over(by_count) == 1).alias("is_top_by_count"),
-        (F.row_number().over(by_value) == 1).alias("is_top_by_value"))
+    first = [F.min(F.struct((-F.col(c)).alias("size"), "TRANSACTION_TYPE"))["TRANSACTION_TYPE"] for c in ("txn_count", "total_value")]
+    leaders = per_type.agg(F.array(*first).alias("leaders"))
+    flags = leaders.select(F.explode(F.array_distinct("leaders")).alias("TRANSACTION_TYPE"), "leaders")  # two rows at most
+    flagged = per_type.join(F.broadcast(flags), "TRANSACTION_TYPE", "left")
+    is_top = [F.coalesce(F.col("leaders")[i] == F.col("TRANSACTION_TYPE"), F.lit(False)) for i in (0, 1)]
+    return flagged.select("TRANSACTION_TYPE", "txn_count", "total_value", is_top[0].alias("is_top_by_count"), is_top[1].alias("is_top_by_value"))
 
 
 def customers_by_state(customers: DataFrame) -> DataFrame:

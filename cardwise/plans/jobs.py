@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardwise.functions import columns as C
 from cardwise.functions import params as P
 from cardwise.operators import analytics, approx, cleanse, customers as people, households, loans, quality, reports, updates
+from cardwise.session import work_root
 from cardwise.sources import feed, http, payloads
 from cardwise.sources.tables import read_table
 
@@ -95,7 +96,16 @@ def state_type_totals_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txns_by_branch_state(spark: SparkSession, folder: str, state: str = DEFAULT_STATE) -> DataFrame:
-    return reports.txns_by_branch_state(clean_branches(spark, folder), credit(spark, folder), state)
+    """The branches of one state with their transactions.
+
+    Only transactions that touch those branches are deduplicated; they are
+    checkpointed, since both the lines and the idle branches come from them.
+    """
+    branches = clean_branches(spark, folder)
+    codes = reports.branches_in_state(branches, state).select("BRANCH_CODE")
+    work_root(spark)
+    local = cleanse.clean_transactions(_t(spark, folder, "card_txns"), touching=codes).join(codes, "BRANCH_CODE", "left_semi")
+    return reports.txns_by_branch_state(branches, local.checkpoint(), state)
 
 
 def customer_lookup(spark: SparkSession, folder: str, ssn=DEFAULT_SSN) -> DataFrame:

@@ -63,8 +63,7 @@ def loan_eligibility_scoring(spark: SparkSession, folder: str, seed: int = 7,
     scores = job.compacted("scores", schema, latest)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        records = payloads.parse_json_records(batch.where(payloads.is_success()))
-        records = records.where(F.col("Application_ID").isNotNull())
+        records = payloads.application_records(batch)
         scored = model.transform(M.prepare_features(records, keep=("url", "fetched_at", "pos")))
         p = vector_to_array("probability")[1]
         scores.append(batch_id, scored.select(

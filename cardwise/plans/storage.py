@@ -128,6 +128,10 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def stored(self, name: str, df: DataFrame, fingerprint: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as ``write`` does and read it back, so that what follows does not compute it again."""
+        return self.spark.read.schema(df.schema).parquet(self.write(name, df, fingerprint, partition_by))
+
     def read(self, name: str) -> DataFrame:
         """The newest complete version of a table."""
         path = self.current_path(name)

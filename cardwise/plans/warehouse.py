@@ -99,17 +99,11 @@ def open_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def merge_txn_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the daily feed into the credit table by ``TRANSACTION_ID``; later lines win.
 
-    Writes the merged table and the quarantined feed lines, and returns the
-    merged table as stored.
+    Reads the feed as ``stage_feed`` stores it, and returns the merged table as stored.
     """
     credit = cleanse.clean_transactions(read_table(spark, folder, "card_txns"))
-    rows, bad = feed.split_feed(read_table(spark, folder, "txn_feed_lines"))
-    merged = merge_feed_rows(credit, rows)
-    store = warehouse_store(spark, folder)
-    fp = _fingerprint(spark, folder, ["card_txns", "txn_feed_lines"])
-    store.write("feed_quarantine", bad, fingerprint=fp)
-    path = store.write("credit_merged", merged, fingerprint=fp)
-    return spark.read.parquet(path)
+    merged = merge_feed_rows(credit, stage_feed(spark, folder))
+    return warehouse_store(spark, folder).stored("credit_merged", merged, fingerprint=_fingerprint(spark, folder, ["card_txns", "txn_feed_lines"]))
 
 
 def merge_feed_rows(credit: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -198,35 +192,30 @@ def export_masked_tables(spark: SparkSession, folder: str, secret: str) -> DataF
 
 
 def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Write reportable and quarantined transactions apart; return the quarantine list."""
+    """Store the transactions, those fit for reporting apart from the others, in one write; return the others with their reasons."""
     raw_c, raw_b = read_table(spark, folder, "card_customers"), read_table(spark, folder, "bank_branches")
     credit = cleanse.clean_transactions(read_table(spark, folder, "card_txns"))
-    good, bad = quality.split_quarantine(credit, raw_c, raw_b)
-    store = warehouse_store(spark, folder)
-    fp = _fingerprint(spark, folder, ["card_txns", "card_customers", "bank_branches"])
-    store.write("credit_reportable", good, fingerprint=fp)
-    path = store.write("credit_quarantine", bad, fingerprint=fp)
-    return spark.read.parquet(path).select("TRANSACTION_ID", "reasons")
+    tagged = quality.tag_quarantine(credit, raw_c, raw_b).withColumn("outcome", quality.outcome("reasons"))
+    stored = warehouse_store(spark, folder).stored(
+        "credit_for_reports", tagged, _fingerprint(spark, folder, ["card_txns", "card_customers", "bank_branches"]), ["outcome"])
+    return stored.where("outcome = 'rejected'").select("TRANSACTION_ID", "reasons")
 
 
 def validate_and_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the rows passing the format rules and the rejects apart; return the rejects."""
+    """Store each cleaned table once, rows passing the format rules apart from the rejects; return the rejects."""
     t = lambda n: read_table(spark, folder, n)
     tables = {
-        "customer": (cleanse.clean_customers(t("card_customers"), t("bank_branches")), quality.CUSTOMER_CHECKS),
-        "branch": (cleanse.clean_branches(t("bank_branches")), quality.BRANCH_CHECKS),
-        "credit": (cleanse.clean_transactions(t("card_txns")), quality.CREDIT_CHECKS),
+        "customer": (cleanse.clean_customers(t("card_customers"), t("bank_branches")), quality.CUSTOMER_CHECKS, "SSN"),
+        "branch": (cleanse.clean_branches(t("bank_branches")), quality.BRANCH_CHECKS, "BRANCH_CODE"),
+        "credit": (cleanse.clean_transactions(t("card_txns")), quality.CREDIT_CHECKS, "TRANSACTION_ID"),
     }
     store = warehouse_store(spark, folder)
     fp = _fingerprint(spark, folder, ["card_customers", "bank_branches", "card_txns"])
-    for name, (df, checks) in tables.items():
-        accepted, rejected = quality.split_by_rules(df, checks)
-        store.write(f"{name}_accepted", accepted, fingerprint=fp)
-        store.write(f"{name}_rejected", rejected, fingerprint=fp)
-    keys = {"customer": "SSN", "branch": "BRANCH_CODE", "credit": "TRANSACTION_ID"}
-    parts = [store.read(f"{n}_rejected").select(F.lit(n).alias("table_name"), F.col(k).cast("bigint").alias("row_key"),
-                                                "failed_rules")
-             for n, k in keys.items()]
+    parts = []
+    for name, (df, checks, key) in tables.items():
+        checked = quality.tag_failures(df, checks).withColumn("outcome", quality.outcome("failed_rules"))
+        rejected = store.stored(f"{name}_checked", checked, fp, ["outcome"]).where("outcome = 'rejected'")
+        parts.append(rejected.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("row_key"), "failed_rules"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -254,13 +243,9 @@ def apply_customer_changes(spark: SparkSession, folder: str, source_table: str =
 
 
 def stage_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the typed feed rows and the quarantined lines apart; return the typed rows."""
-    rows, bad = feed.split_feed(read_table(spark, folder, "txn_feed_lines"))
-    store = warehouse_store(spark, folder)
-    fp = _fingerprint(spark, folder, ["txn_feed_lines"])
-    store.write("feed_quarantine_lines", bad, fingerprint=fp)
-    path = store.write("feed_rows", rows, fingerprint=fp)
-    return spark.read.parquet(path)
+    """Parse the feed once and store it, typed rows apart from unreadable lines; return the typed rows."""
+    read = feed.read_feed_lines(read_table(spark, folder, "txn_feed_lines"))
+    return feed.feed_rows(warehouse_store(spark, folder).stored("feed_lines", read, _fingerprint(spark, folder, ["txn_feed_lines"]), [feed.OUTCOME]))
 
 
 def ingest_loan_table(spark: SparkSession, folder: str) -> DataFrame:

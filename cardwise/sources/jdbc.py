@@ -6,9 +6,11 @@
   open-ended and NULL keys go to the first, so no row is lost or read twice
   at a range edge whatever the number of ranges.
 * ``replace_table`` writes the new contents to a staging table first and
-  only then swaps it in with a drop-and-rename in one database transaction,
-  so a failed or stopped write leaves the old table whole.  Writing a table
-  onto itself is refused.
+  only then swaps names, so a failed or stopped write leaves the old table
+  whole.  MySQL and MariaDB commit after each such statement, so both names
+  change in a single one there; other databases swap them in one transaction,
+  which must cover table definitions (PostgreSQL, SQL Server, Derby and SQLite
+  do that).  Writing a table onto itself is refused.
 """
 
 from __future__ import annotations
@@ -53,15 +55,23 @@ def read_in_ranges(spark: SparkSession, url: str, table: str, column: str, num_p
                            numPartitions=max(1, int(num_partitions)), properties=props)
 
 
-def rename_statement(url: str, old: str, new: str) -> str:
-    if url.startswith(("jdbc:postgresql:", "jdbc:h2:", "jdbc:sqlite:")):
-        return f"ALTER TABLE {old} RENAME TO {new}"
-    return f"RENAME TABLE {old} TO {new}"
+def swap_statements(url: str, table: str, staging: str, earlier: str | None) -> list[str]:
+    """Statements that give ``staging`` the name ``table``; an existing table is first called ``earlier``, and dropped last."""
+    moves = ([(table, earlier)] if earlier else []) + [(staging, table)]
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        renames = ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in moves)]
+    elif url.startswith("jdbc:sqlserver:"):
+        renames = [f"EXEC sp_rename '{old}', '{new.rpartition('.')[2]}'" for old, new in moves]
+    elif url.startswith("jdbc:derby:"):
+        renames = [f"RENAME TABLE {old} TO {new.rpartition('.')[2]}" for old, new in moves]
+    else:
+        renames = [f"ALTER TABLE {old} RENAME TO {new.rpartition('.')[2]}" for old, new in moves]
+    return renames + ([f"DROP TABLE {earlier}"] if earlier else [])
 
 
 def replace_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
                   source_table: str | None = None, batchsize: int = 10000) -> str:
-    """Replace ``table`` with the rows of ``df``: stage, then swap in one transaction.
+    """Replace ``table`` with the rows of ``df``: stage them, then swap the names.
 
     ``source_table`` names the table ``df`` was read from; a target equal to
     it is refused before anything is written.
@@ -86,9 +96,8 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict | None =
         meta = conn.getMetaData()
         found = meta.getTables(None, None, table.upper(), None).next() or meta.getTables(None, None, table, None).next()
         stmt = conn.createStatement()
-        if found:
-            stmt.executeUpdate(f"DROP TABLE {table}")
-        stmt.executeUpdate(rename_statement(url, staging, table))
+        for sql in swap_statements(url, table, staging, staging.replace("_STAGE_", "_EARLIER_") if found else None):
+            stmt.executeUpdate(sql)
         conn.commit()
     except Exception:
         conn.rollback()

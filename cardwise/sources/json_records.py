@@ -1,55 +1,76 @@
 """Typed reading of JSON text with exact rules on value kinds.
 
-JSON text is parsed once into Spark's ``VARIANT`` type (``try_parse_json``
-gives NULL for truncated or non-JSON text), and each declared field is taken
-only when the JSON value has the declared kind: a number sent as a string,
-or a string sent as a number, gives NULL in that field alone.  Everything
-runs as built-in expressions on the executors.
+Text is parsed by ``from_json`` with the declared fields as ``VARIANT`` values,
+and each field is taken only when the JSON value has the declared kind: a number
+sent as a string, or a string sent as a number, gives NULL in that field alone.
+Of a key that an object repeats, the last value counts.  Everything runs as
+built-in expressions on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType, VariantType
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _DIGITS = r"\A[+-]?[0-9]+\z"
+#: What Spark's parser allows beyond JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of text"
 
 
-def parse(text: str | Column) -> Column:
-    """JSON text as a VARIANT, NULL when it is not one complete JSON value and nothing else.
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _variants(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, VariantType()) for f in schema.fields])
+
+
+def json_object(text: str | Column, schema: StructType) -> Column:
+    """The fields of ``schema`` in a text that is one complete JSON object and nothing else, as VARIANTs; else NULL.
 
     The parser stops behind the first value, so the text is read as the first
-    element of an array whose second is the text's own hash: whatever follows
-    the value breaks the array or moves the hash.  An object that repeats a
-    key has no definite value and is NULL too.
+    element of an array whose second holds the text's own hash: whatever
+    follows the object breaks the array or moves the hash.
     """
     text = F.col(text) if isinstance(text, str) else text
     mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+    fields = _variants(schema).add(_END, VariantType())
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]")), ArrayType(fields), _STRICT)
+    return _named(pair, lambda p: F.when((F.size(p) == 2) & (F.try_variant_get(p[1][_END], "$", "bigint") == mark), p[0]))
 
 
-def kind(v: Column) -> Column:
-    """The JSON kind of a VARIANT: ``OBJECT<...>``, ``ARRAY<...>``, ``BIGINT``, ``STRING``, ``VOID``..."""
-    return F.schema_of_variant(v)
+def json_items(text: str | Column) -> Column:
+    """The elements of a text that is one complete JSON array: ``text`` and whether it ``is_object``; else NULL.
 
+    Elements are told apart without looking inside them, so an odd one costs no
+    other.  A string comes without its quotes; a second reading, in which every
+    string begins with a letter, tells it from an object.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), mark, F.lit('"]]')), "array<array<string>>", _STRICT)
+    lettered = F.from_json(F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"'), "array<string>", _STRICT)
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+    def item(x: Column, y: Column) -> Column:
+        return F.struct(x.alias("text"), F.coalesce(F.startswith(y, F.lit("{")), F.lit(False)).alias("is_object"))
 
+    return _named(pair, lambda p: F.when((F.size(p) == 2) & (p[1][0] == mark), F.zip_with(p[0], lettered, item)))
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
 
+def item_fields(text: str | Column, schema: StructType) -> Column:
+    """The fields of ``schema`` in an object that ``json_items`` found, as VARIANTs."""
+    return F.from_json(text, _variants(schema), _STRICT)
 
-def member(v: Column, key: str) -> Column:
-    """The value of an exact (case-sensitive) key of a JSON object, as a VARIANT."""
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(v, f"$['{escaped}']", "variant")
+
+def kind(v: Column) -> Column:
+    """The JSON kind of a VARIANT: ``OBJECT<...>``, ``ARRAY<...>``, ``BIGINT``, ``STRING``, ``VOID``..."""
+    return F.schema_of_variant(v)
 
 
 def json_string(v: Column) -> Column:
@@ -73,7 +94,7 @@ def json_integer_or_digits(v: Column) -> Column:
 
 
 def typed_fields(v: Column, schema: StructType, digit_strings: Sequence[str] = ()) -> list[Column]:
-    """One column per schema field, read from a JSON object by the kind rules.
+    """One column per schema field, from a JSON object's fields as VARIANTs, by the kind rules.
 
     Strings must be JSON strings, integers JSON integers (or, for the fields
     in ``digit_strings``, all-digit strings), doubles any JSON number, and
@@ -81,7 +102,7 @@ def typed_fields(v: Column, schema: StructType, digit_strings: Sequence[str] = (
     """
     out = []
     for field in schema.fields:
-        value = member(v, field.name)
+        value = v[field.name]
         if isinstance(field.dataType, StringType):
             col = json_string(value)
         elif isinstance(field.dataType, LongType):
@@ -96,8 +117,3 @@ def typed_fields(v: Column, schema: StructType, digit_strings: Sequence[str] = (
             raise TypeError(f"unsupported field type {field.dataType} for {field.name}")
         out.append(col.cast(field.dataType).alias(field.name))
     return out
-
-
-def array_elements(v: Column) -> Column:
-    """The elements of a JSON array as ``array<variant>`` (NULL when not an array)."""
-    return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))

@@ -25,17 +25,26 @@ def is_success(status: str | Column = "status_code") -> Column:
     return F.coalesce(s.between(200, 299), F.lit(False))
 
 
+def _records(items: DataFrame) -> DataFrame:
+    """One typed row per JSON object of ``_items``, with its 1-based position."""
+    each = items.select("url", "fetched_at", F.posexplode("_items").alias("_pos", "_item")).where("_item.is_object")
+    fields = each.select("url", "fetched_at", (F.col("_pos") + 1).cast("bigint").alias("pos"), J.item_fields("_item.text", LOAN_SCHEMA).alias("_v"))
+    return fields.select("url", "fetched_at", "pos", *J.typed_fields(F.col("_v"), LOAN_SCHEMA, NUMERIC_LOAN_FIELDS))
+
+
 def parse_json_records(payloads: DataFrame) -> DataFrame:
     """One row per JSON-object element of every body that is a complete JSON array.
 
     Keeps ``url``, ``fetched_at`` and the 1-based position ``pos``; retried
     pages give their applications again.
     """
-    parsed = payloads.select("url", "fetched_at", J.array_elements(J.parse("body")).alias("_items"))
-    items = parsed.select("url", "fetched_at", F.posexplode("_items").alias("_pos", "_item"))
-    objects = items.where(J.is_object(F.col("_item")))
-    return objects.select("url", "fetched_at", (F.col("_pos") + 1).cast("bigint").alias("pos"),
-                          *J.typed_fields(F.col("_item"), LOAN_SCHEMA, NUMERIC_LOAN_FIELDS))
+    return _records(payloads.select("url", "fetched_at", J.json_items("body").alias("_items")))
+
+
+def application_records(payloads: DataFrame) -> DataFrame:
+    """The applications of the successful calls whose body is an array of nothing but objects, with their place."""
+    items = payloads.where(is_success()).select("url", "fetched_at", J.json_items("body").alias("_items"))
+    return _records(items.where(F.forall("_items", lambda i: i["is_object"]))).where(F.col("Application_ID").isNotNull())
 
 
 def ingest_loans(payloads: DataFrame) -> DataFrame:
@@ -44,15 +53,13 @@ def ingest_loans(payloads: DataFrame) -> DataFrame:
     An id seen in several responses is taken from the latest response and,
     within it, from the last object.
     """
-    records = parse_json_records(payloads.where(is_success()))
-    records = records.where(F.col("Application_ID").isNotNull())
     order = F.struct("fetched_at", "url", "pos")
-    return latest_by_key(records, "Application_ID", order, LOAN_COLUMNS).select(*LOAN_COLUMNS)
+    return latest_by_key(application_records(payloads), "Application_ID", order, LOAN_COLUMNS).select(*LOAN_COLUMNS)
 
 
 def payload_errors(payloads: DataFrame) -> DataFrame:
     """Calls that yielded no applications: no response, an HTTP error, or an unreadable body."""
-    readable = J.is_array(J.parse("body"))
+    readable = J.json_items("body").isNotNull()
     problem = (F.when(F.col("status_code").isNull(), F.lit("no_response"))
                 .when(~is_success(), F.lit("http_error"))
                 .when(~readable, F.lit("bad_body")))

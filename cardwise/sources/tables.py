@@ -82,7 +82,7 @@ def read_json_extract(spark: SparkSession, path: str, name: str) -> tuple[DataFr
 
     from cardwise.sources import json_records as J
     lines = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-    parsed = lines.withColumn("_v", J.parse("line")).withColumn("_ok", J.is_object(F.col("_v")))
-    rows = parsed.where("_ok").select(*J.typed_fields(F.col("_v"), SCHEMAS[name]))
-    quarantine = parsed.where(~F.col("_ok")).select("file_name", "line")
+    parsed = lines.withColumn("_v", J.json_object("line", SCHEMAS[name]))
+    rows = parsed.where(F.col("_v").isNotNull()).select(*J.typed_fields(F.col("_v"), SCHEMAS[name]))
+    quarantine = parsed.where(F.col("_v").isNull()).select("file_name", "line")
     return rows, quarantine

@@ -31,7 +31,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.functions.columns import MONEY, date_from_parts, exact_sum
+from cardwise.functions.columns import MONEY, date_from_parts, exact_sum, money
 from cardwise.operators import cleanse, updates
 from cardwise.operators.analytics import utc_date
 from cardwise.sources import feed
@@ -139,7 +139,7 @@ def _earliest(df: DataFrame) -> DataFrame:
 def _first_deliveries(batch: DataFrame) -> DataFrame:
     """A batch's deliveries, cleaned and reduced to the earliest of each id."""
     cleaned = batch.select("TRANSACTION_ID", "LOADED_AT", "BRANCH_CODE", "CREDIT_CARD_NO",
-                           F.col("TRANSACTION_VALUE").cast(MONEY).alias("TRANSACTION_VALUE"),
+                           money("TRANSACTION_VALUE").alias("TRANSACTION_VALUE"),
                            date_from_parts("YEAR", "MONTH", "DAY").alias("TIMEID"))
     return _earliest(cleaned)
 

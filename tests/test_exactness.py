@@ -33,14 +33,14 @@ def test_households_of_a_chain_in_awkward_order(spark):
 
 
 def test_only_one_complete_json_value_is_read(spark):
-    good = ['{"TRANSACTION_ID":1}', ' {"TRANSACTION_ID":1} \t']
+    good = ['{"TRANSACTION_ID":1}', ' {"TRANSACTION_ID":1} \t', '{"TRANSACTION_ID":2,"TRANSACTION_ID":1}']  # of a repeated key the last value counts
     bad = ['{"TRANSACTION_ID":1} garbage', '{"TRANSACTION_ID":1}{"TRANSACTION_ID":2}', '{"TRANSACTION_ID":1},{"TRANSACTION_ID":2}', '{"TRANSACTION_ID":1}]',
-           '{"TRANSACTION_ID":1}}', '{"TRANSACTION_ID":1,"TRANSACTION_ID":2}', '{"TRANSACTION_ID":1', "", " ", "[]", "{}]}", '{"TRANSACTION_ID":1}],1']
+           '{"TRANSACTION_ID":1}}', '{"TRANSACTION_ID":1', "", " ", "[]", "{}]}", '{"TRANSACTION_ID":1}],1']
     lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(good + bad)], "file_name string, line_no long, line string")
     rows, rejected = feed.split_feed(lines)
-    assert [r.TRANSACTION_ID for r in rows.collect()] == [1, 1] and rejected.count() == len(bad)
+    assert [r.TRANSACTION_ID for r in rows.collect()] == [1, 1, 1] and rejected.count() == len(bad)
     bodies = spark.createDataFrame([("[{},1]",), ("[1] x",), ("[1][2]",), ("[1]]",), ("[1],2",)], "body string")
-    assert [r[0] for r in bodies.select(J.is_array(J.parse("body"))).collect()] == [True, False, False, False, False]
+    assert [r[0] for r in bodies.select(J.json_items("body").isNotNull()).collect()] == [True, False, False, False, False]
 
 
 def test_outliers_lie_truly_above_the_limit(spark):

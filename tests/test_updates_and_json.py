@@ -108,7 +108,7 @@ def test_payload_bodies(spark):
     assert (first.Income, first.Loan_Amount, first.Gender, first.Credit_History) == (5000, None, "Male", 1)
     assert (parsed[("u1", 0, 2)].Income, parsed[("u1", 0, 2)].Gender) == (None, None)
     loans = {r.Application_ID: r.Income for r in payloads.ingest_loans(df).collect()}
-    assert loans == {"LQ1": 1, "LQ2": None}
+    assert loans == {"LQ1": 1}  # an array that also holds a number is no list of applications
     problems = {r.url: r.problem for r in payloads.payload_errors(df).collect()}
     assert problems == {"u2": "bad_body", "u3": "http_error", "u4": "no_response", "u5": "http_error"}
     assert sum(r.calls for r in payloads.ingest_status(df).collect()) == len(rows)
@@ -120,9 +120,11 @@ def test_fetch_records_status_body_and_error(spark):
     with open(page, "w", encoding="utf-8") as fh:
         fh.write('[{"Application_ID":"LQ1"}]')
     urls = spark.createDataFrame([(f"file://{page}",), (f"file://{folder}/missing.json",), (f"file://{page}",)], "url string")
-    got = {r.url: (r.status_code, r.body, r.error is None) for r in http.fetch_urls(urls, timeout=2).collect()}
+    got = {r.url: (r.status_code, r.body, r.error is None) for r in http.fetch_urls(urls, timeout=2, files=True).collect()}
     assert got == {f"file://{page}": (200, '[{"Application_ID":"LQ1"}]', True),
                    f"file://{folder}/missing.json": (404, None, False)}
+    refused = http.fetch_urls(urls, timeout=2).collect()
+    assert {(r.status_code, r.body) for r in refused} == {(None, None)} and all("not allowed" in r.error for r in refused)
 
 
 def test_table_replace_refuses_its_source_before_touching_the_database(spark):
@@ -134,5 +136,22 @@ def test_table_replace_refuses_its_source_before_touching_the_database(spark):
         jdbc.replace_table(df, "jdbc:unused://nowhere", "cdw_branch", source_table="CDW_BRANCH")
     with pytest.raises(ValueError):
         jdbc.replace_table(df, "jdbc:unused://nowhere", "branch; DROP TABLE x")
-    assert jdbc.rename_statement("jdbc:postgresql://h/db", "a", "b") == "ALTER TABLE a RENAME TO b"
-    assert jdbc.rename_statement("jdbc:mysql://h/db", "a", "b") == "RENAME TABLE a TO b"
+
+
+def test_tables_swap_names_without_a_moment_between():
+    from cardwise.sources.jdbc import swap_statements
+    assert swap_statements("jdbc:mysql://h/db", "branch", "new", "old") == ["RENAME TABLE branch TO old, new TO branch", "DROP TABLE old"]
+    assert swap_statements("jdbc:mysql://h/db", "branch", "new", None) == ["RENAME TABLE new TO branch"]
+    assert swap_statements("jdbc:postgresql://h/db", "s.branch", "s.new", "s.old") == [
+        "ALTER TABLE s.branch RENAME TO old", "ALTER TABLE s.new RENAME TO branch", "DROP TABLE s.old"]
+
+
+def test_an_odd_record_costs_no_other(spark):
+    """Made-up bodies: a repeated key in an object and within one, and a string that looks like an object."""
+    at = dt.datetime(2024, 2, 1)
+    bodies = {"twice": '[{"Application_ID":"LQ1","Income":1,"Income":"2"},{"Application_ID":"LQ2"}]',
+              "text": r'["{\"Application_ID\":\"LQ3\"}",{"Application_ID":"LQ4","Extra":{"a":1,"a":2}}]'}
+    df = spark.createDataFrame([(u, 200, b, None, at) for u, b in bodies.items()], PAYLOAD_SCHEMA)
+    got = {(r.url, r.pos): (r.Application_ID, r.Income) for r in payloads.parse_json_records(df).where("Application_ID IS NOT NULL").collect()}
+    assert got == {("twice", 1): ("LQ1", 2), ("twice", 2): ("LQ2", None), ("text", 2): ("LQ4", None)}
+    assert {r.Application_ID for r in payloads.ingest_loans(df).collect()} == {"LQ1", "LQ2"}
