@@ -1,4 +1,4 @@
-"""Training, saving and applying the loan approval model."""
+"""Training, saving and applying the loan approval and the customer inactivity model."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwise.operators import cleanse, inactivity
 from cardwise.operators import model as M
 from cardwise.operators.cleanse import latest_by_key
-from cardwise.plans.storage import create_marker, input_fingerprint, list_children
+from cardwise.plans.storage import TableStore, create_marker, input_fingerprint, list_children
 from cardwise.session import stable_folder
 from cardwise.sources import payloads
 from cardwise.sources.tables import read_table
@@ -37,6 +38,30 @@ def train_approval_model(spark: SparkSession, folder: str, seed: int = 7) -> tup
     return model, auc
 
 
+def customer_inactivity_model(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """Every customer with its probability to make no transaction for three months, now and, as a test, three months ago.
+
+    The model is saved once for the same input and seed.  Customers that are
+    ``held_out`` took no part in training.  Without customers there is no model and no row.
+    """
+    tables = {n: read_table(spark, folder, n) for n in ("card_customers", "bank_branches", "card_txns")}
+    customers = cleanse.latest_customers(tables["card_customers"])
+    store = TableStore(spark, stable_folder(spark, "models", folder))
+    tag = f"{input_fingerprint(spark, list(tables.values()))}-{seed}"
+    # Stored, since training passes over the states many times.
+    states = store.stored("customer_states", inactivity.customer_states(customers, cleanse.clean_transactions(tables["card_txns"]), seed), tag)
+    if states.where(~F.col("held_out")).isEmpty():
+        return spark.createDataFrame([], "SSN bigint, held_out boolean, backtest_prob double, inactive_prob double")
+    base = f"{store.root}/inactivity-{tag}"
+    complete = [c for c in list_children(spark, base) if c.startswith("complete=")]
+    if complete:
+        return inactivity.score_inactivity(PipelineModel.load(f"{base}/{complete[0].removeprefix('complete=')}"), states)
+    model, name = inactivity.fit_inactivity(states), uuid.uuid4().hex
+    model.write().save(f"{base}/{name}")
+    create_marker(spark, f"{base}/complete={name}")
+    return inactivity.score_inactivity(model, states)
+
+
 def loan_approval_model(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Every application with its approval probability and predicted status."""
     model, _ = train_approval_model(spark, folder, seed)
