@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -111,33 +112,36 @@ class TokenPair:
             tokens[i] = bytes(map(byte_of.__getitem__, entry)) if all(c in byte_of for c in entry) else entry.encode()
         pieces = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
         self.side_a, self.side_b = TokenBytes(tokens), TokenBytes(pieces)
-        self.known: dict[str, list[int]] | None = None if any(b" " in p.lstrip(b" ") for p in pieces) else {}
+        self.known: dict[str, bytes] | None = None if any(b" " in p.lstrip(b" ") for p in pieces) else {}
         self.labels = [f"{i}{mark}" for mark, side in ((",", tokens), ("|", tokens), (",", pieces), (";", pieces)) for i in range(len(side))]
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _pieces_of(self, texts: list[str]) -> list[list[int]]:
-        """Ids of B.  No piece crosses the gap between words, so words between single spaces are looked up."""
-        found: list[list[int] | None] = [None] * len(texts)
+    def _pieces_of(self, texts: list[str]) -> list[bytes]:
+        """Ids of B as unsigned 32-bit integers.  No piece crosses the gap between words, so words between single spaces are looked up."""
+        def encode(parts: list[str]) -> Iterator[bytes]:
+            return (pack(f"<{len(ids)}I", *ids) for ids in self.pieces.encode(parts, num_threads=1))
+
+        found: list[bytes | None] = [None] * len(texts)
         if self.known is not None:
-            if len(self.known) > REMEMBERED:
+            if len(self.known) > REMEMBERED // 4:
                 self.known.clear()
             words = {i: t.split(" ") for i, t in enumerate(texts) if t and "  " not in t and t[0] != " " != t[-1]}
             new = list(set(chain.from_iterable(words.values())).difference(self.known))
-            self.known.update(zip(new, self.pieces.encode(new, num_threads=1)))
+            self.known.update(zip(new, encode(new)))
             for i, parts in words.items():
-                found[i] = list(chain.from_iterable(map(self.known.__getitem__, parts)))
+                found[i] = b"".join(map(self.known.__getitem__, parts))
         rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(rest, self.pieces.encode([texts[i] for i in rest], num_threads=1)):
+        for i, ids in zip(rest, encode([texts[i] for i in rest])):
             found[i] = ids
         return found
 
     def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text on both sides; none where a side does not give the text back byte by byte."""
         found_a = [np.frombuffer(x, "<u4").astype(np.int64) for x in self.encode_a([" " + t for t in texts])]
-        found_b = [np.array(ids, np.int64) for ids in self._pieces_of(texts)]
+        found_b = [np.frombuffer(x, "<u4").astype(np.int64) for x in self._pieces_of(texts)]
         none = np.zeros(0, np.int64)
         for i, text in enumerate(texts):
             whole = np.frombuffer((" " + text).encode(), np.uint8)
