@@ -21,4 +21,4 @@ whose purpose is to write a table.  ``python -m cardwise JOB FOLDER`` runs one
 job from the command line.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

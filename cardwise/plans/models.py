@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cardwise.operators import cleanse, inactivity
 from cardwise.operators import model as M
-from cardwise.operators.cleanse import latest_by_key
 from cardwise.plans.storage import TableStore, create_marker, input_fingerprint, list_children
 from cardwise.session import stable_folder
 from cardwise.sources import payloads
@@ -70,32 +69,21 @@ def loan_approval_model(spark: SparkSession, folder: str, seed: int = 7) -> Data
 
 
 def loan_eligibility_scoring(spark: SparkSession, folder: str, seed: int = 7,
-                             max_files_per_trigger: int | None = None, compact_every: int = 16,
-                             trigger_every: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, trigger_every: str | None = None) -> DataFrame:
     """Score the applications arriving from the loan API with the saved model.
 
-    The API responses are read as a stream; every successful response's
-    applications are parsed and scored in the micro-batch and appended to a
-    score log exactly once.  Returns the latest score of every application
-    seen so far, with the call it came from.  With ``trigger_every`` the
-    stream keeps running and scores responses as they are stored.
+    The API responses are read as a stream, and every successful response's
+    applications are parsed and scored as they arrive.  Returns the latest
+    score of every application seen so far, with the call it came from.  With
+    ``trigger_every`` the stream keeps running and scores responses as they
+    are stored.
     """
     model, _ = train_approval_model(spark, folder, seed)
+    records = payloads.application_records(stream_table(spark, folder, "loan_payloads", max_files_per_trigger))
+    p = vector_to_array("probability")[1]
+    scored = model.transform(M.prepare_features(records, keep=("url", "fetched_at", "pos"))).select(
+        "Application_ID", "fetched_at", "url", "pos", p.alias("probability_y"),
+        F.when(p >= 0.5, F.lit("Y")).otherwise(F.lit("N")).alias("predicted_status"))
     job = StreamJob(spark, folder, "loan_scoring")
-    schema = "Application_ID string, url string, fetched_at timestamp, pos bigint, probability_y double, predicted_status string"
-    latest = lambda df: latest_by_key(df, "Application_ID", F.struct("fetched_at", "url", "pos"),
-                                      ["url", "fetched_at", "pos", "probability_y", "predicted_status"])
-    scores = job.compacted("scores", schema, latest)
-
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        records = payloads.application_records(batch)
-        scored = model.transform(M.prepare_features(records, keep=("url", "fetched_at", "pos")))
-        p = vector_to_array("probability")[1]
-        scores.append(batch_id, scored.select(
-            "Application_ID", "url", "fetched_at", "pos", p.alias("probability_y"),
-            F.when(p >= 0.5, F.lit("Y")).otherwise(F.lit("N")).alias("predicted_status")))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            scores.compact()
-
-    job.run(stream_table(spark, folder, "loan_payloads", max_files_per_trigger), score_batch, trigger_every)
-    return scores.read().select("Application_ID", "url", "fetched_at", "probability_y", "predicted_status")
+    job.keep(scored, "Application_ID", F.max, ["fetched_at", "url", "pos"], trigger_every)
+    return job.kept("Application_ID string, url string, fetched_at timestamp, probability_y double, predicted_status string")

@@ -138,103 +138,3 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
-
-
-class BatchLog:
-    """An append-only table written one micro-batch at a time, each batch exactly once.
-
-    Batch ``n`` goes to ``<root>/batch_<n>/attempt_<stamp>/``.  A batch that
-    already has a committed attempt is not written again, so a batch replayed
-    after a restart (same id, same rows) adds nothing; an attempt that died
-    before committing is ignored by readers and left in place.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _batch(self, batch_id: int) -> str:
-        return f"{self.root}/batch_{batch_id:012d}"
-
-    def _committed_attempt(self, batch_id: int) -> str | None:
-        base = self._batch(batch_id)
-        for a in list_children(self.spark, base):
-            if a.startswith("attempt_") and path_exists(self.spark, f"{base}/{a}/_SUCCESS"):
-                return f"{base}/{a}"
-        return None
-
-    def append(self, batch_id: int, df: DataFrame) -> str:
-        existing = self._committed_attempt(batch_id)
-        if existing is not None:
-            return existing
-        path = f"{self._batch(batch_id)}/attempt_{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def committed_paths(self) -> list[str]:
-        return [p for _, p in self.committed_batches()]
-
-    def read(self, schema) -> DataFrame:
-        """All committed batches as one DataFrame (empty with ``schema`` when there is none)."""
-        paths = self.committed_paths()
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def committed_batches(self, after: int = -1) -> list[tuple[int, str]]:
-        """(batch id, committed attempt folder) of every committed batch with an id above ``after``, in id order."""
-        out = []
-        for b in list_children(self.spark, self.root):
-            if b.startswith("batch_"):
-                batch_id = int(b[len("batch_"):])
-                found = self._committed_attempt(batch_id) if batch_id > after else None
-                if found is not None:
-                    out.append((batch_id, found))
-        return out
-
-
-class CompactedLog:
-    """A batch log plus a snapshot that folds the batches up to some id.
-
-    ``reduce`` turns rows into their reduced form (latest row per key, first
-    row per key, distinct rows...) and must give the same result when applied
-    to already reduced rows mixed with new ones.  Reads reduce the snapshot
-    together with the batches after it, so their cost stays bounded by
-    ``compact``, which writes a new snapshot version (complete before it is
-    used, see ``TableStore``) covering every committed batch.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema, reduce):
-        self.spark = spark
-        self.schema = schema
-        self.reduce = reduce
-        self.batches = BatchLog(spark, f"{root.rstrip('/')}/batches")
-        self.snapshots = TableStore(spark, f"{root.rstrip('/')}/snapshots")
-
-    def append(self, batch_id: int, df: DataFrame) -> str:
-        return self.batches.append(batch_id, df)
-
-    def _snapshot(self) -> tuple[str | None, int]:
-        path = self.snapshots.current_path("snapshot")
-        if path is None:
-            return None, -1
-        return path, int(path.rsplit("-upto", 1)[1])
-
-    def pending(self) -> list[tuple[int, str]]:
-        _, upto = self._snapshot()
-        return self.batches.committed_batches(after=upto)
-
-    def read(self) -> DataFrame:
-        """All rows so far, reduced."""
-        path, upto = self._snapshot()
-        paths = ([path] if path else []) + [p for _, p in self.batches.committed_batches(after=upto)]
-        if not paths:
-            return self.reduce(self.spark.createDataFrame([], self.schema))
-        return self.reduce(self.spark.read.schema(self.schema).parquet(*paths))
-
-    def compact(self, min_pending: int = 1) -> None:
-        """Fold the pending batches into a new snapshot when there are at least ``min_pending``."""
-        pending = self.pending()
-        if len(pending) < min_pending:
-            return
-        self.snapshots.write("snapshot", self.read(), fingerprint=f"upto{pending[-1][0]:012d}")

@@ -9,19 +9,16 @@
   once with its earliest delivery, late deliveries set aside;
 * ``stream_customer_changes``: apply change requests as they arrive.
 
-Every job appends each micro-batch exactly once to its logs (see
-``StreamJob``), already reduced within the batch (one row per id or key),
-and returns the current result computed from the logs; it does not depend
-on how the input was split into batches or how often the job was stopped
-and started.  Every ``compact_every`` batches the log is folded into a
-snapshot, so reading the current result costs the snapshot plus the newer
-batches, not the whole history.
+Results do not depend on how the input was split into batches or how often a
+job was stopped and started.  Lines and change requests, which never change,
+are appended through Spark's file sink; the latest or earliest delivery of a
+transaction is kept in the stream's keyed state (see ``StreamJob``).
 
 By default a job processes the files that have arrived and stops (for a
 scheduler) and returns the result.  With ``trigger_every`` it keeps running
-with a processing-time trigger; the current result is then read at any time
-with the job's reader (``current_credit``, ``feed_staging``,
-``current_customers``...), which lists the committed batches when called.
+with a processing-time trigger; the result as of the last finished batch is
+then read at any time with the job's reader (``current_credit``,
+``feed_staging``, ``current_customers``...).
 """
 
 from __future__ import annotations
@@ -34,6 +31,7 @@ from pyspark.sql import functions as F
 from cardwise.functions.columns import MONEY, date_from_parts, exact_sum, money
 from cardwise.operators import cleanse, updates
 from cardwise.operators.analytics import utc_date
+from cardwise.plans.storage import path_exists
 from cardwise.sources import feed
 from cardwise.sources.tables import EDIT_SCHEMA, FEED_LINE_SCHEMA, TXN_SCHEMA, read_table
 from cardwise.streaming.runner import StreamJob, stream_table
@@ -41,86 +39,45 @@ from cardwise.streaming.runner import StreamJob, stream_table
 # Deliveries more than this many days after the transaction date are late.
 LATE_AFTER_DAYS = 3
 
-# Batches appended before a log is folded into a new snapshot.
-COMPACT_EVERY = 16
-
-
-def _fold_every(compact_every: int, batch_id: int, *logs) -> None:
-    """Fold the logs into new snapshots after every ``compact_every`` batches (idempotent on replay)."""
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        for log in logs:
-            log.compact()
-
-
-def _distinct_on(*keys: str):
-    return lambda df: df.dropDuplicates(list(keys))
-
 
 # ------------------------------------------------------------------ feed
 
-def _feed_logs(spark: SparkSession, folder: str):
-    job = StreamJob(spark, folder, "txn_feed")
-    row_schema = feed.scan_feed(spark.createDataFrame([], FEED_LINE_SCHEMA)).schema
-    staging = job.compacted("credit_staging", row_schema, _distinct_on("file_name", "line_no"))
-    quarantine = job.compacted("feed_quarantine", FEED_LINE_SCHEMA, _distinct_on("file_name", "line_no"))
-    return job, staging, quarantine
-
-
 def stream_txn_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                    compact_every: int = COMPACT_EVERY,
                     trigger_every: str | None = None) -> DataFrame:
     """Load feed lines as they arrive: typed rows to a staging table, bad lines to quarantine."""
-    job, staging, quarantine = _feed_logs(spark, folder)
+    lines = stream_table(spark, folder, "txn_feed_lines", max_files_per_trigger)
+    StreamJob(spark, folder, "txn_feed").append(feed.read_feed_lines(lines), trigger_every, [feed.OUTCOME])
+    return feed_staging(spark, folder)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = feed.split_feed(batch)
-        quarantine.append(batch_id, bad)
-        staging.append(batch_id, rows)
-        _fold_every(compact_every, batch_id, staging, quarantine)
 
-    job.run(stream_table(spark, folder, "txn_feed_lines", max_files_per_trigger), write_batch, trigger_every)
-    return staging.read()
+def _streamed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    schema = feed.read_feed_lines(spark.createDataFrame([], FEED_LINE_SCHEMA)).schema
+    return StreamJob(spark, folder, "txn_feed").appended(schema)
 
 
 def feed_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staged feed rows so far, one per (file_name, line_no)."""
-    return _feed_logs(spark, folder)[1].read()
+    return feed.feed_rows(_streamed_lines(spark, folder))
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined feed lines so far, one per (file_name, line_no)."""
-    return _feed_logs(spark, folder)[2].read()
+    return feed.unreadable_lines(_streamed_lines(spark, folder))
 
 
 # --------------------------------------------------------------- upserts
 
-def _latest_delivery(df: DataFrame) -> DataFrame:
-    fields = TXN_SCHEMA.fieldNames()
-    return cleanse.latest_by_key(df, "TRANSACTION_ID", F.col("LOADED_AT"), fields).select(*fields)
-
-
-def _upsert_log(spark: SparkSession, folder: str):
-    job = StreamJob(spark, folder, "txn_upsert")
-    return job, job.compacted("credit_changes", TXN_SCHEMA, _latest_delivery)
-
-
 def stream_txn_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                      compact_every: int = COMPACT_EVERY,
-                    trigger_every: str | None = None) -> DataFrame:
+                      trigger_every: str | None = None) -> DataFrame:
     """Keep the cleaned credit table current from the arriving transaction records."""
-    job, changes = _upsert_log(spark, folder)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changes.append(batch_id, _latest_delivery(batch))
-        _fold_every(compact_every, batch_id, changes)
-
-    job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch, trigger_every)
+    records = stream_table(spark, folder, "card_txns", max_files_per_trigger).select(*TXN_SCHEMA.fieldNames())
+    StreamJob(spark, folder, "txn_upsert").keep(records, "TRANSACTION_ID", F.max, ["LOADED_AT"], trigger_every)
     return current_credit(spark, folder)
 
 
 def current_credit(spark: SparkSession, folder: str) -> DataFrame:
     """The credit table as of the records streamed so far (latest delivery per id)."""
-    return cleanse.clean_transaction_columns(_upsert_log(spark, folder)[1].read())
+    return cleanse.clean_transaction_columns(StreamJob(spark, folder, "txn_upsert").kept(TXN_SCHEMA))
 
 
 # ---------------------------------------------------------- daily totals
@@ -129,36 +86,11 @@ FIRST_DELIVERY_SCHEMA = ("TRANSACTION_ID bigint, LOADED_AT timestamp, BRANCH_COD
                          "TRANSACTION_VALUE decimal(18,2), TIMEID date")
 
 
-def _earliest(df: DataFrame) -> DataFrame:
-    """Earliest delivery of each id (ties are copies)."""
-    cols = ["BRANCH_CODE", "CREDIT_CARD_NO", "TRANSACTION_VALUE", "TIMEID"]
-    return df.groupBy("TRANSACTION_ID").agg(F.min("LOADED_AT").alias("LOADED_AT"),
-                                             *[F.min_by(c, "LOADED_AT").alias(c) for c in cols])
-
-
-def _first_deliveries(batch: DataFrame) -> DataFrame:
-    """A batch's deliveries, cleaned and reduced to the earliest of each id."""
-    cleaned = batch.select("TRANSACTION_ID", "LOADED_AT", "BRANCH_CODE", "CREDIT_CARD_NO",
-                           money("TRANSACTION_VALUE").alias("TRANSACTION_VALUE"),
-                           date_from_parts("YEAR", "MONTH", "DAY").alias("TIMEID"))
-    return _earliest(cleaned)
-
-
-def _first_delivery_log(spark: SparkSession, folder: str, job_name: str):
-    job = StreamJob(spark, folder, job_name)
-    return job, job.compacted("first_deliveries", FIRST_DELIVERY_SCHEMA, _earliest)
-
-
-def _run_first_deliveries(spark: SparkSession, folder: str, job_name: str, max_files_per_trigger,
-                          compact_every: int, trigger_every: str | None) -> DataFrame:
-    job, log = _first_delivery_log(spark, folder, job_name)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, _first_deliveries(batch))
-        _fold_every(compact_every, batch_id, log)
-
-    job.run(stream_table(spark, folder, "card_txns", max_files_per_trigger), write_batch, trigger_every)
-    return log.read()
+def _deliveries(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The arriving transaction records, cleaned."""
+    return stream_table(spark, folder, "card_txns", max_files_per_trigger).select(
+        "TRANSACTION_ID", "LOADED_AT", "BRANCH_CODE", "CREDIT_CARD_NO",
+        money("TRANSACTION_VALUE").alias("TRANSACTION_VALUE"), date_from_parts("YEAR", "MONTH", "DAY").alias("TIMEID"))
 
 
 def _counted_and_late(first: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,61 +101,83 @@ def _counted_and_late(first: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def stream_branch_daily_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                               compact_every: int = COMPACT_EVERY,
-                    trigger_every: str | None = None) -> DataFrame:
+                               trigger_every: str | None = None) -> DataFrame:
     """Daily transaction count and value per branch; late deliveries are dropped."""
-    first = _run_first_deliveries(spark, folder, "branch_daily_totals", max_files_per_trigger, compact_every,
-                                  trigger_every)
-    counted, _ = _counted_and_late(first)
+    job = StreamJob(spark, folder, "branch_daily_totals")
+    job.keep(_deliveries(spark, folder, max_files_per_trigger), "TRANSACTION_ID", F.min, ["LOADED_AT"], trigger_every)
+    counted, _ = _counted_and_late(job.kept(FIRST_DELIVERY_SCHEMA))
     return counted.groupBy("BRANCH_CODE", "TIMEID").agg(
         F.count(F.lit(1)).alias("txn_count"), exact_sum("TRANSACTION_VALUE").alias("total_value"))
 
 
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The side output of the daily totals: first deliveries that arrived too late."""
-    _, late = _counted_and_late(_first_delivery_log(spark, folder, "branch_daily_totals")[1].read())
-    return late
+    return _counted_and_late(StreamJob(spark, folder, "branch_daily_totals").kept(FIRST_DELIVERY_SCHEMA))[1]
 
 
-def stream_card_daily_alerts(spark: SparkSession, folder: str, limit=Decimal("2000.00"),
-                             max_files_per_trigger: int | None = None,
-                             compact_every: int = COMPACT_EVERY,
-                    trigger_every: str | None = None) -> DataFrame:
-    """One alert per card and day whose counted spending exceeds ``limit``."""
-    first = _run_first_deliveries(spark, folder, "card_daily_alerts", max_files_per_trigger, compact_every,
-                                  trigger_every)
-    counted, _ = _counted_and_late(first)
-    per_day = (counted.where(F.col("CREDIT_CARD_NO").isNotNull())
-                      .groupBy("CREDIT_CARD_NO", "TIMEID")
-                      .agg(exact_sum("TRANSACTION_VALUE").alias("day_total"), F.count(F.lit(1)).alias("txn_count")))
+CARD_DAY = ["CREDIT_CARD_NO", "TIMEID"]
+
+
+def _card_days(first: DataFrame) -> DataFrame:
+    """The counted deliveries with a card."""
+    return _counted_and_late(first)[0].where(F.col("CREDIT_CARD_NO").isNotNull())
+
+
+def _days_over(card_days: DataFrame, limit) -> DataFrame:
+    """Cards and days whose spending exceeds ``limit``."""
+    per_day = card_days.groupBy(*CARD_DAY).agg(exact_sum("TRANSACTION_VALUE").alias("day_total"),
+                                               F.count(F.lit(1)).alias("txn_count"))
     return per_day.where(F.col("day_total") > F.lit(Decimal(str(limit))).cast(MONEY))
 
 
-# ------------------------------------------------------- customer changes
+def _alert_job(spark: SparkSession, folder: str, limit) -> tuple[StreamJob, str]:
+    """The job of one limit and the folder of the alerts it has sent."""
+    job = StreamJob(spark, folder, f"card_daily_alerts_{Decimal(str(limit)).normalize():f}")
+    return job, f"{job.base}/alerts"
 
-def _request_log(spark: SparkSession, folder: str):
-    job = StreamJob(spark, folder, "customer_changes")
-    return job, job.compacted("change_requests", EDIT_SCHEMA, _distinct_on("seq"))
 
+def stream_card_daily_alerts(spark: SparkSession, folder: str, limit=Decimal("2000.00"),
+                             max_files_per_trigger: int | None = None, trigger_every: str | None = None) -> DataFrame:
+    """Alert on every card and day whose counted spending exceeds ``limit``.
+
+    The stream itself writes an alert as soon as a batch takes a day over the limit, once per card and day
+    (``sent_alerts``).  Returned are these cards and days with their totals so far.
+    """
+    job, alerts = _alert_job(spark, folder, limit)
+
+    def send(changed: DataFrame) -> None:
+        touched = _card_days(changed).select(*CARD_DAY).distinct()
+        earlier = job.kept(FIRST_DELIVERY_SCHEMA).join(changed, "TRANSACTION_ID", "left_anti")
+        over = _days_over(_card_days(earlier.unionByName(changed)).join(touched, CARD_DAY, "left_semi"), limit)
+        over.join(sent_alerts(spark, folder, limit), CARD_DAY, "left_anti").write.mode("append").parquet(alerts)
+
+    job.keep(_deliveries(spark, folder, max_files_per_trigger), "TRANSACTION_ID", F.min, ["LOADED_AT"], trigger_every, send)
+    return _days_over(_card_days(job.kept(FIRST_DELIVERY_SCHEMA)), limit)
 
-def stream_customer_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                            compact_every: int = COMPACT_EVERY,
-                    trigger_every: str | None = None) -> DataFrame:
-    """Apply change requests as they arrive; returns the current customer table."""
-    job, requests = _request_log(spark, folder)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        requests.append(batch_id, batch.dropDuplicates(["seq"]))
-        _fold_every(compact_every, batch_id, requests)
+def sent_alerts(spark: SparkSession, folder: str, limit=Decimal("2000.00")) -> DataFrame:
+    """The alerts sent so far, with the day's total and count at that moment."""
+    _, alerts = _alert_job(spark, folder, limit)
+    schema = "CREDIT_CARD_NO string, TIMEID date, day_total decimal(18,2), txn_count bigint"
+    if not path_exists(spark, alerts):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(alerts)
 
-    job.run(stream_table(spark, folder, "cust_edits", max_files_per_trigger), write_batch, trigger_every)
+
+# ------------------------------------------------------- customer changes
+
+def stream_customer_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                            trigger_every: str | None = None) -> DataFrame:
+    """Apply change requests as they arrive; returns the current customer table."""
+    requests = stream_table(spark, folder, "cust_edits", max_files_per_trigger).dropDuplicates(["seq"])
+    StreamJob(spark, folder, "customer_changes").append(requests, trigger_every)
     return current_customers(spark, folder)
 
 
 def _customers_and_requests(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     customers = cleanse.clean_customers(read_table(spark, folder, "card_customers"),
                                         read_table(spark, folder, "bank_branches"))
-    return customers, _request_log(spark, folder)[1].read()
+    return customers, StreamJob(spark, folder, "customer_changes").appended(EDIT_SCHEMA)
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:

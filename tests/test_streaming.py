@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -9,8 +10,9 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from cardwise.plans.storage import BatchLog, CompactedLog, TableStore
+from cardwise.plans.storage import TableStore
 from cardwise.reference_sql import reference_queries
+from cardwise.sources.tables import SCHEMAS
 from cardwise.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -55,8 +57,7 @@ JOBS = [
 
 
 def test_streams_survive_restarts_and_match_the_batch_result(spark, sf0001, arriving):
-    # The first wave folds its batches into snapshots; the second wave reads snapshot plus new batches.
-    first_wave = {name: job(spark, arriving, max_files_per_trigger=1, compact_every=1).count() for name, job in JOBS}
+    first_wave = {name: job(spark, arriving, max_files_per_trigger=1).count() for name, job in JOBS}
     assert all(n >= 0 for n in first_wave.values())
     _deliver_rest(sf0001, arriving)
     sql = reference_queries()
@@ -74,13 +75,33 @@ def test_late_rows_go_to_the_side_output(spark, sf0001, arriving):
     assert late.where("datediff(to_date(LOADED_AT), TIMEID) <= 3").count() == 0
 
 
-def test_batch_log_keeps_the_first_committed_copy(spark):
-    log = BatchLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    first = log.append(0, rows)
-    assert log.append(0, rows.where("k = 1")) == first
-    log.append(1, rows.where("k = 2"))
-    assert sorted(log.read("k int, v string").collect()) == sorted(rows.collect() + rows.where("k = 2").collect())
+def _txn(i: int, card: str, value: float, hour: int) -> tuple:
+    """A transaction of 5 March 2018, delivered that day at ``hour``."""
+    return (i, 1, card, 7, "Bills", value, 5, 3, 2018, dt.datetime(2018, 3, 5, hour))
+
+
+def test_alerts_are_sent_once_and_amounts_follow_the_batch_rule(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    columns = ["TRANSACTION_ID", "CUST_SSN", "CREDIT_CARD_NO", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE",
+               "DAY", "MONTH", "YEAR", "LOADED_AT"]
+
+    def deliver(*rows):
+        data = spark.createDataFrame(rows, columns)
+        fields = [data[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["card_txns"]]
+        data.select(*fields).coalesce(1).write.mode("append").parquet(f"{folder}/card_txns.parquet")
+        result = streams.stream_card_daily_alerts(spark, folder)
+        sent = streams.sent_alerts(spark, folder)
+        return [sorted((r.CREDIT_CARD_NO, float(r.day_total), r.txn_count) for r in t.collect()) for t in (result, sent)]
+
+    # 1e17 does not fit the amount column and counts as NULL.
+    assert deliver(_txn(1, "a", 1500.0, 9), _txn(2, "b", 1e17, 9), _txn(3, "c", 2500.0, 9)) == [[("c", 2500, 1)]] * 2
+    assert deliver(_txn(4, "a", 600.0, 10), _txn(5, "c", 1.0, 10)) == [
+        [("a", 2100, 2), ("c", 2501, 2)], [("a", 2100, 2), ("c", 2500, 1)]]
+    # A later correction does not count; an earlier delivery that arrives late replaces the one counted so far.
+    assert deliver(_txn(5, "c", 900.0, 11), _txn(3, "b", 3000.0, 8)) == [
+        [("a", 2100, 2), ("b", 3000, 2)], [("a", 2100, 2), ("b", 3000, 2), ("c", 2500, 1)]]
+    totals = streams.stream_branch_daily_totals(spark, folder).collect()
+    assert [(r.BRANCH_CODE, float(r.total_value), r.txn_count) for r in totals] == [(7, 5101, 5)]
 
 
 def test_table_store_replaces_only_complete_versions(spark):
@@ -96,20 +117,6 @@ def test_table_store_replaces_only_complete_versions(spark):
     assert sorted(r.k for r in store.read("t").collect()) == [2, 3]
 
 
-def test_compacted_log_reads_the_same_before_and_after_compaction(spark):
-    schema = "k int, v int"
-    latest = lambda df: df.groupBy("k").agg({"v": "max"}).withColumnRenamed("max(v)", "v")
-    log = CompactedLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), schema, latest)
-    log.append(0, spark.createDataFrame([(1, 1), (2, 5)], schema))
-    log.append(1, spark.createDataFrame([(1, 3)], schema))
-    before = sorted(log.read().collect())
-    log.compact()
-    assert log.pending() == []
-    assert sorted(log.read().collect()) == before == [(1, 3), (2, 5)]
-    log.append(2, spark.createDataFrame([(2, 7), (3, 0)], schema))
-    assert sorted(log.read().collect()) == [(1, 3), (2, 7), (3, 0)]
-
-
 def test_stream_side_outputs_match_the_batch_rules(spark, sf0001, arriving):
     from cardwise.operators import cleanse, updates
     from cardwise.sources import feed
@@ -150,7 +157,7 @@ def test_continuous_mode_keeps_running_and_reaches_the_batch_result(spark, sf000
     for name in STATIC:
         shutil.copy(os.path.join(sf0001, f"{name}.parquet"), folder)
     _split(sf0001, folder, "card_txns", range(0, PIECES))
-    streams.stream_txn_upsert(spark, folder, max_files_per_trigger=1, compact_every=2, trigger_every="1 second")
+    streams.stream_txn_upsert(spark, folder, max_files_per_trigger=1, trigger_every="1 second")
     query = [q for q in spark.streams.active if q.name.startswith("cardwise_txn_upsert_")][0]
     try:
         query.processAllAvailable()
