@@ -89,41 +89,52 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
           per_language: int = SAMPLE_PER_LANGUAGE, steps: int = 300) -> LanguageModel:
     """Fit one classifier for each bit on at most ``per_language`` texts of each language.
 
-    Rows without text or language teach nothing; at least one language is
-    needed.  The sample is drawn by a hash of the text, so it is the same in
-    any partitioning; executors reduce it to mean n-gram profiles of a few
-    texts each, so that the driver gets numbers of a fixed size.
+    Rows without text or language teach nothing; a model without any language
+    takes every text for ``und``.  The sample is drawn by a hash of the text,
+    so it is the same in any partitioning, and copies are drawn together;
+    executors reduce it to mean n-gram profiles of a few texts each, so that
+    the driver gets numbers of a fixed size.
     """
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(
         F.col(language_column).alias("language"), F.col(text_column).alias("text"))
     sizes = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
-        raise ValueError("no text with a language to learn from")
     languages = tuple(sorted(sizes))
+    if not languages:
+        return LanguageModel((), np.zeros((0, 1)), np.zeros((1 << HASH_BITS, 1), np.float32), np.zeros(1, np.float32))
     groups = max(1, per_language // 30)
     share = F.create_map(*[x for k in languages for x in (F.lit(k), F.lit(min(1.0, per_language / sizes[k])))])
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
     drawn = drawn.where(F.col("draw") < share[F.col("language")] * (1 << 30)).select(
         "language", (F.col("draw") % groups).cast("int").alias("part"), "text")
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(total: dict[tuple[str, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for (language, part), p in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array([language]), pa.array([part], pa.int32()), pa.array([p.astype("<f8").tobytes()], pa.binary())],
+                                             ["language", "part", "profile"])
+
+    def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[tuple[str, int], np.ndarray] = {}
         for batch in batches:
             keys = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             for row, data, bounds in text_slices(batch.column(2), 200_000):
                 for i, p in enumerate(profiles(data, bounds)):
                     key = keys[row + i]
-                    total[key] = total.get(key, 0) + p
-        for (language, part), p in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([language]), pa.array([part], pa.int32()), pa.array([p.astype("<f4").tobytes()], pa.binary())],
-                                             ["language", "part", "profile"])
+                    total[key] = total.get(key, 0.0) + p.astype(float)
+        yield from packed(total)
 
-    sums: dict[tuple[str, int], np.ndarray] = {}
-    for r in drawn.coalesce(8).mapInArrow(reduce, "language string, part int, profile binary").toLocalIterator():
-        key = (r["language"], r["part"])
-        sums[key] = sums.get(key, 0) + np.frombuffer(r["profile"], "<f4")
-    x = np.array([p / p.sum() for p in sums.values() if p.sum() > 0], np.float32).reshape(-1, 1 << HASH_BITS)
-    y = np.array([languages.index(k) for (k, _), p in sums.items() if p.sum() > 0], np.int64)
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple[str, int], np.ndarray] = {}
+        for batch in batches:
+            for language, part, profile in zip(*[c.to_pylist() for c in batch.columns]):
+                total[language, part] = total.get((language, part), 0.0) + np.frombuffer(profile, "<f8")
+        yield from packed(total)
+
+    schema = "language string, part int, profile binary"
+    sums = drawn.mapInArrow(profiled, schema).repartition("language", "part").mapInArrow(summed, schema).collect()
+    means = [(languages.index(r["language"]), p / p.sum()) for r in sorted(sums, key=lambda r: (r["language"], r["part"]))
+             if (p := np.frombuffer(r["profile"], "<f8")).sum() > 0]
+    x = np.array([p for _, p in means], np.float32).reshape(-1, 1 << HASH_BITS)
+    y = np.array([language for language, _ in means], np.int64)
     return fit(x, y, languages, steps)
 
 
@@ -148,8 +159,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", k
 
     ``lang_pred`` is one of the model's languages, or ``und`` with score 0 if
     the text is NULL or has no letter; ``score`` is its probability, and
-    ``ambiguous`` marks those below ``ambiguous_below``.
+    ``ambiguous`` marks those below ``ambiguous_below``.  Repeated rows each
+    get the same result.
     """
+    if not model.languages:
+        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**HASH_BITS rows, whatever the corpus
     schema = T.StructType([*[docs.schema[c] for c in keep], T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType())])

@@ -97,7 +97,7 @@ class TextModel:
             np.maximum.at(worst[:, 0], owner, value)
             np.add.at(worst[:, 1], owner, value)
             worst[:, 1] -= worst[:, 0]
-        steps = (style[:, :, None] > _STEPS).reshape(len(style), -1)
+        steps = (style[:, :, None] > _STEPS).reshape(len(style), style.shape[1] * len(_STEPS))
         return np.c_[steps, worst[:, :1] > _WORD_STEPS, worst[:, 1:] > _WORD_STEPS].astype(float)
 
     @classmethod
@@ -157,8 +157,8 @@ def _view(docs: DataFrame, text_column: str, metadata: tuple[str, ...]) -> list[
     return [F.col(text_column).alias("__text"), F.array(*[F.xxhash64(F.lit(c), bucket(c)) for c in metadata]).alias("__meta")]
 
 
-def _sample(docs: DataFrame, columns: list[Column], size: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """Both views and the labels of at most ``size`` documents, those with the smallest ``__draw``.
+def _sample(docs: DataFrame, columns: list[Column], width: int, size: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """Both views (``width`` metadata columns) and the labels of at most ``size`` documents, those with the smallest ``__draw``.
 
     Rows that repeat a document count once, so that they neither crowd out
     others nor cost the driver anything.
@@ -184,24 +184,25 @@ def _sample(docs: DataFrame, columns: list[Column], size: int) -> tuple[np.ndarr
             .dropDuplicates(["draw"]).orderBy("draw").limit(size).toArrow())
     style = np.array([np.frombuffer(b, float) for b in rows["style"].to_pylist()]).reshape(rows.num_rows, 5)
     sets = [np.frombuffer(b, np.uint32) for b in rows["words"].to_pylist()]
-    meta = np.array(rows["meta"].to_pylist(), np.int64).reshape(rows.num_rows, -1)
+    meta = np.array(rows["meta"].to_pylist(), np.int64).reshape(rows.num_rows, width)
     return style, sets, meta, rows["good"].to_numpy()
 
 
 def train(docs: DataFrame, labels: DataFrame, good: str, id_column: str = "doc_id", text_column: str = "text",
-          metadata: tuple[str, ...] = ("source", "lang", "n_chars"), sample: int = SAMPLE) -> QualityModel:
+          metadata: tuple[str, ...] = ("source", "lang", "n_chars"), sample: int = SAMPLE) -> QualityModel | None:
     """Fit both views by co-training on at most ``sample`` labelled and ``sample`` unlabelled documents.
 
     ``good`` is an SQL condition over ``labels``; where it is NULL the document
-    counts as unlabelled.  Good and bad documents are both needed.
+    counts as unlabelled.  Without labelled documents of both kinds there is
+    nothing to learn, and the result is None.
     """
     labels = labels.select(F.col(id_column), F.expr(good).cast("double").alias("__good")).where("__good is not null").dropDuplicates([id_column])
     columns = _view(docs, text_column, metadata)
     docs = docs.drop("__good").withColumn("__draw", F.shiftrightunsigned(F.xxhash64(id_column, *columns), 11))
-    style, sets, meta, y = _sample(docs.join(labels, id_column), columns, sample)
+    style, sets, meta, y = _sample(docs.join(labels, id_column), columns, len(metadata), sample)
     if len(set(y.tolist())) < 2:
-        raise ValueError("labelled documents of both kinds are needed")
-    rest = _sample(docs.join(labels, id_column, "left_anti").withColumn("__good", F.lit(None).cast("double")), columns, sample)
+        return None
+    rest = _sample(docs.join(labels, id_column, "left_anti").withColumn("__good", F.lit(None).cast("double")), columns, len(metadata), sample)
 
     fold = np.random.default_rng(5).permutation(len(y)) % 4 == 0  # kept apart to calibrate
     learn = np.flatnonzero(~fold)
@@ -222,13 +223,16 @@ def train(docs: DataFrame, labels: DataFrame, good: str, id_column: str = "doc_i
     return QualityModel(by_text, by_meta, logistic(both, y[fold], np.ones(fold.sum())))
 
 
-def score(docs: DataFrame, model: QualityModel, text_column: str = "text", metadata: tuple[str, ...] = ("source", "lang", "n_chars"),
+def score(docs: DataFrame, model: QualityModel | None, text_column: str = "text", metadata: tuple[str, ...] = ("source", "lang", "n_chars"),
           keep: tuple[str, ...] = ("doc_id",), least: float = 0.5) -> DataFrame:
     """``score`` (probability of being good) and ``kept`` (at least ``least``) of every document, beside the columns ``keep``.
 
     NULL and empty texts are judged by their metadata and the lack of words;
-    repeated rows each get the same score.
+    repeated rows each get the same score.  Without a model every document
+    scores 0.5.
     """
+    if model is None:
+        return docs.select(*keep, F.lit(0.5).alias("score"), F.lit(0.5 >= least).alias("kept"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
     schema = T.StructType([*[docs.schema[c] for c in keep], T.StructField("score", T.DoubleType()), T.StructField("kept", T.BooleanType())])
 
