@@ -91,19 +91,22 @@ def possible_duplicate_customers(customers: DataFrame) -> DataFrame:
     Two texts that are one edit apart share a form that lacks one character,
     so close names are found by an equality join on such forms and then
     checked.  That join sees each distinct name of a state once; customers
-    are attached only to the names that matched.
+    are attached only to the names that matched.  Every join is a merge join:
+    the forms are many times larger than the extract that Spark judges their
+    size by, so it would send them whole to every executor.
     """
     work_root(customers.sparkSession)
     named = (customers.select("SSN", F.lower("CUST_STATE").alias("state"), match_name("FIRST_NAME", "LAST_NAME").alias("name"))
                       .where("state IS NOT NULL AND name <> ''").checkpoint())
     forms = named.select("state", "name").distinct().withColumn("form", F.explode(_one_less(F.col("name"))))
-    close = (forms.withColumnRenamed("name", "name_a").join(forms.withColumnRenamed("name", "name_b"), ["state", "form"])
+    close = (forms.withColumnRenamed("name", "name_a").join(forms.withColumnRenamed("name", "name_b").hint("merge"), ["state", "form"])
                   .where((F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b") <= 1))
                   .select("state", "name_a", "name_b").distinct())
     a = named.select("state", F.col("name").alias("name_a"), F.col("SSN").alias("a"))
     b = named.select("state", F.col("name").alias("name_b"), F.col("SSN").alias("b"))
-    one_apart = close.join(a, ["state", "name_a"]).join(b, ["state", "name_b"]).select("a", "b", F.lit(1).alias("differences"))
-    equal = (a.join(b.withColumnRenamed("name_b", "name_a"), ["state", "name_a"]).where("a < b")
+    one_apart = (close.join(a.hint("merge"), ["state", "name_a"]).join(b.hint("merge"), ["state", "name_b"])
+                      .select("a", "b", F.lit(1).alias("differences")))
+    equal = (a.join(b.withColumnRenamed("name_b", "name_a").hint("merge"), ["state", "name_a"]).where("a < b")
               .select("a", "b", F.lit(0).alias("differences")))
     return equal.unionByName(one_apart).select(F.least("a", "b").alias("ssn_a"), F.greatest("a", "b").alias("ssn_b"),
                                                "differences")

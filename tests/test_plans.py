@@ -65,3 +65,9 @@ def test_running_balance_keeps_pieces_in_range_partitions(spark, sf001):
     assert "rangepartitioning(_piece" in text
     # Only the small per-piece table is hashed (by bill); the bill lines never are.
     assert not [line for line in text.splitlines() if "hashpartitioning(" in line and "_piece" in line]
+
+
+def test_close_names_never_send_all_customers_to_every_executor(spark, sf0001):
+    df = jobs.possible_duplicate_customers(spark, sf0001)
+    df.collect()
+    assert "Broadcast" not in plan(df)
