@@ -8,10 +8,11 @@ first, so a lookup never broadcasts or scans more than the key set.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from cardwise.functions.columns import TRANSACTION_TYPES
 
@@ -162,27 +163,25 @@ def txn_quarantine(credit: DataFrame, raw_customers: DataFrame, raw_branches: Da
 def column_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column of every table.
 
-    Each row is unpivoted into (column, value-as-text) pairs and counted per
-    pair, so all columns share two grouped aggregations instead of one
-    distinct count per column.  Instants count in microseconds, whatever the
-    session's time zone.
+    Each column is counted by itself, from a scan of that column alone, so a
+    task holds the distinct values of one column of its rows and not those of
+    all columns at once.  Whole numbers and instants are counted as they are,
+    in less memory than their text takes; other values count by their text.
     """
-    def text(df: DataFrame, c: str) -> Column:
-        return (F.unix_micros(c) if df.schema[c].dataType == TimestampType() else F.col(c)).cast("string")
+    def value(df: DataFrame, c: str) -> Column:
+        as_it_is = isinstance(df.schema[c].dataType, (IntegralType, TimestampType))
+        return F.col(c) if as_it_is else F.col(c).cast("string")
 
     parts = []
     for table_name, df in tables:
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), text(df, c).alias("value"))
-                          for c in df.columns])
-        parts.append(df.select(F.lit(table_name).alias("table_name"), F.inline(pairs)))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.sum("c").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.count("value").alias("distinct_count"))
+        for c in df.columns:
+            per_value = df.groupBy(value(df, c).alias("value")).agg(F.count(F.lit(1)).alias("c"))
+            parts.append(per_value.agg(
+                F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))), F.lit(0)).cast("bigint").alias("null_count"),
+                F.count("value").alias("distinct_count")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def card_owner_mismatch(customers: DataFrame, credit: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cardwise.operators import cleanse
+from cardwise.operators import cleanse, quality
 from cardwise.plans import jobs
 from cardwise.sources.tables import read_table
 
@@ -71,3 +71,15 @@ def test_close_names_never_send_all_customers_to_every_executor(spark, sf0001):
     df = jobs.possible_duplicate_customers(spark, sf0001)
     df.collect()
     assert "Broadcast" not in plan(df)
+
+
+def test_column_profile_holds_one_column_at_a_time(spark, sf0001):
+    """A task that gathers distinct values then needs memory for one column of its rows only."""
+    text = plan(jobs.column_profile(spark, sf0001))
+    read = [line.rpartition("ReadSchema: struct<")[2] for line in text.splitlines() if "ReadSchema" in line]
+    assert len(read) == 24 and all("," not in columns for columns in read), text
+
+
+def test_column_profile_has_a_row_for_every_column_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "n bigint, t string")
+    assert sorted(map(tuple, quality.column_profile([("e", empty)]).collect())) == [("e", "n", 0, 0, 0), ("e", "t", 0, 0, 0)]
