@@ -178,9 +178,13 @@ def export_masked_tables(spark: SparkSession, folder: str, secret: str) -> DataF
         raise ValueError("the secret must be a non-empty text")
     t = lambda n: read_table(spark, folder, n)
     card = keyed_token("CREDIT_CARD_NO", secret).alias("card_token")
-    credit = cleanse.clean_transactions(t("card_txns")).select(
-        "TRANSACTION_ID", keyed_token("CUST_SSN", secret).alias("customer_token"), card,
-        "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID")
+    # A customer's rows stand together, so that files hold repeated tokens in little space.  They are dealt and
+    # sorted by token, since the order of the SSNs would tell something about them.
+    credit = (cleanse.clean_transactions(t("card_txns"))
+              .withColumn("_customer", F.unhex(keyed_token("CUST_SSN", secret))).drop("CUST_SSN")
+              .hint("rebalance", "_customer").sortWithinPartitions("_customer")
+              .select("TRANSACTION_ID", F.lower(F.hex("_customer")).alias("customer_token"), card,
+                      "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID"))
     customers = cleanse.clean_customers(t("card_customers"), t("bank_branches")).select(
         keyed_token("SSN", secret).alias("customer_token"), card, "CUST_STATE")
     store = warehouse_store(spark, folder)

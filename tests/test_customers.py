@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+from itertools import groupby
 
 import pytest
 
@@ -32,6 +33,13 @@ def test_masked_tables_join_and_hold_no_numbers(spark, sf0001):
         warehouse.export_masked_tables(spark, sf0001, "")
 
 
+def test_masked_files_hold_the_rows_of_a_customer_together(spark, sf0001):
+    masked = warehouse.export_masked_tables(spark, sf0001, "made up for the test of files")
+    for file in masked.inputFiles():
+        tokens = [r.customer_token for r in spark.read.parquet(file).coalesce(1).select("customer_token").collect()]
+        assert len([*groupby(tokens)]) == len(set(tokens)) < len(tokens)
+
+
 def test_changed_bills_tell_a_missing_total_from_zero(spark):
     schema = "CREDIT_CARD_NO string, year int, month int, txn_count bigint, total_value decimal(18,2)"
     from decimal import Decimal as D
