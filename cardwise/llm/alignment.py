@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.numbering import stored
 from cardwise.llm.text_batches import text_slices
-from cardwise.llm.tokenizing import REMEMBERED, encoder
+from cardwise.llm.tokenizing import encoder
 
 #: Links that are joined by broadcast, at most: those that most documents hold.
 FREQUENT_LINKS = 1_000_000
 #: Bytes of text that are aligned at once; one longer text is aligned alone.
 ALIGNED_BYTES = 500_000
+#: Words whose ids on the second side a worker remembers; beyond that it starts anew.
+REMEMBERED = 250_000
 
 LINK = "struct<a:int,b:int,times:int>"
 
@@ -126,7 +128,7 @@ class TokenPair:
 
         found: list[bytes | None] = [None] * len(texts)
         if self.known is not None:
-            if len(self.known) > REMEMBERED // 4:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             words = {i: t.split(" ") for i, t in enumerate(texts) if t and "  " not in t and t[0] != " " != t[-1]}
             new = list(set(chain.from_iterable(words.values())).difference(self.known))

@@ -25,6 +25,9 @@ from cardwise.llm.tokenizing import encoder
 #: Ids after which a block is closed; a longer document is a block of its own.
 BLOCK_IDS = 1 << 16
 
+#: Bytes of text that are encoded at once; one longer text is encoded alone.
+ENCODED_BYTES = 4_000_000
+
 BLOCKS = ("file int, block int, first_doc long, last_doc long, bits int, n_ids long, "
           "doc_ids array<long>, lengths array<long>, packed binary")
 
@@ -52,7 +55,7 @@ def unpack_ids(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 def encoded_texts(column: pa.Array, tokenizer: str, spaced: bool, end_id: int) -> Iterator[tuple[int, bytes]]:
     """Row and ids (little-endian, 32 bits) of each text with the end id appended; NULL is empty."""
     encode, end = encoder(tokenizer, spaced), np.array([end_id], "<u4").tobytes()
-    for row, data, bounds in text_slices(column):
+    for row, data, bounds in text_slices(column, ENCODED_BYTES):
         raw = data.tobytes()
         texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])]
         for i, ids in enumerate(encode(texts)):
