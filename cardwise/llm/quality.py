@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwise.llm.text_batches import Words, text_slices
+from cardwise.llm.tokenizing import forget_encoders
 
 #: Labelled documents, and as many unlabelled ones, that the classifiers are fitted on, at most.
 SAMPLE = 10_000
@@ -164,6 +165,7 @@ def _sample(docs: DataFrame, columns: list[Column], width: int, size: int) -> tu
     others nor cost the driver anything.
     """
     def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         seen: set[int] = set()  # about as many as are drawn
         for batch in batches:
             new = []
@@ -237,6 +239,7 @@ def score(docs: DataFrame, model: QualityModel | None, text_column: str = "text"
     schema = T.StructType([*[docs.schema[c] for c in keep], T.StructField("score", T.DoubleType()), T.StructField("kept", T.BooleanType())])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             meta = np.array(batch.column(len(keep) + 1).to_pylist(), np.int64).reshape(batch.num_rows, -1)
             for row, data, bounds in text_slices(batch.column(len(keep))):
